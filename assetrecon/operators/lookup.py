@@ -23,14 +23,14 @@ def text_key(c: Column) -> Column:
     return F.rtrim(c)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
+def small_dimension(df: DataFrame) -> DataFrame:
+    """A dimension expected to be small (a code table), left to the planner's size check.
 
-    Above the bound the frame is returned unhinted and the planner keeps its
-    shuffle join, so a dimension that outgrows its expected size still runs.
+    No hint is given: Catalyst broadcasts the side when its estimated size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` and AQE does so from the
+    measured size at run time; a dimension that outgrows the threshold keeps
+    a shuffle join instead of overloading every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
     return df
 
 

@@ -60,7 +60,7 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 def _against_duplicates(df: DataFrame, key: str, how: str) -> DataFrame:
     dups = duplicate_keys(df, key)
-    return df.join(dups, F.col(key).eqNullSafe(dups["_dup_key"]), how).select(*df.columns)
+    return df.join(dups, df[key].eqNullSafe(dups["_dup_key"]), how)
 
 
 def duplicates(df: DataFrame, key: str) -> DataFrame:
@@ -73,6 +73,18 @@ def keep_unique(df: DataFrame, key: str) -> DataFrame:
     return _against_duplicates(df, key, "left_anti")
 
 
+def duplicate_report(df: DataFrame, keys: Sequence[str], label: str = "duplicate_key") -> DataFrame:
+    """For each key separately, every row of ``df`` whose value occurs more than once.
+
+    ``label`` names the key; a row duplicated on two keys appears twice.
+    """
+    reports = [duplicates(df, k).select(F.lit(k).alias(label), *df.columns) for k in keys]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def unique_in_steps(
     df: DataFrame, keys: Sequence[str], label: str = "duplicate_key"
 ) -> tuple[DataFrame, DataFrame]:

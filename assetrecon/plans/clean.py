@@ -6,6 +6,7 @@ of the previous one; every step also reports the rows it judged bad.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -13,20 +14,39 @@ from pyspark.sql import functions as F
 
 from assetrecon import schemas
 from assetrecon.functions.geo import STATE_PLANE_FEET, LambertZone
-from assetrecon.operators.quality import duplicates, keep_unique, quarantine_missing, unique_in_steps
+from assetrecon.operators.quality import duplicate_report, duplicates, keep_unique, missing_report, quarantine_missing
 from assetrecon.sources.devices import suspect_coordinates, with_grid_point
 
 
+class LazyReports(Mapping[str, DataFrame]):
+    """Named reports whose plans are built on first access."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]) -> None:
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 @dataclass
 class Cleaned:
     """Rows kept by a cleaning and its named problem reports."""
 
     kept: DataFrame
-    reports: dict[str, DataFrame] = field(default_factory=dict)
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def _split(report: DataFrame, label: str, prefix: str, keys: list[str]) -> dict[str, DataFrame]:
-    return {f"{prefix}_{k}": report.where(F.col(label) == k).drop(label) for k in keys}
+def _split(report: Callable[[], DataFrame], label: str, prefix: str, keys: list[str]) -> dict[str, Callable[[], DataFrame]]:
+    return {f"{prefix}_{k}": (lambda k=k: report().where(F.col(label) == k).drop(label)) for k in keys}
 
 
 def clean_billing(billing: DataFrame) -> Cleaned:
@@ -36,14 +56,18 @@ def clean_billing(billing: DataFrame) -> Cleaned:
     group goes; null service ids count as one group.
     """
     b = billing.select(*schemas.BILLING_MATCH_COLUMNS)
-    dup_sid = duplicates(b, "service_id")
     unique_sid = keep_unique(b, "service_id")
-    with_keys, missing = quarantine_missing(unique_sid, ["radio", "register"])
-    kept, dup_keys = unique_in_steps(with_keys, ["radio", "register"])
-    reports = {"billing_duplicate_service_id": dup_sid}
-    reports.update(_split(missing, "missing_key", "billing_missing", ["radio", "register"]))
-    reports.update(_split(dup_keys, "duplicate_key", "billing_duplicate", ["radio", "register"]))
-    return Cleaned(kept, reports | {"_missing_keys": missing, "_duplicate_keys": dup_keys})
+    with_keys, _ = quarantine_missing(unique_sid, ["radio", "register"])
+    kept = keep_unique(keep_unique(with_keys, "radio"), "register")
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "billing_duplicate_service_id": lambda: duplicates(b, "service_id"),
+        "_missing_keys": lambda: missing_report(unique_sid, ["radio", "register"]),
+        "_duplicate_keys": lambda: duplicate_report(with_keys, ["radio", "register"]),
+    }
+    reports = LazyReports(builders)
+    builders.update(_split(lambda: reports["_missing_keys"], "missing_key", "billing_missing", ["radio", "register"]))
+    builders.update(_split(lambda: reports["_duplicate_keys"], "duplicate_key", "billing_duplicate", ["radio", "register"]))
+    return Cleaned(kept, reports)
 
 
 def clean_devices(devices: DataFrame, zone: LambertZone = STATE_PLANE_FEET, missing: str = "zero") -> Cleaned:
@@ -53,25 +77,31 @@ def clean_devices(devices: DataFrame, zone: LambertZone = STATE_PLANE_FEET, miss
     device remove each other.
     """
     d = devices.select(*schemas.DEVICE_COLUMNS)
-    suspect = suspect_coordinates(d)
     projected = with_grid_point(d, zone=zone, missing=missing)
-    with_keys, missing_keys = quarantine_missing(projected, ["radio", "register"])
-    kept, dup_keys = unique_in_steps(with_keys, ["radio", "register"])
-    reports = {"devices_suspect_coordinates": suspect}
-    reports.update(_split(missing_keys, "missing_key", "devices_missing", ["radio", "register"]))
-    reports.update(_split(dup_keys, "duplicate_key", "devices_duplicate", ["radio", "register"]))
-    return Cleaned(kept, reports | {"_missing_keys": missing_keys, "_duplicate_keys": dup_keys})
+    with_keys, _ = quarantine_missing(projected, ["radio", "register"])
+    kept = keep_unique(keep_unique(with_keys, "radio"), "register")
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "devices_suspect_coordinates": lambda: suspect_coordinates(d),
+        "_missing_keys": lambda: missing_report(projected, ["radio", "register"]),
+        "_duplicate_keys": lambda: duplicate_report(with_keys, ["radio", "register"]),
+    }
+    reports = LazyReports(builders)
+    builders.update(_split(lambda: reports["_missing_keys"], "missing_key", "devices_missing", ["radio", "register"]))
+    builders.update(_split(lambda: reports["_duplicate_keys"], "duplicate_key", "devices_duplicate", ["radio", "register"]))
+    return Cleaned(kept, reports)
 
 
 def clean_assets(assets: DataFrame) -> Cleaned:
     """Required service id, then unique service id."""
     a = assets.select(*schemas.ASSET_COLUMNS)
-    with_id, missing = quarantine_missing(a, ["asset_service_id"], blank_is_missing=False)
+    with_id, _ = quarantine_missing(a, ["asset_service_id"], blank_is_missing=False)
     kept = keep_unique(with_id, "asset_service_id")
-    reports = {
-        "assets_missing_service_id": missing.drop("missing_key"),
-        "assets_duplicate_service_id": duplicates(with_id, "asset_service_id"),
-    }
+    reports = LazyReports(
+        {
+            "assets_missing_service_id": lambda: a.where(F.col("asset_service_id").isNull()),
+            "assets_duplicate_service_id": lambda: duplicates(with_id, "asset_service_id"),
+        }
+    )
     return Cleaned(kept, reports)
 
 

@@ -31,7 +31,7 @@ from assetrecon.functions.derive import (
     trimmed_text,
 )
 from assetrecon.operators.lookup import (
-    bounded_broadcast,
+    small_dimension,
     code_lookup,
     effective_on,
     latest_per_key,
@@ -40,7 +40,6 @@ from assetrecon.operators.lookup import (
 )
 from assetrecon.plans import rules
 
-CODE_TABLE_MAX_ROWS = 100_000
 ADDRESS_PARTS = ["part1", "part2", "part3", "part4", "part5", "part6"]
 
 
@@ -53,7 +52,7 @@ def filter_in_service(meters: DataFrame) -> DataFrame:
 
 
 def _codes(code_value: DataFrame, code_type: str, out: str, key: str) -> DataFrame:
-    return bounded_broadcast(code_lookup(code_value, rules.CODE_APP, code_type, out, key), CODE_TABLE_MAX_ROWS)
+    return small_dimension(code_lookup(code_value, rules.CODE_APP, code_type, out, key))
 
 
 def _service_points(service_point: DataFrame) -> DataFrame:

@@ -25,11 +25,23 @@ from assetrecon.functions.derive import (
     packed_purchase_timestamp,
     service_id,
 )
+from assetrecon.operators import apply as apply_ops
 from assetrecon.operators import changes
 from assetrecon.operators import lookup
 from assetrecon.operators.quality import first_per_key
 from assetrecon.plans import extracts, rules
 from assetrecon.plans.reconcile import Reconciliation, reconcile
+from assetrecon.plans.runs import (
+    RunResult,
+    execute_run,
+    load_snapshots,
+    replay,
+    save_run,
+    snapshot_folder,
+    write_class_reports,
+)
+from assetrecon.session import work_root
+from assetrecon.sources.snapshots import new_attempt_id, read_snapshot, write_csv
 from assetrecon.sources.assets import flatten_layer
 from assetrecon.sources.devices import type_device_fields, with_grid_point
 from assetrecon.sources.tables import RawTables
@@ -71,7 +83,14 @@ def assets(spark: SparkSession, folder: str) -> DataFrame:
 
 def run(spark: SparkSession, folder: str, missing: str = "zero") -> Reconciliation:
     """The reconciliation of one folder's tables, lazily."""
-    return reconcile(billing(spark, folder), devices(spark, folder), assets(spark, folder), missing=missing)
+    t = tables(spark, folder)
+    bill = extracts.service_extract(
+        t.meter_master, t.premise_address, t.service_point, t.utility_account,
+        t.meter_attribute, t.code_value, t.service_agreement, t.account_holder,
+    )
+    devs = type_device_fields(t.device_feed)
+    layer = flatten_layer(t.asset_layer).select(*schemas.ASSET_COLUMNS)
+    return reconcile(bill, devs, layer, missing=missing)
 
 
 # ---------------------------------------------------------------- sources
@@ -429,12 +448,117 @@ def plan_retirements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Dry run: the whole change set, without touching the layer.
+    """Dry run: snapshot the inputs, plan from them, write reports and audit; the layer is untouched.
 
-    Refuses when billing is empty.  Billing has a row exactly when some meter
-    is in service, so the cheap raw check stands in for the extract.
+    Refuses when billing is empty.  Outputs go to a new attempt of the
+    default run date under the session's shared work folder.
     """
-    from assetrecon.plans.reconcile import require_rows
+    return dry_run(spark, folder).plan
+
+
+# ---------------------------------------------------------------- runs
+
+DEFAULT_RUN_DATE = rules.DEFAULT_AS_OF
+
+
+def runs_root(spark: SparkSession) -> str:
+    return work_root(spark, "runs")
+
+
+def run_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four inputs of a run, built from one folder of raw tables."""
+    return {
+        "billing": billing(spark, folder),
+        "inventory": inventory(spark, folder),
+        "devices": devices(spark, folder),
+        "assets": assets(spark, folder),
+    }
+
+
+def dry_run(spark: SparkSession, folder: str) -> RunResult:
+    return execute_run(spark, run_inputs(spark, folder), runs_root(spark), DEFAULT_RUN_DATE, apply=False)
+
+
+def live_run(spark: SparkSession, folder: str) -> RunResult:
+    """Plan and apply; a rerun of the run date reuses its newest complete input snapshot."""
+    return execute_run(
+        spark, run_inputs(spark, folder), runs_root(spark), DEFAULT_RUN_DATE, apply=True, reuse_snapshot=True
+    )
+
+
+def write_run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the 37 reports of a run under their groups; returns their row counts."""
+    return dry_run(spark, folder).reports
+
+
+def run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 44-row audit of a run: inputs, clean sets and reports."""
+    return dry_run(spark, folder).audit
+
+
+def sync_asset_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan and apply inserts, updates and retirements: the next asset layer snapshot."""
+    return live_run(spark, folder).layer
+
+
+def replan_after_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Planning again against the applied layer with the same billing and devices: expected empty."""
+    result = live_run(spark, folder)
+    stored = load_snapshots(spark, result.source)
+    return reconcile(stored["billing"], stored["devices"], result.layer).plan()
+
+
+def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets of the synchronised layer awaiting staff review (status 0)."""
+    return live_run(spark, folder).layer.where(F.col("asset_status") == 0)
+
+
+def save_run_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the four inputs as header CSV under the run date; returns rows per snapshot."""
+    _, counts = save_run(spark, run_inputs(spark, folder), runs_root(spark), DEFAULT_RUN_DATE)
+    return counts
+
+
+def replay_saved_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Offline replay of the run date from its saved snapshots (saving them first when none exist)."""
+    root = runs_root(spark)
+    if snapshot_folder(spark, root, DEFAULT_RUN_DATE) is None:
+        save_run(spark, run_inputs(spark, folder), root, DEFAULT_RUN_DATE)
+    return replay(spark, root, DEFAULT_RUN_DATE).plan
+
+
+def scan_csv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The billing table written as header CSV and read back by header name, retyped."""
+    path = work_root(spark, "snapshots", new_attempt_id(), "billing")
+    write_csv(billing(spark, folder), path, "billing_snapshot")
+    return read_snapshot(spark, path, schemas.BILLING)
+
+
+def inventory_class_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one CSV report per inventory class under its group; returns rows per class."""
+    out = work_root(spark, "class_reports", new_attempt_id())
+    counts = write_class_reports(spark, inventory(spark, folder), out)
+    return spark.createDataFrame(
+        [(g, c, counts[c]) for c, g in rules.INVENTORY_CLASSES], "report_group string, inventory_class string, rows bigint"
+    )
+
+
+# ---------------------------------------------------------------- applying
+
+
+def apply_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The asset layer with the planned inserts appended."""
+    r = run(spark, folder)
+    return apply_ops.apply_inserts(r.assets, r.inserts)
+
+
+def apply_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The asset layer with the planned updates applied by service id."""
+    r = run(spark, folder)
+    return apply_ops.apply_updates(r.assets, r.updates)
+
 
-    require_rows(extracts.filter_in_service(tables(spark, folder).meter_master), "billing")
-    return run(spark, folder).plan()
+def apply_retirements(spark: SparkSession, folder: str) -> DataFrame:
+    """The asset layer with the planned retirements applied (status 2)."""
+    r = run(spark, folder)
+    return apply_ops.apply_retirements(r.assets, r.retirements)

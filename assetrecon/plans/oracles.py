@@ -1,0 +1,22 @@
+"""Reference SQL of the jobs, for DuckDB over the raw tables registered as views.
+
+Each statement states independently what a job returns; the tests compare the
+Spark result with DuckDB's.  Statements live as ``.sql`` files beside this
+module, one per job, named after it.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def oracle_statements() -> dict[str, str]:
+    """Job name to its reference SQL."""
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
+                out[name[: -len(".sql")]] = fh.read()
+    return out

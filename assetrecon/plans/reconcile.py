@@ -16,7 +16,7 @@ and refuses a plan built from empty billing.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -44,32 +44,114 @@ def require_rows(df: DataFrame, what: str = "billing") -> None:
         raise EmptyBillingError(f"{what} has no rows; refusing to plan changes against the asset layer")
 
 
-@dataclass
 class Reconciliation:
-    """Every intermediate table, report and change set of one run."""
-
-    billing: DataFrame
-    devices: DataFrame
-    assets: DataFrame
-    clean_billing: Cleaned
-    clean_devices: Cleaned
-    clean_assets: Cleaned
-    first_per_service: DataFrame
-    matched_meters: DataFrame
-    billing_with_devices: DataFrame
-    radio_conflicts: DataFrame
-    register_conflicts: DataFrame
-    unmatched_billing: DataFrame
-    unmatched_devices: DataFrame
-    matched_to_target: DataFrame
-    source_only: DataFrame
-    target_only: DataFrame
-    inserts_without_point: DataFrame
-    updates_with_reasons: DataFrame
-    inserts: DataFrame
-    updates: DataFrame
-    retirements: DataFrame
-    extra: dict[str, DataFrame] = field(default_factory=dict)
+    """Every intermediate table, report and change set of one run, built on first use.
+
+    Tables are lazy DataFrames; asking for one builds only the plan it needs.
+    ``materialize`` is applied to the frames that many reports share (the
+    clean sets and the billing-device match): pass a writer that stores them
+    in the run folder to compute each of them once and cut the lineage.
+    """
+
+    def __init__(
+        self,
+        billing: DataFrame,
+        devices: DataFrame,
+        assets: DataFrame,
+        zone: LambertZone = STATE_PLANE_FEET,
+        missing: str = "zero",
+        materialize: Materialize = _as_is,
+    ) -> None:
+        self.billing = billing
+        self.devices = devices
+        self.assets = assets
+        self.zone = zone
+        self.missing = missing
+        self.materialize = materialize
+
+    # cleaning
+    @cached_property
+    def clean_billing(self) -> Cleaned:
+        cleaned = clean_billing(self.billing)
+        cleaned.kept = self.materialize("clean_billing", cleaned.kept)
+        return cleaned
+
+    @cached_property
+    def clean_devices(self) -> Cleaned:
+        cleaned = clean_devices(self.devices, zone=self.zone, missing=self.missing)
+        cleaned.kept = self.materialize("clean_devices", cleaned.kept)
+        return cleaned
+
+    @cached_property
+    def clean_assets(self) -> Cleaned:
+        cleaned = clean_assets(self.assets)
+        cleaned.kept = self.materialize("clean_assets", cleaned.kept)
+        return cleaned
+
+    # matching billing and devices
+    @cached_property
+    def first_per_service(self) -> DataFrame:
+        return first_per_key(self.billing.select(*schemas.BILLING_COLUMNS), "service_id")
+
+    @cached_property
+    def matched_meters(self) -> DataFrame:
+        return match.match_on_both_keys(self.clean_billing.kept, self.clean_devices.kept)
+
+    @cached_property
+    def billing_with_devices(self) -> DataFrame:
+        joined = match.match_on_both_keys(self.first_per_service, self.clean_devices.kept, how="left")
+        return self.materialize("billing_with_devices", joined)
+
+    @cached_property
+    def radio_conflicts(self) -> DataFrame:
+        return match.conflicts(self.clean_billing.kept, self.clean_devices.kept, on="register", differs="radio")
+
+    @cached_property
+    def register_conflicts(self) -> DataFrame:
+        return match.conflicts(self.clean_billing.kept, self.clean_devices.kept, on="radio", differs="register")
+
+    @cached_property
+    def unmatched_billing(self) -> DataFrame:
+        return match.unmatched_on_any(self.clean_billing.kept, self.clean_devices.kept, ["radio", "register"])
+
+    @cached_property
+    def unmatched_devices(self) -> DataFrame:
+        return match.unmatched_on_any(self.clean_devices.kept, self.clean_billing.kept, ["radio", "register"])
+
+    # matching the layer
+    @cached_property
+    def matched_to_target(self) -> DataFrame:
+        return match.match_target(self.billing_with_devices, self.clean_assets.kept)
+
+    @cached_property
+    def source_only(self) -> DataFrame:
+        return match.only_in(self.matched_meters, self.assets, "service_id", "asset_service_id")
+
+    @cached_property
+    def target_only(self) -> DataFrame:
+        return match.only_in(self.clean_assets.kept, self.billing_with_devices, "asset_service_id", "service_id")
+
+    # planning
+    @cached_property
+    def inserts_without_point(self) -> DataFrame:
+        """Unplaceable inserts; empty with the default (0, 0) for a missing coordinate."""
+        return changes.inserts_without_point(self.source_only)
+
+    @cached_property
+    def updates_with_reasons(self) -> DataFrame:
+        return changes.updates_with_reasons(self.matched_to_target)
+
+    @cached_property
+    def inserts(self) -> DataFrame:
+        return changes.plan_inserts(self.source_only)
+
+    @cached_property
+    def updates(self) -> DataFrame:
+        return changes.plan_updates(self.matched_to_target)
+
+    @cached_property
+    def retirements(self) -> DataFrame:
+        return changes.plan_retirements(self.target_only)
 
     def plan(self) -> DataFrame:
         """The change set as one table with an ``action`` column."""
@@ -80,24 +162,13 @@ class Reconciliation:
         out: dict[str, DataFrame] = {}
         for cleaned in (self.clean_billing, self.clean_devices, self.clean_assets):
             out.update(public_reports(cleaned))
-        out.update(
-            {
-                "radio_conflicts": self.radio_conflicts,
-                "register_conflicts": self.register_conflicts,
-                "unmatched_billing": self.unmatched_billing,
-                "unmatched_devices": self.unmatched_devices,
-                "matched_meters": self.matched_meters,
-                "billing_with_devices": self.billing_with_devices,
-                "source_only": self.source_only,
-                "inserts_without_point": self.inserts_without_point,
-                "matched_to_target": self.matched_to_target,
-                "updates_with_reasons": self.updates_with_reasons,
-                "target_only": self.target_only,
-                "plan_inserts": self.inserts,
-                "plan_updates": self.updates,
-                "plan_retirements": self.retirements,
-            }
-        )
+        for name in [
+            "radio_conflicts", "register_conflicts", "unmatched_billing", "unmatched_devices",
+            "matched_meters", "billing_with_devices", "source_only", "inserts_without_point",
+            "matched_to_target", "updates_with_reasons", "target_only",
+        ]:
+            out[name] = getattr(self, name)
+        out.update({"plan_inserts": self.inserts, "plan_updates": self.updates, "plan_retirements": self.retirements})
         return out
 
     def next_layer(self) -> DataFrame:
@@ -113,50 +184,5 @@ def reconcile(
     missing: str = "zero",
     materialize: Materialize = _as_is,
 ) -> Reconciliation:
-    """Clean, match and plan.  Returns every table of the run, lazily.
-
-    ``materialize`` is called on the frames that many reports share (the
-    clean sets and the billing-device match); pass a writer that stores them
-    in the run folder to compute each of them once and cut the lineage.
-    """
-    cb = clean_billing(billing)
-    cd = clean_devices(devices, zone=zone, missing=missing)
-    ca = clean_assets(assets)
-    cb.kept = materialize("clean_billing", cb.kept)
-    cd.kept = materialize("clean_devices", cd.kept)
-    ca.kept = materialize("clean_assets", ca.kept)
-
-    first = first_per_key(billing.select(*schemas.BILLING_COLUMNS), "service_id")
-    matched = match.match_on_both_keys(cb.kept, cd.kept)
-    with_devices = materialize("billing_with_devices", match.match_on_both_keys(first, cd.kept, how="left"))
-    to_target = match.match_target(with_devices, ca.kept)
-    source_only = match.only_in(matched, assets, "service_id", "asset_service_id")
-    target_only = match.only_in(ca.kept, with_devices, "asset_service_id", "service_id")
-
-    # With the default (0, 0) for a missing coordinate every such meter is
-    # inserted at the origin, so this report is only non-empty with missing='null'.
-    unplaced = changes.inserts_without_point(source_only)
-
-    return Reconciliation(
-        billing=billing,
-        devices=devices,
-        assets=assets,
-        clean_billing=cb,
-        clean_devices=cd,
-        clean_assets=ca,
-        first_per_service=first,
-        matched_meters=matched,
-        billing_with_devices=with_devices,
-        radio_conflicts=match.conflicts(cb.kept, cd.kept, on="register", differs="radio"),
-        register_conflicts=match.conflicts(cb.kept, cd.kept, on="radio", differs="register"),
-        unmatched_billing=match.unmatched_on_any(cb.kept, cd.kept, ["radio", "register"]),
-        unmatched_devices=match.unmatched_on_any(cd.kept, cb.kept, ["radio", "register"]),
-        matched_to_target=to_target,
-        source_only=source_only,
-        target_only=target_only,
-        inserts_without_point=unplaced,
-        updates_with_reasons=changes.updates_with_reasons(to_target),
-        inserts=changes.plan_inserts(source_only),
-        updates=changes.plan_updates(to_target),
-        retirements=changes.plan_retirements(target_only),
-    )
+    """Clean, match and plan.  Returns every table of the run, lazily."""
+    return Reconciliation(billing, devices, assets, zone=zone, missing=missing, materialize=materialize)

@@ -43,13 +43,15 @@ def work_root(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint folder for run outputs and lineage cuts.
 
     Jobs that write (reports, snapshots, the next layer, stream sinks) place
-    their output here when no explicit folder is given.  It must be a folder
-    every executor can reach, never a machine-local temporary folder.
+    their output here when no explicit folder is given.  The folder is the
+    cluster's ``spark.checkpoint.dir``; only when the session names none is
+    one set, under the session's warehouse folder, which a cluster keeps on
+    shared storage.  Never a machine-local temporary folder.
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach, or pass an explicit output folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = warehouse.rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return os.path.join(base, WORK_SUBDIR, *parts)

@@ -7,7 +7,7 @@ Catalyst prunes each scan to the columns and filters a job actually uses.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,15 +41,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class RawTables:
-    """Lazy handles on every raw table of one folder."""
+    """Lazy handles on every raw table of one folder, each opened once."""
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
+        if name not in RAW_TABLES:
+            raise AttributeError(name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.folder, name)
+        return self._opened[name]
 
 
 def raw_tables(spark: SparkSession, folder: str) -> RawTables:
