@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,19 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Persist a frame that a plan reads more than once (memory, spilling to disk).
+
+    Duplicate removal reads its input twice, for the key counts and for the
+    join back; a chain of dependent steps would otherwise recompute the input
+    once per reference, doubling with every step.  Lost cached blocks are
+    recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _against_duplicates(df: DataFrame, key: str, how: str) -> DataFrame:
+    df = shared(df)
     dups = duplicate_keys(df, key)
     return df.join(dups, df[key].eqNullSafe(dups["_dup_key"]), how)
 
