@@ -1,22 +1,74 @@
-"""Reference SQL of the jobs, for DuckDB over the raw tables registered as views.
-
-Each statement states independently what a job returns; the tests compare the
-Spark result with DuckDB's.  Statements live as ``.sql`` files beside this
-module, one per job, named after it.
-"""
+"""Job name to its reference SQL for DuckDB (see :mod:`assetrecon.plans.reference_sql`)."""
 
 from __future__ import annotations
 
-import os
+from assetrecon.plans import reference_sql as R
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+# Jobs whose result the reference SQL states exactly.
+REFERENCE_SQL = {
+    "compose_service_ids": R.COMPOSE_SERVICE_IDS,
+    "assemble_address": R.ASSEMBLE_ADDRESS,
+    "mask_meter_no": R.MASK_METER_NO,
+    "decode_century_dates": R.DECODE_CENTURY_DATES,
+    "decode_packed_dates": R.DECODE_PACKED_DATES,
+    "decode_event_times": R.DECODE_EVENT_TIMES,
+    "normalize_codes": R.NORMALIZE_CODES,
+    "filter_in_service": R.FILTER_IN_SERVICE,
+    "effective_agreements": R.EFFECTIVE_AGREEMENTS,
+    "current_customer": R.CURRENT_CUSTOMER,
+    "pivot_attributes": R.PIVOT_ATTRIBUTES,
+    "decode_codes": R.DECODE_CODES,
+    "enrich_meters": R.ENRICH_METERS,
+    "latest_install_event": R.LATEST_INSTALL_EVENT,
+    "service_extract": R.SERVICE_EXTRACT,
+    "inventory_extract": R.INVENTORY_EXTRACT,
+    "inventory_scope": R.INVENTORY_SCOPE,
+    "classify_inventory": R.CLASSIFY_INVENTORY,
+    "inventory_class_reports": R.INVENTORY_CLASS_REPORTS,
+    "scan_device_feed": R.SCAN_DEVICE_FEED,
+    "reproject_points": R.REPROJECT_POINTS,
+    "conform_timestamps": R.CONFORM_TIMESTAMPS,
+    "scan_asset_layer": R.SCAN_ASSET_LAYER,
+    "scan_csv_snapshot": R.SCAN_CSV_SNAPSHOT,
+    "scan_jdbc_extract": R.SCAN_JDBC_EXTRACT,
+    "clean_billing": R.CLEAN_BILLING,
+    "clean_devices": R.CLEAN_DEVICES,
+    "clean_assets": R.CLEAN_ASSETS,
+    "billing_duplicate_service_id": R.BILLING_DUPLICATE_SERVICE_ID,
+    "billing_missing_keys": R.BILLING_MISSING_KEYS,
+    "billing_duplicate_keys": R.BILLING_DUPLICATE_KEYS,
+    "device_suspect_coordinates": R.DEVICE_SUSPECT_COORDINATES,
+    "device_missing_keys": R.DEVICE_MISSING_KEYS,
+    "device_duplicate_keys": R.DEVICE_DUPLICATE_KEYS,
+    "asset_missing_service_id": R.ASSET_MISSING_SERVICE_ID,
+    "asset_duplicate_service_id": R.ASSET_DUPLICATE_SERVICE_ID,
+    "first_per_service": R.FIRST_PER_SERVICE,
+    "matched_meters": R.MATCHED_METERS,
+    "billing_with_devices": R.BILLING_WITH_DEVICES,
+    "radio_conflicts": R.RADIO_CONFLICTS,
+    "register_conflicts": R.REGISTER_CONFLICTS,
+    "unmatched_billing": R.UNMATCHED_BILLING,
+    "unmatched_devices": R.UNMATCHED_DEVICES,
+    "matched_to_target": R.MATCHED_TO_TARGET,
+    "source_only": R.SOURCE_ONLY,
+    "target_only": R.TARGET_ONLY,
+    "revive_status": R.REVIVE_STATUS,
+    "updates_with_reasons": R.UPDATES_WITH_REASONS,
+    "update_reason_counts": R.UPDATE_REASON_COUNTS,
+    "coordinate_backfill": R.COORDINATE_BACKFILL,
+    "plan_inserts": R.PLAN_INSERTS,
+    "inserts_without_point": R.INSERTS_WITHOUT_POINT,
+    "plan_updates": R.PLAN_UPDATES,
+    "plan_retirements": R.PLAN_RETIREMENTS,
+    "reconcile_plan": R.RECONCILE_PLAN,
+    "replay_saved_run": R.REPLAY_SAVED_RUN,
+    "apply_inserts": R.APPLY_INSERTS,
+    "apply_updates": R.APPLY_UPDATES,
+    "apply_retirements": R.APPLY_RETIREMENTS,
+    "sync_asset_layer": R.SYNC_ASSET_LAYER,
+    "review_queue": R.REVIEW_QUEUE,
+}
 
 
 def oracle_statements() -> dict[str, str]:
-    """Job name to its reference SQL."""
-    out = {}
-    for name in sorted(os.listdir(SQL_DIR)):
-        if name.endswith(".sql"):
-            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
-                out[name[: -len(".sql")]] = fh.read()
-    return out
+    return dict(REFERENCE_SQL)

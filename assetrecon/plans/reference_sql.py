@@ -1,0 +1,637 @@
+"""Reference SQL of the jobs for DuckDB, over the raw tables registered as views.
+
+These statements restate, independently of the Spark plans, what each job
+returns; the tests run them in DuckDB and compare.  The shared steps are
+common table expressions; each job's statement is the chain it needs and one
+final SELECT.
+"""
+
+from __future__ import annotations
+
+# ---------------------------------------------------------------- helpers
+
+
+def _valid_date(y: str, m: str, d: str) -> str:
+    """DATE from parts, null unless month 1-12, day > 0 and the day exists."""
+    return (
+        f"CASE WHEN {m} BETWEEN 1 AND 12 AND {d} > 0 "
+        f"THEN TRY_CAST(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END"
+    )
+
+
+def _century(prefix: str, cc: str = "cc", yy: str = "yy", mm: str = "mm", dd: str = "dd") -> str:
+    return _valid_date(f"1900 + 100 * {prefix}{cc} + {prefix}{yy}", f"{prefix}{mm}", f"{prefix}{dd}")
+
+
+def _two(x: str) -> str:
+    return f"right('00' || CAST({x} AS VARCHAR), 2)"
+
+
+def _service_id(loc: str, svc: str, seq: str) -> str:
+    return (
+        f"right(repeat('0', 9) || CAST({loc} AS VARCHAR), 9) || '-' || trim({svc}) || '-' || "
+        f"right(repeat('0', 5) || CAST({seq} AS VARCHAR), 5)"
+    )
+
+
+def _whole_number(x: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END"
+
+
+def _decimal(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?') "
+        f"THEN TRY_CAST(regexp_replace(trim({x}), '[dDfF]$', '') AS DOUBLE) "
+        f"WHEN regexp_full_match(trim({x}), '[+-]?(NaN|Infinity)') THEN TRY_CAST(trim({x}) AS DOUBLE) END"
+    )
+
+
+_DASHED = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})([.][0-9]{1,6})?)?"
+_PACKED = r"([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})"
+
+
+def _clock_ts(x: str, pattern: str, groups: tuple[int, ...], optional_clock: bool) -> str:
+    g = [f"regexp_extract({x}, '^{pattern}$', {i})" for i in groups]
+    if optional_clock:
+        h, mi, s = (f"coalesce(TRY_CAST(nullif({e}, '') AS INTEGER), 0)" for e in g[3:])
+    else:
+        h, mi, s = (f"CAST({e} AS INTEGER)" for e in g[3:])
+    return (
+        f"CASE WHEN {h} < 24 AND {mi} < 60 AND {s} < 60 THEN "
+        f"CAST(TRY_CAST(printf('%s-%02d-%02d', {g[0]}, CAST({g[1]} AS INTEGER), CAST({g[2]} AS INTEGER)) AS DATE) "
+        f"AS TIMESTAMP) + to_seconds({h} * 3600 + {mi} * 60 + {s}) END"
+    )
+
+
+def _install_time(x: str) -> str:
+    dashed = _clock_ts(x, _DASHED, (1, 2, 3, 5, 6, 7), True)
+    packed = _clock_ts(x, _PACKED, (1, 2, 3, 4, 5, 6), False)
+    return (
+        f"CASE WHEN regexp_full_match({x}, '{_DASHED}') THEN {dashed} "
+        f"WHEN regexp_full_match({x}, '{_PACKED}') THEN {packed} END"
+    )
+
+
+BILLING_COLS = [
+    "service_id", "meter_no", "location_id", "location_on_property", "service_type", "meter_size", "seq_no",
+    "address", "cycle", "install_date", "cycle_route", "meter_make", "radio", "register", "jurisdiction",
+    "rate_class", "customer_name", "masked_meter_no",
+]
+MATCH_COLS = [c for c in BILLING_COLS if c != "masked_meter_no"]
+TEXT_BILLING = {
+    "service_id", "meter_no", "location_on_property", "service_type", "meter_size", "address", "cycle_route",
+    "meter_make", "radio", "register", "jurisdiction", "rate_class", "customer_name", "masked_meter_no",
+}
+ASSET_COLS = [
+    "asset_object_id", "asset_service_id", "asset_meter_no", "asset_location_id", "asset_location_on_property",
+    "asset_service_type", "asset_meter_size", "asset_seq_no", "asset_address", "asset_cycle", "asset_install_date",
+    "asset_meter_make", "asset_radio", "asset_register", "asset_jurisdiction", "asset_rate_class",
+    "asset_customer_name", "asset_status", "asset_created_user", "asset_created_date", "asset_last_edited_user",
+    "asset_last_edited_date", "asset_x", "asset_y",
+]
+COMPARED = [
+    "meter_no", "location_id", "location_on_property", "service_type", "meter_size", "seq_no", "address", "cycle",
+    "install_date", "meter_make", "radio", "register", "jurisdiction", "rate_class", "customer_name",
+]
+INVENTORY_COLS = [
+    "meter_no", "customer_id", "location_id", "service_type", "service_id", "meter_status", "meter_service",
+    "seq_no", "meter_size", "multiplier", "meter_make", "meter_style", "warehouse", "install_date",
+    "manufacture_date", "purchase_date", "radio", "register", "last_event_at", "last_event_type", "inventory_class",
+]
+INVENTORY_TEXT = {
+    "meter_no", "service_type", "service_id", "meter_status", "meter_service", "meter_size", "meter_make",
+    "meter_style", "warehouse", "radio", "register", "last_event_type", "inventory_class",
+}
+
+
+def _cols(cols, prefix=""):
+    return ", ".join(prefix + c for c in cols)
+
+
+# ---------------------------------------------------------------- shared steps
+
+LOOKUPS = f"""
+attrs AS (
+    SELECT rtrim(meter_no) AS mkey,
+        nullif(trim(max(CASE WHEN rtrim(attr_type) = 'TC' THEN rtrim(value) END)), '') AS tc,
+        nullif(trim(max(CASE WHEN rtrim(attr_type) = 'FX' THEN rtrim(value) END)), '') AS radio,
+        nullif(trim(max(CASE WHEN rtrim(attr_type) = 'ER' THEN rtrim(value) END)), '') AS register
+    FROM meter_attribute GROUP BY rtrim(meter_no)
+),
+codes AS (
+    SELECT DISTINCT rtrim(code_type) AS ctype, rtrim(code) AS code, nullif(trim(description), '') AS descr
+    FROM code_value WHERE rtrim(app) = 'UT'
+),
+points AS (
+    SELECT DISTINCT location_id, rtrim(service_type) AS svc, seq_no, place_code FROM service_point
+),
+agreements AS (
+    SELECT customer_id, location_id, service_type, status, rtrim(service_type) AS svc, rtrim(status) AS st,
+        {_century('start_')} AS start_date, {_century('end_')} AS end_date
+    FROM service_agreement
+),
+in_force AS (
+    SELECT * FROM agreements
+    WHERE (start_date IS NULL OR start_date <= DATE '2026-07-01') AND (end_date IS NULL OR DATE '2026-07-01' < end_date)
+)"""
+
+BILLING = f"""
+in_service AS (SELECT * FROM meter_master WHERE trim(status) <> 'P' AND location_id <> 0),
+billing_raw AS (
+    SELECT
+        {_service_id('m.location_id', 'm.service_type', 'm.seq_no')} AS service_id,
+        trim(m.meter_no) AS meter_no,
+        m.location_id,
+        pl.descr AS location_on_property,
+        trim(m.service_type) AS service_type,
+        trim(m.meter_size) AS meter_size,
+        m.seq_no,
+        nullif(concat_ws(' ', nullif(trim(pa.part1), ''), nullif(trim(pa.part2), ''), nullif(trim(pa.part3), ''),
+            nullif(trim(pa.part4), ''), nullif(trim(pa.part5), ''), nullif(trim(pa.part6), '')), '') AS address,
+        {_whole_number('ua.cycle')} AS cycle,
+        CAST({_century('m.install_')} AS TIMESTAMP) AS install_date,
+        trim(ua.cycle) || '-' || trim(ua.route) AS cycle_route,
+        mk.descr AS meter_make,
+        atr.radio,
+        atr.register,
+        trim(ua.jurisdiction) AS jurisdiction,
+        trim(ua.rate_class) AS rate_class,
+        trim(h.name) AS customer_name,
+        'XXXXX' || right(trim(m.meter_no), 5) AS masked_meter_no
+    FROM in_service m
+    LEFT JOIN premise_address pa ON pa.location_id = m.location_id
+    LEFT JOIN utility_account ua ON ua.location_id = m.location_id
+    LEFT JOIN points sp ON sp.location_id = m.location_id AND sp.svc = rtrim(m.service_type) AND sp.seq_no = m.seq_no
+    LEFT JOIN attrs atr ON atr.mkey = rtrim(m.meter_no)
+    LEFT JOIN codes pl ON pl.ctype = 'ML' AND pl.code = rtrim(sp.place_code)
+    LEFT JOIN codes mk ON mk.ctype = 'MM' AND mk.code = rtrim(m.make_code)
+    LEFT JOIN (SELECT * FROM in_force WHERE st IN ('A', 'T')) ag
+        ON ag.location_id = m.location_id AND ag.svc = rtrim(m.service_type)
+    LEFT JOIN account_holder h ON h.customer_id = ag.customer_id
+),
+billing AS (
+    SELECT DISTINCT {", ".join(f"nullif({c}, '') AS {c}" if c in TEXT_BILLING else c for c in BILLING_COLS)}
+    FROM billing_raw
+)"""
+
+DEVICES = f"""
+devices AS (
+    SELECT nullif(radio_id, '') AS radio, nullif(meter_number, '') AS register,
+        {_install_time("nullif(value3, '')")} AS installed_at,
+        {_decimal("nullif(value4, '')")} AS lat,
+        {_decimal("nullif(value5, '')")} AS lon
+    FROM device_feed
+),
+zone AS (
+    SELECT *, ln(m1 / m2) / ln(t1 / t2) AS n FROM (
+        SELECT e,
+            cos(p1) / sqrt(1 - e * e * sin(p1) * sin(p1)) AS m1,
+            cos(p2) / sqrt(1 - e * e * sin(p2) * sin(p2)) AS m2,
+            tan(pi() / 4 - p1 / 2) / pow((1 - e * sin(p1)) / (1 + e * sin(p1)), e / 2) AS t1,
+            tan(pi() / 4 - p2 / 2) / pow((1 - e * sin(p2)) / (1 + e * sin(p2)), e / 2) AS t2,
+            tan(pi() / 4 - p0 / 2) / pow((1 - e * sin(p0)) / (1 + e * sin(p0)), e / 2) AS t0
+        FROM (SELECT sqrt(2 * (1 / 298.257222101) - (1 / 298.257222101) * (1 / 298.257222101)) AS e,
+                     radians(34 + 20 / 60.0) AS p1, radians(36 + 10 / 60.0) AS p2, radians(33 + 45 / 60.0) AS p0)
+    )
+),
+zone_k AS (SELECT e, n, m1 / (n * pow(t1, n)) AS big_f, t0 FROM zone),
+projected AS (
+    SELECT d.*,
+        6378137.0 * z.big_f * pow(
+            tan(pi() / 4 - radians(d.lat) / 2)
+            / pow((1 - z.e * sin(radians(d.lat))) / (1 + z.e * sin(radians(d.lat))), z.e / 2), z.n) AS rho,
+        6378137.0 * z.big_f * pow(z.t0, z.n) AS rho0,
+        z.n * radians(d.lon + 79.0) AS theta
+    FROM devices d CROSS JOIN zone_k z
+),
+devices_xy AS (
+    SELECT radio, register, installed_at, lat, lon,
+        CASE WHEN lat IS NULL OR lon IS NULL THEN 0.0
+             WHEN isnan(lat) OR isnan(lon) OR lat < -90 OR lat > 90 THEN NULL
+             ELSE round(rho * sin(theta) / (1200.0 / 3937.0) + 2000000.0, 1) END AS x,
+        CASE WHEN lat IS NULL OR lon IS NULL THEN 0.0
+             WHEN isnan(lat) OR isnan(lon) OR lat < -90 OR lat > 90 THEN NULL
+             ELSE round((rho0 - rho * cos(theta)) / (1200.0 / 3937.0), 1) END AS y
+    FROM projected
+)"""
+
+ASSETS = """
+assets AS (
+    SELECT object_id AS asset_object_id, service_id AS asset_service_id, meter_no AS asset_meter_no,
+        location_id AS asset_location_id, location_on_property AS asset_location_on_property,
+        service_type AS asset_service_type, meter_size AS asset_meter_size, seq_no AS asset_seq_no,
+        address AS asset_address, cycle AS asset_cycle, install_date AS asset_install_date,
+        meter_make AS asset_meter_make, radio AS asset_radio, register AS asset_register,
+        jurisdiction AS asset_jurisdiction, rate_class AS asset_rate_class, customer_name AS asset_customer_name,
+        status AS asset_status, created_user AS asset_created_user, created_date AS asset_created_date,
+        last_edited_user AS asset_last_edited_user, last_edited_date AS asset_last_edited_date,
+        shape.x AS asset_x, shape.y AS asset_y
+    FROM asset_layer
+)"""
+
+CLEANING = f"""
+b0 AS (SELECT {_cols(MATCH_COLS)} FROM billing),
+b1 AS (SELECT {_cols(MATCH_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY service_id) AS k FROM b0) WHERE k = 1),
+b2 AS (SELECT * FROM b1 WHERE radio IS NOT NULL AND register IS NOT NULL),
+b3 AS (SELECT {_cols(MATCH_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY radio) AS k FROM b2) WHERE k = 1),
+clean_billing AS (
+    SELECT {_cols(MATCH_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY register) AS k FROM b3) WHERE k = 1
+),
+d1 AS (SELECT * FROM devices_xy WHERE radio IS NOT NULL AND register IS NOT NULL),
+d2 AS (SELECT radio, register, installed_at, lat, lon, x, y
+       FROM (SELECT *, count(*) OVER (PARTITION BY radio) AS k FROM d1) WHERE k = 1),
+clean_devices AS (
+    SELECT radio, register, installed_at, lat, lon, x, y
+    FROM (SELECT *, count(*) OVER (PARTITION BY register) AS k FROM d2) WHERE k = 1
+),
+a1 AS (SELECT * FROM assets WHERE asset_service_id IS NOT NULL),
+clean_assets AS (
+    SELECT {_cols(ASSET_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY asset_service_id) AS k FROM a1) WHERE k = 1
+)"""
+
+_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in BILLING_COLS if c != "service_id")
+
+MATCHING = f"""
+first_per_service AS (
+    SELECT {_cols(BILLING_COLS)} FROM (
+        SELECT *, row_number() OVER (PARTITION BY service_id ORDER BY {_ORDER}) AS rn FROM billing
+    ) WHERE rn = 1
+),
+matched_meters AS (
+    SELECT {_cols(MATCH_COLS, 'b.')}, d.installed_at, d.lat, d.lon, d.x, d.y
+    FROM clean_billing b JOIN clean_devices d
+        ON b.register IS NOT DISTINCT FROM d.register AND b.radio IS NOT DISTINCT FROM d.radio
+),
+billing_with_devices AS (
+    SELECT {_cols(BILLING_COLS, 'b.')}, d.installed_at, d.lat, d.lon, d.x, d.y
+    FROM first_per_service b LEFT JOIN clean_devices d
+        ON b.register IS NOT DISTINCT FROM d.register AND b.radio IS NOT DISTINCT FROM d.radio
+),
+matched_to_target AS (
+    SELECT w.*, {_cols(ASSET_COLS, 'a.')}
+    FROM billing_with_devices w JOIN clean_assets a ON w.service_id IS NOT DISTINCT FROM a.asset_service_id
+),
+source_only AS (
+    SELECT * FROM matched_meters m
+    WHERE NOT EXISTS (SELECT 1 FROM assets a WHERE a.asset_service_id IS NOT DISTINCT FROM m.service_id)
+),
+target_only AS (
+    SELECT * FROM clean_assets a
+    WHERE NOT EXISTS (SELECT 1 FROM billing_with_devices w WHERE w.service_id IS NOT DISTINCT FROM a.asset_service_id)
+)"""
+
+_BACKFILL = (
+    "(x IS NOT NULL AND y IS NOT NULL AND x <> 0 AND y <> 0) AND "
+    "(asset_x IS NULL OR asset_y IS NULL OR asset_x = 0 OR asset_y = 0)"
+)
+_REASONS = ", ".join(
+    [f"CASE WHEN {c} IS DISTINCT FROM asset_{c} THEN '{c}' END" for c in COMPARED]
+    + [f"CASE WHEN {_BACKFILL} THEN 'missing_coordinates' END",
+       "CASE WHEN new_status IS DISTINCT FROM asset_status THEN 'status' END"]
+)
+
+PLANNING = f"""
+revived AS (
+    SELECT *, CASE WHEN asset_status = 2 THEN 0 ELSE asset_status END AS new_status FROM matched_to_target
+),
+reasons AS (SELECT *, nullif(concat_ws(',', {_REASONS}), '') AS changed_fields FROM revived),
+updates_with_reasons AS (
+    SELECT service_id, asset_object_id AS object_id, new_status, changed_fields FROM reasons
+    WHERE changed_fields IS NOT NULL
+),
+plan_inserts AS (SELECT {_cols(MATCH_COLS)}, x, y, CAST(0 AS BIGINT) AS status FROM source_only WHERE x IS NOT NULL),
+plan_updates AS (
+    SELECT {_cols(MATCH_COLS)}, asset_object_id AS object_id, new_status AS status,
+        CASE WHEN {_BACKFILL} THEN x END AS x, CASE WHEN {_BACKFILL} THEN y END AS y
+    FROM reasons WHERE changed_fields IS NOT NULL
+),
+plan_retirements AS (
+    SELECT asset_service_id AS service_id, asset_object_id AS object_id, CAST(2 AS BIGINT) AS status
+    FROM target_only WHERE asset_status IS DISTINCT FROM 2
+),
+plan AS (
+    SELECT 'insert' AS action, {_cols(MATCH_COLS)}, CAST(NULL AS BIGINT) AS object_id, status, x, y FROM plan_inserts
+    UNION ALL
+    SELECT 'update', {_cols(MATCH_COLS)}, object_id, status, x, y FROM plan_updates
+    UNION ALL
+    SELECT 'retire', service_id, {", ".join("NULL" for _ in MATCH_COLS[1:])}, object_id, status, NULL, NULL
+    FROM plan_retirements
+)"""
+
+_ASSET_FROM_INSERT = ", ".join(
+    ["CAST(NULL AS BIGINT) AS asset_object_id", "service_id AS asset_service_id"]
+    + [f"{c} AS asset_{c}" for c in COMPARED]
+    + ["status AS asset_status", "CAST(NULL AS VARCHAR) AS asset_created_user",
+       "CAST(NULL AS TIMESTAMP) AS asset_created_date", "CAST(NULL AS VARCHAR) AS asset_last_edited_user",
+       "CAST(NULL AS TIMESTAMP) AS asset_last_edited_date", "x AS asset_x", "y AS asset_y"]
+)
+
+
+def _applied(updates: bool, retirements: bool) -> str:
+    cols = []
+    for c in ASSET_COLS:
+        attr = c[len("asset_"):]
+        if updates and attr in COMPARED:
+            cols.append(f"CASE WHEN u.service_id IS NOT NULL THEN u.{attr} ELSE a.{c} END AS {c}")
+        elif c == "asset_status":
+            pieces = []
+            if updates:
+                pieces.append("WHEN u.service_id IS NOT NULL THEN u.status")
+            if retirements:
+                pieces.append("WHEN r.service_id IS NOT NULL THEN 2")
+            cols.append(f"CASE {' '.join(pieces)} ELSE a.asset_status END AS asset_status")
+        elif updates and c in ("asset_x", "asset_y"):
+            cols.append(
+                f"CASE WHEN u.service_id IS NOT NULL AND u.x IS NOT NULL AND u.y IS NOT NULL AND u.x <> 0 AND u.y <> 0 "
+                f"THEN u.{attr} ELSE a.{c} END AS {c}"
+            )
+        else:
+            cols.append(f"a.{c}")
+    joins = ""
+    if updates:
+        joins += " LEFT JOIN plan_updates u ON a.asset_service_id = u.service_id"
+    if retirements:
+        joins += " LEFT JOIN plan_retirements r ON a.asset_service_id = r.service_id"
+    return f"SELECT {', '.join(cols)} FROM assets a{joins}"
+
+
+EVENTS = f"""
+install_events AS (
+    SELECT meter_no, event_type,
+        CASE WHEN event_mm BETWEEN 1 AND 12 AND event_dd > 0 THEN
+            CAST(1900 + 100 * event_cc + event_yy AS VARCHAR) || '-' || {_two('event_mm')} || '-' || {_two('event_dd')}
+        END || ' ' ||
+        CASE WHEN packed_time BETWEEN 60 AND 99 THEN '00:01:' || {_two('packed_time % 60')}
+             ELSE {_two('packed_time // 10000')} || ':' || {_two('(packed_time // 100) % 100')} || ':'
+                  || {_two('packed_time % 100')} || ' ' || event_type END AS event_key
+    FROM meter_event WHERE event_type IN ('S', 'O')
+),
+leaders AS (
+    SELECT meter_no, event_type, event_key FROM (
+        SELECT *, max(event_key) OVER (PARTITION BY rtrim(meter_no)) AS top FROM install_events
+        WHERE event_key IS NOT NULL
+    ) WHERE event_key = top
+),
+latest_install_event AS (
+    SELECT meter_no, event_key,
+        CASE WHEN regexp_full_match(left(event_key, 19), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              AND CAST(substr(event_key, 12, 2) AS INTEGER) < 24 AND CAST(substr(event_key, 15, 2) AS INTEGER) < 60
+              AND CAST(substr(event_key, 18, 2) AS INTEGER) < 60
+             THEN CAST(TRY_CAST(left(event_key, 10) AS DATE) AS TIMESTAMP)
+                  + to_seconds(CAST(substr(event_key, 12, 2) AS INTEGER) * 3600
+                  + CAST(substr(event_key, 15, 2) AS INTEGER) * 60 + CAST(substr(event_key, 18, 2) AS INTEGER)) END
+            AS last_event_at,
+        CASE event_type WHEN 'S' THEN 'INSTALL' WHEN 'O' THEN 'REMOVE' END AS last_event_type
+    FROM leaders
+)"""
+
+_CLASS = """CASE
+            WHEN warehouse = 'AM' THEN 'AUDIT_METER'
+            WHEN location_id = 0 AND warehouse = '' THEN 'NOT_INSTALLED/NO_WAREHOUSE'
+            WHEN meter_status = 'PURGED' AND location_id <> 0 THEN 'PURGED/INSTALLED'
+            WHEN meter_status = 'PURGED' AND warehouse IN ('OP', 'UW') THEN 'PURGED/ACTIVE_WAREHOUSE'
+            WHEN meter_status = 'PURGED' AND warehouse IN ('SW', 'WW') THEN 'CLEAN-PURGED/SCRAPPED_INVENTORY'
+            WHEN meter_status = 'ACTIVE' AND location_id <> 0 AND warehouse <> '' THEN 'ACTIVE/INSTALLED/WAREHOUSE'
+            WHEN meter_status = 'ACTIVE' AND location_id <> 0 THEN 'CLEAN-ACTIVE/INSTALLED'
+            WHEN meter_status = 'ACTIVE' AND warehouse IN ('SW', 'WW') THEN 'ACTIVE/INACTIVE_WAREHOUSE'
+            WHEN meter_status = 'ACTIVE' AND warehouse = 'UW' THEN 'CLEAN-ACTIVE/USED_INVENTORY'
+            WHEN meter_status = 'ACTIVE' AND warehouse = 'OP' THEN 'CLEAN-ACTIVE/NEW_INVENTORY'
+            ELSE 'UNKNOWN' END"""
+
+INVENTORY = f"""
+inventory_rows AS (
+    SELECT
+        trim(m.meter_no) AS meter_no, ag.customer_id, m.location_id, trim(m.service_type) AS service_type,
+        CASE WHEN m.location_id <> 0 THEN {_service_id('m.location_id', 'm.service_type', 'm.seq_no')} END AS service_id,
+        CASE WHEN trim(m.status) = 'P' THEN 'PURGED' ELSE 'ACTIVE' END AS meter_status,
+        m.meter_service, m.seq_no, m.meter_size,
+        {_decimal('atr.tc')} AS multiplier,
+        mk.descr AS meter_make, st.descr AS meter_style, trim(m.warehouse) AS warehouse,
+        CAST({_century('m.install_')} AS TIMESTAMP) AS install_date,
+        CAST({_valid_date('1900 + 100 * m.manufacture_cc + m.manufacture_yy', 'm.manufacture_mm', 'm.manufacture_dd')}
+             AS TIMESTAMP) AS manufacture_date,
+        CASE WHEN p.packed_date <> 0 THEN CAST({_valid_date('2000 + (p.packed_date % 1000000) // 10000 % 100',
+            '(p.packed_date % 1000000) // 100 % 100', 'p.packed_date % 100')} AS TIMESTAMP) END AS purchase_date,
+        atr.radio, atr.register, le.last_event_at, le.last_event_type, le.event_key
+    FROM meter_master m
+    LEFT JOIN meter_purchase p ON rtrim(p.meter_no) = rtrim(m.meter_no)
+    LEFT JOIN attrs atr ON atr.mkey = rtrim(m.meter_no)
+    LEFT JOIN latest_install_event le ON rtrim(le.meter_no) = rtrim(m.meter_no)
+    LEFT JOIN codes mk ON mk.ctype = 'MM' AND mk.code = rtrim(m.make_code)
+    LEFT JOIN codes st ON st.ctype = 'ST' AND st.code = rtrim(m.style_code)
+    LEFT JOIN (SELECT * FROM in_force WHERE st = 'A') ag
+        ON ag.location_id = m.location_id AND ag.svc = rtrim(m.service_type)
+),
+scoped AS (
+    SELECT * FROM inventory_rows
+    WHERE location_id <> 0 OR warehouse IN ('OP', 'UW') OR left(event_key, 19) > '2022-06-01 00:00:00'
+),
+classified AS (SELECT *, {_CLASS} AS inventory_class FROM scoped),
+inventory AS (
+    SELECT DISTINCT {", ".join(f"nullif({c}, '') AS {c}" if c in INVENTORY_TEXT else c for c in INVENTORY_COLS)}
+    FROM classified
+)"""
+
+
+def _with(*blocks: str) -> str:
+    return "WITH " + ",".join(b.strip("\n") for b in blocks) + "\n"
+
+
+RECONCILE_WITH = _with(LOOKUPS, BILLING, DEVICES, ASSETS, CLEANING, MATCHING, PLANNING)
+INVENTORY_WITH = _with(LOOKUPS, EVENTS, INVENTORY)
+
+# ---------------------------------------------------------------- one statement per job
+
+COMPOSE_SERVICE_IDS = f"""
+SELECT meter_no, location_id, {_service_id('location_id', 'service_type', 'seq_no')} AS service_id,
+    CASE WHEN location_id <> 0 THEN {_service_id('location_id', 'service_type', 'seq_no')} END AS inventory_service_id
+FROM meter_master"""
+
+ASSEMBLE_ADDRESS = """
+SELECT location_id, nullif(concat_ws(' ', nullif(trim(part1), ''), nullif(trim(part2), ''), nullif(trim(part3), ''),
+    nullif(trim(part4), ''), nullif(trim(part5), ''), nullif(trim(part6), '')), '') AS address
+FROM premise_address"""
+
+MASK_METER_NO = "SELECT meter_no, 'XXXXX' || right(trim(meter_no), 5) AS masked_meter_no FROM meter_master"
+
+DECODE_CENTURY_DATES = f"""
+SELECT meter_no, CAST({_century('install_')} AS TIMESTAMP) AS install_date,
+    CAST({_century('manufacture_', cc='cc', yy='yy', mm='mm', dd='dd')} AS TIMESTAMP) AS manufacture_date
+FROM meter_master"""
+
+DECODE_PACKED_DATES = f"""
+SELECT meter_no, packed_date,
+    CASE WHEN packed_date <> 0 THEN CAST({_valid_date('2000 + (packed_date % 1000000) // 10000 % 100',
+        '(packed_date % 1000000) // 100 % 100', 'packed_date % 100')} AS TIMESTAMP) END AS purchase_date
+FROM meter_purchase"""
+
+DECODE_EVENT_TIMES = f"""
+SELECT meter_no, event_type, packed_time,
+    CASE WHEN h <= 23 AND mi <= 59 AND s <= 59 THEN CAST(day AS TIMESTAMP) + to_seconds(h * 3600 + mi * 60 + s) END
+        AS event_at
+FROM (
+    SELECT *, {_century('event_')} AS day,
+        CASE WHEN packed_time BETWEEN 60 AND 99 THEN 0 ELSE packed_time // 10000 END AS h,
+        CASE WHEN packed_time BETWEEN 60 AND 99 THEN 1 ELSE (packed_time // 100) % 100 END AS mi,
+        CASE WHEN packed_time BETWEEN 60 AND 99 THEN packed_time - 60 ELSE packed_time % 100 END AS s
+    FROM meter_event
+)"""
+
+NORMALIZE_CODES = """
+SELECT 'master' AS source, trim(meter_no) AS meter_no, trim(service_type) AS service_type,
+    trim(meter_size) AS meter_size, trim(warehouse) AS warehouse, trim(status) AS code,
+    CASE WHEN trim(status) = 'P' THEN 'PURGED' ELSE 'ACTIVE' END AS name
+FROM meter_master
+UNION ALL
+SELECT 'event', trim(meter_no), NULL, NULL, NULL, event_type,
+    CASE event_type WHEN 'S' THEN 'INSTALL' WHEN 'O' THEN 'REMOVE' END
+FROM meter_event"""
+
+FILTER_IN_SERVICE = "SELECT * FROM meter_master WHERE trim(status) <> 'P' AND location_id <> 0"
+
+EFFECTIVE_AGREEMENTS = _with(LOOKUPS) + """
+SELECT customer_id, location_id, service_type, status, start_date, end_date FROM in_force WHERE st IN ('A', 'T')"""
+
+CURRENT_CUSTOMER = _with(LOOKUPS) + """
+SELECT m.meter_no, m.location_id, m.service_type, ag.customer_id, nullif(trim(h.name), '') AS customer_name
+FROM meter_master m
+LEFT JOIN (SELECT * FROM in_force WHERE st IN ('A', 'T')) ag
+    ON ag.location_id = m.location_id AND ag.svc = rtrim(m.service_type)
+LEFT JOIN account_holder h ON h.customer_id = ag.customer_id
+WHERE trim(m.status) <> 'P' AND m.location_id <> 0"""
+
+PIVOT_ATTRIBUTES = _with(LOOKUPS) + f"""
+SELECT trim(m.meter_no) AS meter_no, {_decimal('atr.tc')} AS multiplier, atr.radio, atr.register
+FROM meter_master m LEFT JOIN attrs atr ON atr.mkey = rtrim(m.meter_no)"""
+
+DECODE_CODES = _with(LOOKUPS) + """
+SELECT m.meter_no, sp.place_code, pl.descr AS location_on_property, m.make_code, mk.descr AS meter_make,
+    m.style_code, st.descr AS meter_style
+FROM meter_master m
+LEFT JOIN points sp ON sp.location_id = m.location_id AND sp.svc = rtrim(m.service_type) AND sp.seq_no = m.seq_no
+LEFT JOIN codes pl ON pl.ctype = 'ML' AND pl.code = rtrim(sp.place_code)
+LEFT JOIN codes mk ON mk.ctype = 'MM' AND mk.code = rtrim(m.make_code)
+LEFT JOIN codes st ON st.ctype = 'ST' AND st.code = rtrim(m.style_code)"""
+
+ENRICH_METERS = _with(LOOKUPS) + """
+SELECT m.meter_no, m.location_id, m.service_type, m.seq_no, pa.part1, pa.part2, pa.part3, pa.part4, pa.part5,
+    pa.part6, ua.cycle, ua.route, ua.jurisdiction, ua.rate_class, sp.place_code, p.packed_date
+FROM meter_master m
+LEFT JOIN meter_purchase p ON rtrim(p.meter_no) = rtrim(m.meter_no)
+LEFT JOIN premise_address pa ON pa.location_id = m.location_id
+LEFT JOIN utility_account ua ON ua.location_id = m.location_id
+LEFT JOIN points sp ON sp.location_id = m.location_id AND sp.svc = rtrim(m.service_type) AND sp.seq_no = m.seq_no"""
+
+LATEST_INSTALL_EVENT = _with(EVENTS) + "SELECT * FROM latest_install_event"
+
+SERVICE_EXTRACT = _with(LOOKUPS, BILLING) + "SELECT * FROM billing"
+
+INVENTORY_EXTRACT = INVENTORY_WITH + "SELECT * FROM inventory"
+
+INVENTORY_SCOPE = INVENTORY_WITH + f"""
+SELECT DISTINCT {", ".join(f"nullif({c}, '') AS {c}" if c in INVENTORY_TEXT else c for c in INVENTORY_COLS[:-1])}
+FROM scoped"""
+
+CLASSIFY_INVENTORY = INVENTORY_WITH + f"""
+SELECT meter_no, location_id, warehouse, meter_status, inventory_class
+FROM (SELECT DISTINCT {_cols(INVENTORY_COLS)} FROM classified)"""
+
+INVENTORY_CLASS_REPORTS = INVENTORY_WITH + """
+SELECT c.report_group, c.inventory_class, CAST(count(i.inventory_class) AS BIGINT) AS rows
+FROM (VALUES ('problem', 'AUDIT_METER'), ('problem', 'NOT_INSTALLED/NO_WAREHOUSE'), ('problem', 'PURGED/INSTALLED'),
+             ('problem', 'PURGED/ACTIVE_WAREHOUSE'), ('info', 'CLEAN-PURGED/SCRAPPED_INVENTORY'),
+             ('problem', 'ACTIVE/INSTALLED/WAREHOUSE'), ('info', 'CLEAN-ACTIVE/INSTALLED'),
+             ('problem', 'ACTIVE/INACTIVE_WAREHOUSE'), ('info', 'CLEAN-ACTIVE/USED_INVENTORY'),
+             ('info', 'CLEAN-ACTIVE/NEW_INVENTORY'), ('info', 'UNKNOWN')) AS c(report_group, inventory_class)
+LEFT JOIN inventory i ON i.inventory_class = c.inventory_class
+GROUP BY c.report_group, c.inventory_class"""
+
+SCAN_DEVICE_FEED = _with(DEVICES) + "SELECT * FROM devices"
+REPROJECT_POINTS = _with(DEVICES) + "SELECT * FROM devices_xy"
+CONFORM_TIMESTAMPS = f"SELECT record_id, value3 AS raw, {_install_time("nullif(value3, '')")} AS installed_at FROM device_feed"
+SCAN_ASSET_LAYER = _with(ASSETS) + "SELECT * FROM assets"
+SCAN_CSV_SNAPSHOT = SERVICE_EXTRACT
+SCAN_JDBC_EXTRACT = "SELECT * FROM meter_master"
+
+CLEAN_BILLING = RECONCILE_WITH + "SELECT * FROM clean_billing"
+CLEAN_DEVICES = RECONCILE_WITH + "SELECT * FROM clean_devices"
+CLEAN_ASSETS = RECONCILE_WITH + "SELECT * FROM clean_assets"
+BILLING_DUPLICATE_SERVICE_ID = RECONCILE_WITH + f"""
+SELECT {_cols(MATCH_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY service_id) AS k FROM b0) WHERE k > 1"""
+BILLING_MISSING_KEYS = RECONCILE_WITH + f"""
+SELECT 'radio' AS missing_key, {_cols(MATCH_COLS)} FROM b1 WHERE radio IS NULL
+UNION ALL
+SELECT 'register', {_cols(MATCH_COLS)} FROM b1 WHERE register IS NULL"""
+BILLING_DUPLICATE_KEYS = RECONCILE_WITH + f"""
+SELECT 'radio' AS duplicate_key, {_cols(MATCH_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY radio) AS k FROM b2)
+WHERE k > 1
+UNION ALL
+SELECT 'register', {_cols(MATCH_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY register) AS k FROM b2) WHERE k > 1"""
+DEVICE_SUSPECT_COORDINATES = RECONCILE_WITH + """
+SELECT * FROM devices
+WHERE lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon)
+   OR NOT (lat BETWEEN 35.63 AND 35.91) OR NOT (lon BETWEEN -78.97 AND -78.72)"""
+DEVICE_MISSING_KEYS = RECONCILE_WITH + """
+SELECT 'radio' AS missing_key, * FROM devices_xy WHERE radio IS NULL
+UNION ALL
+SELECT 'register', * FROM devices_xy WHERE register IS NULL"""
+DEVICE_DUPLICATE_KEYS = RECONCILE_WITH + """
+SELECT 'radio' AS duplicate_key, radio, register, installed_at, lat, lon, x, y
+FROM (SELECT *, count(*) OVER (PARTITION BY radio) AS k FROM d1) WHERE k > 1
+UNION ALL
+SELECT 'register', radio, register, installed_at, lat, lon, x, y
+FROM (SELECT *, count(*) OVER (PARTITION BY register) AS k FROM d1) WHERE k > 1"""
+ASSET_MISSING_SERVICE_ID = RECONCILE_WITH + "SELECT * FROM assets WHERE asset_service_id IS NULL"
+ASSET_DUPLICATE_SERVICE_ID = RECONCILE_WITH + f"""
+SELECT {_cols(ASSET_COLS)} FROM (SELECT *, count(*) OVER (PARTITION BY asset_service_id) AS k FROM a1) WHERE k > 1"""
+
+FIRST_PER_SERVICE = RECONCILE_WITH + "SELECT * FROM first_per_service"
+MATCHED_METERS = RECONCILE_WITH + "SELECT * FROM matched_meters"
+BILLING_WITH_DEVICES = RECONCILE_WITH + "SELECT * FROM billing_with_devices"
+RADIO_CONFLICTS = RECONCILE_WITH + f"""
+SELECT {_cols(MATCH_COLS, 'b.')}, d.radio AS device_radio, d.installed_at, d.lat, d.lon, d.x, d.y
+FROM clean_billing b JOIN clean_devices d
+    ON b.register IS NOT DISTINCT FROM d.register AND b.radio IS DISTINCT FROM d.radio"""
+REGISTER_CONFLICTS = RECONCILE_WITH + f"""
+SELECT {_cols(MATCH_COLS, 'b.')}, d.register AS device_register, d.installed_at, d.lat, d.lon, d.x, d.y
+FROM clean_billing b JOIN clean_devices d
+    ON b.radio IS NOT DISTINCT FROM d.radio AND b.register IS DISTINCT FROM d.register"""
+UNMATCHED_BILLING = RECONCILE_WITH + """
+SELECT * FROM clean_billing b
+WHERE NOT EXISTS (SELECT 1 FROM clean_devices d WHERE d.radio IS NOT DISTINCT FROM b.radio)
+  AND NOT EXISTS (SELECT 1 FROM clean_devices d WHERE d.register IS NOT DISTINCT FROM b.register)"""
+UNMATCHED_DEVICES = RECONCILE_WITH + """
+SELECT * FROM clean_devices d
+WHERE NOT EXISTS (SELECT 1 FROM clean_billing b WHERE b.radio IS NOT DISTINCT FROM d.radio)
+  AND NOT EXISTS (SELECT 1 FROM clean_billing b WHERE b.register IS NOT DISTINCT FROM d.register)"""
+MATCHED_TO_TARGET = RECONCILE_WITH + "SELECT * FROM matched_to_target"
+SOURCE_ONLY = RECONCILE_WITH + "SELECT * FROM source_only"
+TARGET_ONLY = RECONCILE_WITH + "SELECT * FROM target_only"
+REVIVE_STATUS = RECONCILE_WITH + "SELECT service_id, asset_object_id, asset_status, new_status FROM revived"
+UPDATES_WITH_REASONS = RECONCILE_WITH + "SELECT * FROM updates_with_reasons"
+UPDATE_REASON_COUNTS = RECONCILE_WITH + """
+SELECT t.tag, CAST(count(r.tag) AS BIGINT) AS updates
+FROM (VALUES ('meter_no'), ('location_id'), ('location_on_property'), ('service_type'), ('meter_size'), ('seq_no'),
+             ('address'), ('cycle'), ('install_date'), ('meter_make'), ('radio'), ('register'), ('jurisdiction'),
+             ('rate_class'), ('customer_name'), ('missing_coordinates'), ('status')) AS t(tag)
+LEFT JOIN (SELECT unnest(string_split(changed_fields, ',')) AS tag FROM updates_with_reasons) r ON r.tag = t.tag
+GROUP BY t.tag"""
+COORDINATE_BACKFILL = RECONCILE_WITH + f"""
+SELECT service_id, asset_object_id, x AS new_x, y AS new_y FROM matched_to_target WHERE {_BACKFILL}"""
+PLAN_INSERTS = RECONCILE_WITH + "SELECT * FROM plan_inserts"
+INSERTS_WITHOUT_POINT = RECONCILE_WITH + f"""
+SELECT {_cols(MATCH_COLS)}, installed_at, lat, lon, CAST(NULL AS DOUBLE) AS x, CAST(NULL AS DOUBLE) AS y
+FROM source_only WHERE lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) OR lat < -90 OR lat > 90"""
+PLAN_UPDATES = RECONCILE_WITH + "SELECT * FROM plan_updates"
+PLAN_RETIREMENTS = RECONCILE_WITH + "SELECT * FROM plan_retirements"
+RECONCILE_PLAN = RECONCILE_WITH + "SELECT * FROM plan"
+REPLAY_SAVED_RUN = RECONCILE_PLAN
+APPLY_INSERTS = RECONCILE_WITH + f"SELECT * FROM assets UNION ALL SELECT {_ASSET_FROM_INSERT} FROM plan_inserts"
+APPLY_UPDATES = RECONCILE_WITH + _applied(updates=True, retirements=False)
+APPLY_RETIREMENTS = RECONCILE_WITH + _applied(updates=False, retirements=True)
+SYNC_ASSET_LAYER = RECONCILE_WITH + _applied(updates=True, retirements=True) + (
+    f" UNION ALL SELECT {_ASSET_FROM_INSERT} FROM plan_inserts"
+)
+REVIEW_QUEUE = RECONCILE_WITH + "SELECT * FROM (" + _applied(updates=True, retirements=True) + (
+    f" UNION ALL SELECT {_ASSET_FROM_INSERT} FROM plan_inserts) WHERE asset_status = 0"
+)
