@@ -1,0 +1,81 @@
+"""Every job against its DuckDB reference statement, as multisets of rows.
+
+Floats compare to a tenth (the grid is rounded to 0.1 ft); NaN equals NaN.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+import pytest
+
+from assetrecon.plans import jobs
+from assetrecon.plans.oracles import REFERENCE_SQL
+from assetrecon.sources.jdbc import read_jdbc
+from assetrecon.sources.tables import read_table
+
+ODD_CHECKED = [
+    "service_extract", "inventory_extract", "clean_billing", "clean_devices", "clean_assets", "billing_duplicate_keys",
+    "device_duplicate_keys", "latest_install_event", "matched_to_target", "updates_with_reasons", "plan_updates",
+    "plan_inserts", "plan_retirements", "current_customer", "enrich_meters", "decode_codes", "pivot_attributes",
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else round(v, 1)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-len('.parquet')]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con
+
+
+def _spark_job(name):
+    if name == "scan_jdbc_extract":
+        return lambda spark, folder: read_table(spark, folder, "meter_master")
+    return getattr(jobs, name)
+
+
+def _compare(spark, folder, name):
+    expected = _rows(_duck(folder).sql(REFERENCE_SQL[name]).fetchall())
+    got = _rows(_spark_job(name)(spark, folder).collect())
+    assert got == expected, (
+        f"{name}: spark-only {list((got - expected).elements())[:3]}, "
+        f"reference-only {list((expected - got).elements())[:3]}"
+    )
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql(spark, sf0001, name):
+    _compare(spark, sf0001, name)
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    _compare(spark, odd, name)
+
+
+def test_jdbc_round_trip_through_embedded_database(spark, sf0001):
+    meters = read_table(spark, sf0001, "meter_master")
+    url = "jdbc:derby:memory:test_meters;create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    meters.write.format("jdbc").option("url", url).option("dbtable", "METERS").option("driver", driver).save()
+    back = read_jdbc(spark, url, "METERS", partition_column='"location_id"', lower_bound=0, upper_bound=30000,
+                     num_partitions=5, driver=driver)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in meters.schema]
+    assert back.exceptAll(meters).count() == 0 and meters.exceptAll(back).count() == 0
