@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,6 +51,8 @@ SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
     "assets": schemas.ASSETS,
 }
 REQUIRED_SNAPSHOTS = ("billing", "devices", "assets")
+# Independent writes of a run submitted at once (reports, snapshots).
+PARALLEL_WRITES = 8
 CLEAN_SETS = ("clean_billing", "clean_devices", "clean_assets")
 
 
@@ -76,13 +80,25 @@ class TableStore:
 # ---------------------------------------------------------------- snapshots
 
 
+def write_all(tasks: dict[str, Callable[[], int]], workers: int = PARALLEL_WRITES) -> dict[str, int]:
+    """Run independent write jobs concurrently; Spark schedules them side by side.
+
+    Each task writes one output and returns its row count.  Concurrent jobs
+    keep the cluster busy while small outputs pay their fixed job overhead.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def save_snapshots(inputs: dict[str, DataFrame], folder: str) -> dict[str, int]:
     """Write each input as header CSV under ``folder/inputs``; returns rows per snapshot."""
-    written = {}
+    tasks = {}
     for name, df in inputs.items():
         cols = [f.name for f in SNAPSHOT_SCHEMAS[name].fields]
-        written[name] = write_csv(df.select(*cols), os.path.join(folder, "inputs", name), f"snap_{name}")
-    return written
+        path = os.path.join(folder, "inputs", name)
+        tasks[name] = lambda df=df, cols=cols, path=path, name=name: write_csv(df.select(*cols), path, f"snap_{name}")
+    return write_all(tasks)
 
 
 def save_run(
@@ -180,16 +196,22 @@ def write_class_reports(spark: SparkSession, inventory: DataFrame, folder: str)
 
 def write_reports(spark: SparkSession, recon: Reconciliation, inventory: DataFrame, folder: str) -> DataFrame:
     """Write the 37 reports of a run; returns (report_group, report, rows) in catalogue order."""
-    counts = write_class_reports(spark, inventory, folder)
     named = recon.reports()
-    rows = []
+    tasks: dict[str, Callable[[], int]] = {"_classes": lambda: 0}
+    class_counts: dict[str, int] = {}
+
+    def classes() -> int:
+        class_counts.update(write_class_reports(spark, inventory, folder))
+        return 0
+
+    tasks["_classes"] = classes
     for group, name in rules.report_catalogue():
-        if name in counts:
-            rows.append((group, name, counts[name]))
-            continue
-        df = named[name]
-        n = write_csv(df, report_folder(folder, group, name), f"r_{name}")
-        rows.append((group, name, n))
+        if name in named:
+            path = report_folder(folder, group, name)
+            tasks[name] = lambda df=named[name], path=path, name=name: write_csv(df, path, f"r_{name}")
+    counts = write_all(tasks)
+    counts.update(class_counts)
+    rows = [(group, name, counts[name]) for group, name in rules.report_catalogue()]
     return spark.createDataFrame(rows, "report_group string, report string, rows bigint")
 
 
@@ -237,20 +259,29 @@ def execute_run(
 
     store = TableStore(spark, folder)
     recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
+    # The clean sets are independent; store them side by side, then the match that needs them.
+    write_all({name: (lambda name=name: len(getattr(recon, name).reports)) for name in CLEAN_SETS})
+    recon.billing_with_devices
     reports = write_reports(spark, recon, stored["inventory"], folder)
 
     audit_rows = [(n, written[n]) for n in ("billing", "inventory", "devices", "assets")]
     audit_rows += [(n, store.rows[n]) for n in CLEAN_SETS]
     audit_rows += [(r.report, r.rows) for r in reports.collect()]
     audit = spark.createDataFrame(audit_rows, "name string, rows bigint")
-    audit.coalesce(1).write.mode("errorifexists").parquet(os.path.join(folder, "audit"))
-    reports.coalesce(1).write.mode("errorifexists").parquet(os.path.join(folder, "report_counts"))
-    recon.plan().write.mode("errorifexists").parquet(os.path.join(folder, "plan"))
 
-    layer = None
+    def parquet(df: DataFrame, name: str) -> int:
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+        return 0
+
+    outputs = {
+        "audit": lambda: parquet(audit.coalesce(1), "audit"),
+        "report_counts": lambda: parquet(reports.coalesce(1), "report_counts"),
+        "plan": lambda: parquet(recon.plan(), "plan"),
+    }
     if apply:
-        recon.next_layer().write.mode("errorifexists").parquet(os.path.join(folder, "asset_layer"))
-        layer = spark.read.parquet(os.path.join(folder, "asset_layer"))
+        outputs["asset_layer"] = lambda: parquet(recon.next_layer(), "asset_layer")
+    write_all(outputs)
+    layer = spark.read.parquet(os.path.join(folder, "asset_layer")) if apply else None
     mark_complete(spark, folder)
     snapshots = spark.createDataFrame(
         [(n, run_date, r) for n, r in written.items()], "snapshot string, run_date date, rows bigint"
