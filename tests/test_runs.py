@@ -12,6 +12,7 @@ from assetrecon.plans import jobs, rules
 from assetrecon.plans.reconcile import EmptyBillingError
 from assetrecon.plans.runs import execute_run, load_run, replay, save_run
 from assetrecon.sources.snapshots import read_snapshot, write_csv
+from assetrecon.sources.tables import read_table
 from tests.builders import asset_from_billing, assets, billing, billing_row, device_row, devices
 
 DAY = dt.date(2026, 7, 1)
@@ -76,3 +77,16 @@ def test_save_and_load_newest_attempt(spark, scratch):
 
 def test_sync_then_replan_is_empty(spark, sf0001):
     assert jobs.replan_after_apply(spark, sf0001).count() == 0
+
+
+def test_headerless_feed_csv_is_read_by_position(spark, scratch, sf0001):
+    from assetrecon.sources.devices import read_device_feed, type_device_fields
+
+    feed = read_table(spark, sf0001, "device_feed")
+    path = os.path.join(scratch, "feed")
+    feed.write.option("header", False).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(path)
+    got = read_device_feed(spark, path, fmt="csv")
+    expected = type_device_fields(feed)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
