@@ -11,7 +11,9 @@ per-batch leader, so each micro-batch only has to contribute its own leaders:
   replay after a restart neither loses nor repeats it;
 * the result table reads every complete batch once and keeps, per meter, the
   rows at the greatest key.  A late row therefore replaces the kept rows only
-  when its key is greater and joins them when equal.
+  when its key is greater and joins them when equal;
+* :func:`compact` folds the batches seen so far into a base table, so the
+  result reads one base and the batches after it, however long the stream runs.
 
 No state store and no Python per row: ranking is Spark's window with a
 partial WindowGroupLimit, so a meter holding a tenth of all events is
@@ -87,14 +89,58 @@ def start_event_stream(spark: SparkSession, source: str, folder: str, max_files_
     )
 
 
+def _batch_id(child: str) -> int:
+    return int(child[len("batch_id="):])
+
+
+def _latest_base(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """(last batch id folded in, path) of the newest complete compacted base, or (-1, None)."""
+    root = os.path.join(folder, "compacted")
+    for child in reversed(list_children(spark, root)):
+        attempt = _complete_attempt(spark, os.path.join(root, child)) if child.startswith("upto=") else None
+        if attempt:
+            return int(child[len("upto="):]), attempt
+    return -1, None
+
+
+def current_leaders(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Candidate rows (the newest base and every later complete batch) and the last batch id seen."""
+    upto, base = _latest_base(spark, folder)
+    batches = os.path.join(folder, "leaders")
+    paths = [base] if base else []
+    last = upto
+    for child in list_children(spark, batches):
+        if child.startswith("batch_id=") and _batch_id(child) > upto:
+            attempt = _complete_attempt(spark, os.path.join(batches, child))
+            if attempt:
+                paths.append(attempt)
+                last = max(last, _batch_id(child))
+    if not paths:
+        return spark.createDataFrame([], LEADER_SCHEMA), last
+    return spark.read.schema(LEADER_SCHEMA).parquet(*paths), last
+
+
+def compact(spark: SparkSession, folder: str) -> int:
+    """Fold every complete batch into a new base so readers open one table plus later batches.
+
+    Nothing is deleted; the base carries the last batch id it covers and is
+    written as a fresh attempt, so a compaction cut short is simply redone.
+    Returns that id.
+    """
+    leaders, last = current_leaders(spark, folder)
+    upto, _ = _latest_base(spark, folder)
+    if last <= upto:
+        return upto
+    target = os.path.join(folder, "compacted", f"upto={last:012d}", f"attempt={uuid.uuid4().hex}")
+    resolved = latest_per_key(leaders, text_key(F.col("meter_no")), F.col("event_key"))
+    resolved.select("meter_no", "event_type", "event_key").write.mode("errorifexists").parquet(target)
+    mark_complete(spark, target)
+    return last
+
+
 def latest_events(spark: SparkSession, folder: str) -> DataFrame:
     """The result table: per meter, the rows at its greatest event key over all complete batches."""
-    base = os.path.join(folder, "leaders")
-    paths = [p for p in (_complete_attempt(spark, os.path.join(base, c)) for c in list_children(spark, base)) if p]
-    if not paths:
-        leaders = spark.createDataFrame([], LEADER_SCHEMA)
-    else:
-        leaders = spark.read.schema(LEADER_SCHEMA).parquet(*paths)
+    leaders, _ = current_leaders(spark, folder)
     latest = latest_per_key(leaders, text_key(F.col("meter_no")), F.col("event_key"))
     return latest.select(
         "meter_no",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assetrecon.plans import jobs
 from assetrecon.sources.tables import read_table
 from assetrecon.streaming.device_feed import ingest_devices
-from assetrecon.streaming.latest_event import follow_latest_events
+from assetrecon.streaming.latest_event import compact, follow_latest_events
 
 
 def _land_in_files(df, folder, parts):
@@ -34,6 +34,8 @@ def test_latest_event_stream_matches_batch_across_restarts(spark, sf0001, scratc
             if f.endswith(".parquet"):
                 os.link(os.path.join(chunk, f), os.path.join(landing, f"{i:03d}-{f}"))
         got = follow_latest_events(spark, landing, out)
+        if i == 1:
+            compact(spark, out)
     expected = jobs.latest_install_event(spark, sf0001)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
