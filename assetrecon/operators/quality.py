@@ -9,7 +9,8 @@ set is small, or split when one key is skewed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -65,9 +66,34 @@ def shared(df: DataFrame) -> DataFrame:
     Duplicate removal reads its input twice, for the key counts and for the
     join back; a chain of dependent steps would otherwise recompute the input
     once per reference, doubling with every step.  Lost cached blocks are
-    recomputed from lineage.
+    recomputed from lineage.  Inside :func:`released_afterwards` the frame is
+    unpersisted when the block ends.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _HOLDERS:
+        _HOLDERS[-1].append(out)
+    return out
+
+
+_HOLDERS: list[list[DataFrame]] = []
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Unpersist, when the block ends, every frame :func:`shared` persisted inside it.
+
+    For jobs that write their results and read them back: the cached
+    intermediates are dead once the writes finish, and a long-lived session
+    would otherwise keep them in executor memory and disk.
+    """
+    frames: list[DataFrame] = []
+    _HOLDERS.append(frames)
+    try:
+        yield
+    finally:
+        _HOLDERS.pop()
+        for f in frames:
+            f.unpersist()
 
 
 def _against_duplicates(df: DataFrame, key: str, how: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetrecon import schemas
+from assetrecon.operators.quality import released_afterwards
 from assetrecon.plans import rules
 from assetrecon.plans.reconcile import Reconciliation, reconcile, require_rows
 from assetrecon.sources.snapshots import (
@@ -255,32 +256,34 @@ def execute_run(
     if "inventory" not in stored:
         stored["inventory"] = spark.createDataFrame([], schemas.INVENTORY)
     if written is None:
-        written = {n: stored[n].count() for n in stored}
-
-    store = TableStore(spark, folder)
-    recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
-    # The clean sets are independent; store them side by side, then the match that needs them.
-    write_all({name: (lambda name=name: len(getattr(recon, name).reports)) for name in CLEAN_SETS})
-    recon.billing_with_devices
-    reports = write_reports(spark, recon, stored["inventory"], folder)
-
-    audit_rows = [(n, written[n]) for n in ("billing", "inventory", "devices", "assets")]
-    audit_rows += [(n, store.rows[n]) for n in CLEAN_SETS]
-    audit_rows += [(r.report, r.rows) for r in reports.collect()]
-    audit = spark.createDataFrame(audit_rows, "name string, rows bigint")
-
-    def parquet(df: DataFrame, name: str) -> int:
-        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
-        return 0
-
-    outputs = {
-        "audit": lambda: parquet(audit.coalesce(1), "audit"),
-        "report_counts": lambda: parquet(reports.coalesce(1), "report_counts"),
-        "plan": lambda: parquet(recon.plan(), "plan"),
-    }
-    if apply:
-        outputs["asset_layer"] = lambda: parquet(recon.next_layer(), "asset_layer")
-    write_all(outputs)
+        written = write_all({n: stored[n].count for n in stored})
+
+    # Frames persisted while planning are dead once the outputs are written.
+    with released_afterwards():
+        store = TableStore(spark, folder)
+        recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
+        # The clean sets are independent; store them side by side, then the match that needs them.
+        write_all({name: (lambda name=name: len(getattr(recon, name).reports)) for name in CLEAN_SETS})
+        recon.billing_with_devices
+        reports = write_reports(spark, recon, stored["inventory"], folder)
+
+        audit_rows = [(n, written[n]) for n in ("billing", "inventory", "devices", "assets")]
+        audit_rows += [(n, store.rows[n]) for n in CLEAN_SETS]
+        audit_rows += [(r.report, r.rows) for r in reports.collect()]
+        audit = spark.createDataFrame(audit_rows, "name string, rows bigint")
+
+        def parquet(df: DataFrame, name: str) -> int:
+            df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+            return 0
+
+        outputs = {
+            "audit": lambda: parquet(audit.coalesce(1), "audit"),
+            "report_counts": lambda: parquet(reports.coalesce(1), "report_counts"),
+            "plan": lambda: parquet(recon.plan(), "plan"),
+        }
+        if apply:
+            outputs["asset_layer"] = lambda: parquet(recon.next_layer(), "asset_layer")
+        write_all(outputs)
     layer = spark.read.parquet(os.path.join(folder, "asset_layer")) if apply else None
     mark_complete(spark, folder)
     snapshots = spark.createDataFrame(

@@ -16,8 +16,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffle partitions AQE aims for after coalescing, and skew splits above it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
+# Bytes of input per shuffle partition and per scan split when sizing a job.
+SHUFFLE_BYTES_PER_PARTITION = 256 << 20
+SCAN_BYTES_PER_SPLIT = 256 << 20
+
 WORK_SUBDIR = "assetrecon"
 
 
@@ -28,6 +35,31 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def input_bytes(spark: SparkSession, folder: str) -> int:
+    """Bytes stored under ``folder``, from the file system's metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
+
+
+def size_for_input(spark: SparkSession, folder: str) -> int:
+    """Size shuffles and scan splits for the raw tables under ``folder``; returns the partition count.
+
+    The initial shuffle partition count gives about 256 MiB of input per
+    partition (never fewer than the cluster's cores), so a 100 TB run starts
+    with partitions that fit in executor memory; AQE then coalesces the
+    small ones.  Scans read 256 MiB splits, halving the task count of the
+    default without making tasks that spill.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, -(-input_bytes(spark, folder) // SHUFFLE_BYTES_PER_PARTITION))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(SCAN_BYTES_PER_SPLIT))
+    return partitions
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
     value = spark.conf.get("spark.checkpoint.dir", None)

@@ -182,3 +182,15 @@ def test_device_cleaning_reports_suspects_without_removing(spark):
     assert cleaned.reports["devices_suspect_coordinates"].count() == 1
     assert ids(cleaned.kept, "radio") == ["R1"]
     assert cleaned.reports["devices_duplicate_radio"].count() == 2
+
+
+def test_frames_persisted_in_a_block_are_released_after_it(spark):
+    from assetrecon.operators.quality import released_afterwards
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    with released_afterwards():
+        kept = keep_unique(df, "k")
+        assert df.is_cached
+        assert sorted(r.v for r in kept.collect()) == ["c", "d"]
+    assert not df.is_cached
+    assert sorted(r.v for r in kept.collect()) == ["c", "d"]
