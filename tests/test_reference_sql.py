@@ -18,11 +18,8 @@ from assetrecon.plans.oracles import REFERENCE_SQL
 from assetrecon.sources.jdbc import read_jdbc
 from assetrecon.sources.tables import read_table
 
-ODD_CHECKED = [
-    "service_extract", "inventory_extract", "clean_billing", "clean_devices", "clean_assets", "billing_duplicate_keys",
-    "device_duplicate_keys", "latest_install_event", "matched_to_target", "updates_with_reasons", "plan_updates",
-    "plan_inserts", "plan_retirements", "current_customer", "enrich_meters", "decode_codes", "pivot_attributes",
-]
+# The JDBC statement reads an embedded database loaded from sf0.001; it has its own test below.
+ODD_CHECKED = sorted(n for n in REFERENCE_SQL if n != "scan_jdbc_extract")
 
 
 def _norm(v):
