@@ -418,6 +418,8 @@ def update_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("updates"))
     )
     catalogue = spark.createDataFrame([(t, i) for i, t in enumerate(schemas.CHANGE_TAGS)], "tag string, _pos int")
+    # ``counted`` holds one row per tag, and tags come from the fixed catalogue,
+    # so the broadcast side is bounded by its 17 entries whatever the data size.
     return (
         catalogue.join(F.broadcast(counted), "tag", "left")
         .select("tag", F.coalesce(F.col("updates"), F.lit(0)).cast(T.LongType()).alias("updates"), "_pos")
