@@ -72,9 +72,14 @@ def apply_keyed(assets: DataFrame, updates: DataFrame | None = None, retirements
     An update overwrites the 15 attributes (nulls included) and the status,
     and moves the point only to a usable coordinate; a retirement sets status
     2 and nothing else.  Row count and every other column are unchanged.
+
+    Assets without a service id can match no change; they bypass the join,
+    so however many there are they never crowd into one shuffle partition.
     """
     changes = _keyed_changes(updates, retirements)
-    j = assets.join(changes, assets["asset_service_id"] == changes[_U + "service_id"], "left")
+    keyed = assets.where(F.col("asset_service_id").isNotNull())
+    unkeyed = assets.where(F.col("asset_service_id").isNull()).select(*schemas.ASSET_COLUMNS)
+    j = keyed.join(changes, keyed["asset_service_id"] == changes[_U + "service_id"], "left")
     hit = F.col(_U + "service_id").isNotNull()
     is_update = hit & F.col(_U + "is_update")
     move = is_update & usable(F.col(_U + "x"), F.col(_U + "y"))
@@ -89,7 +94,7 @@ def apply_keyed(assets: DataFrame, updates: DataFrame | None = None, retirements
             cols.append(F.when(move, F.col(_U + attr)).otherwise(F.col(name)).alias(name))
         else:
             cols.append(F.col(name))
-    return j.select(*cols)
+    return j.select(*cols).unionByName(unkeyed)
 
 
 def apply_updates(assets: DataFrame, updates: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ DataFrames and can be composed freely.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -463,8 +466,16 @@ def reconcile_plan(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_RUN_DATE = rules.DEFAULT_AS_OF
 
 
-def runs_root(spark: SparkSession) -> str:
-    return work_root(spark, "runs")
+def runs_root(spark: SparkSession, folder: str) -> str:
+    """The run dates of one input folder, under the shared work folder.
+
+    Runs are kept per source (its base name and a hash of its full path), so
+    a rerun that reuses a run date's snapshot never picks up another
+    folder's inputs.
+    """
+    path = folder.rstrip("/")
+    source = hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
+    return work_root(spark, "runs", f"{os.path.basename(path) or 'root'}-{source}")
 
 
 def run_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -478,13 +489,13 @@ def run_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def dry_run(spark: SparkSession, folder: str) -> RunResult:
-    return execute_run(spark, run_inputs(spark, folder), runs_root(spark), DEFAULT_RUN_DATE, apply=False)
+    return execute_run(spark, run_inputs(spark, folder), runs_root(spark, folder), DEFAULT_RUN_DATE, apply=False)
 
 
 def live_run(spark: SparkSession, folder: str) -> RunResult:
     """Plan and apply; a rerun of the run date reuses its newest complete input snapshot."""
     return execute_run(
-        spark, run_inputs(spark, folder), runs_root(spark), DEFAULT_RUN_DATE, apply=True, reuse_snapshot=True
+        spark, run_inputs(spark, folder), runs_root(spark, folder), DEFAULT_RUN_DATE, apply=True, reuse_snapshot=True
     )
 
 
@@ -517,13 +528,13 @@ def review_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_run_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the four inputs as header CSV under the run date; returns rows per snapshot."""
-    _, counts = save_run(spark, run_inputs(spark, folder), runs_root(spark), DEFAULT_RUN_DATE)
+    _, counts = save_run(spark, run_inputs(spark, folder), runs_root(spark, folder), DEFAULT_RUN_DATE)
     return counts
 
 
 def replay_saved_run(spark: SparkSession, folder: str) -> DataFrame:
     """Offline replay of the run date from its saved snapshots (saving them first when none exist)."""
-    root = runs_root(spark)
+    root = runs_root(spark, folder)
     if snapshot_folder(spark, root, DEFAULT_RUN_DATE) is None:
         save_run(spark, run_inputs(spark, folder), root, DEFAULT_RUN_DATE)
     return replay(spark, root, DEFAULT_RUN_DATE).plan

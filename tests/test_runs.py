@@ -90,3 +90,10 @@ def test_headerless_feed_csv_is_read_by_position(spark, scratch, sf0001):
     got = read_device_feed(spark, path, fmt="csv")
     expected = type_device_fields(feed)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_runs_are_kept_per_source_folder(spark, sf0001, odd):
+    from assetrecon.plans.jobs import runs_root
+
+    assert runs_root(spark, sf0001) == runs_root(spark, sf0001 + "/")
+    assert runs_root(spark, sf0001) != runs_root(spark, odd)
