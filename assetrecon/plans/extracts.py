@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetrecon import schemas
@@ -198,18 +198,30 @@ def install_events(meter_event: DataFrame) -> DataFrame:
     )
 
 
-def latest_install_event(meter_event: DataFrame) -> DataFrame:
-    """Each meter's install or removal events whose text key is the meter's greatest; ties kept.
+def _latest_install_rows(meter_event: DataFrame, key: str) -> DataFrame:
+    """The latest install or removal rows of each meter, with the right-trimmed number in ``key``.
 
-    Meters group by their right-trimmed number; undated events are dropped.
+    The window partitions by that column itself, so a join on it reuses the
+    window's partitioning instead of shuffling the result again.
     """
-    latest = latest_per_key(install_events(meter_event), text_key(F.col("meter_no")), F.col("event_key"))
-    return latest.select(
-        F.col("meter_no"),
+    keyed = install_events(meter_event).withColumn(key, text_key(F.col("meter_no")))
+    return latest_per_key(keyed, F.col(key), F.col("event_key"))
+
+
+def _event_columns() -> list[Column]:
+    return [
         F.col("event_key"),
         key_timestamp(F.col("event_key")).alias("last_event_at"),
         event_type_name(F.col("event_type")).alias("last_event_type"),
-    )
+    ]
+
+
+def latest_install_event(meter_event: DataFrame) -> DataFrame:
+    """Each meter's install or removal events whose text key is the meter's greatest; ties kept.
+
+    Meters group by their right-trimmed number; undated events are dropped.
+    """
+    return _latest_install_rows(meter_event, "_mkey").select(F.col("meter_no"), *_event_columns())
 
 
 def _inventory_rows(
@@ -229,9 +241,7 @@ def _inventory_rows(
         meter_attribute,
         {rules.MULTIPLIER_ATTR: "multiplier_text", rules.RADIO_ATTR: "radio", rules.REGISTER_ATTR: "register"},
     )
-    events = latest_install_event(meter_event).select(
-        text_key(F.col("meter_no")).alias("_mkey"), "event_key", "last_event_at", "last_event_type"
-    )
+    events = _latest_install_rows(meter_event, "_mkey").select(F.col("_mkey"), *_event_columns())
     makes = _codes(code_value, rules.MAKE_CODES, "meter_make", "_mk_code")
     styles = _codes(code_value, rules.STYLE_CODES, "meter_style", "_st_code")
     in_force = agreements_in_force(service_agreement, as_of, statuses)
