@@ -1,8 +1,9 @@
 """The two billing extracts: the service table and the classified meter inventory.
 
-Both are single Spark plans over the raw billing tables.  Small code tables
-are broadcast after a size check; every other dimension is joined by key and
-left to AQE, which broadcasts what turns out small and splits skewed keys
+Both are single Spark plans over the raw billing tables.  No join carries a
+broadcast hint: the planner broadcasts a side (the code tables, typically)
+only when its estimated or, under AQE, measured size is below the broadcast
+threshold, and otherwise shuffles both sides by key; AQE splits skewed keys
 (warehouse stock at location 0, a property manager holding many agreements).
 Joins that share a key share one partitioning of the meter rows.
 """
