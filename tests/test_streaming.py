@@ -55,3 +55,33 @@ def test_device_stream_keeps_every_row_once(spark, sf0001, scratch):
     expected = jobs.scan_device_feed(spark, sf0001)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_compaction_cut_short_is_ignored_and_redone(spark, sf0001, scratch):
+    from assetrecon.streaming.latest_event import latest_events
+
+    events = read_table(spark, sf0001, "meter_event")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    chunks = _land_in_files(events, os.path.join(scratch, "staged"), 2)
+    out = os.path.join(scratch, "latest")
+
+    def land(i):
+        for f in os.listdir(chunks[i]):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(chunks[i], f), os.path.join(landing, f"{i:03d}-{f}"))
+
+    land(0)
+    follow_latest_events(spark, landing, out)
+    # A compaction that died mid-write: an attempt folder with a partial file and no completion marker.
+    broken = os.path.join(out, "compacted", "upto=999999999999", "attempt=cut-short")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as fh:
+        fh.write(b"not a whole parquet file")
+    assert compact(spark, out) >= 0
+    land(1)
+    follow_latest_events(spark, landing, out)
+    compact(spark, out)
+    got = latest_events(spark, out)
+    expected = jobs.latest_install_event(spark, sf0001)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
