@@ -114,3 +114,16 @@ def apply_plan(assets: DataFrame, inserts: DataFrame, updates: DataFrame, retire
     """
     kept = apply_keyed(assets.select(*schemas.ASSET_COLUMNS), updates=updates, retirements=retirements)
     return kept.unionByName(inserts_as_assets(inserts))
+
+
+def apply_change_set(assets: DataFrame, plan: DataFrame) -> DataFrame:
+    """The next layer snapshot from a stored change set (one table with an ``action`` column).
+
+    Applying what was written, rather than re-deriving the change set, keeps
+    the apply step a single join of the layer with the (much smaller) plan.
+    """
+    action = F.col("action")
+    inserts = plan.where(action == "insert").select(*schemas.INSERT_COLUMNS)
+    updates = plan.where(action == "update").select(*schemas.UPDATE_COLUMNS)
+    retirements = plan.where(action == "retire").select(*schemas.RETIREMENT_COLUMNS)
+    return apply_plan(assets, inserts, updates, retirements)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetrecon import schemas
+from assetrecon.operators.apply import apply_change_set
 from assetrecon.operators.quality import released_afterwards
 from assetrecon.plans import rules
 from assetrecon.plans.reconcile import Reconciliation, reconcile, require_rows
@@ -281,9 +282,11 @@ def execute_run(
             "report_counts": lambda: parquet(reports.coalesce(1), "report_counts"),
             "plan": lambda: parquet(recon.plan(), "plan"),
         }
-        if apply:
-            outputs["asset_layer"] = lambda: parquet(recon.next_layer(), "asset_layer")
         write_all(outputs)
+        if apply:
+            # The layer takes the change set just written, so it is not derived a second time.
+            stored_plan = spark.read.parquet(os.path.join(folder, "plan"))
+            parquet(apply_change_set(recon.assets, stored_plan), "asset_layer")
     layer = spark.read.parquet(os.path.join(folder, "asset_layer")) if apply else None
     mark_complete(spark, folder)
     snapshots = spark.createDataFrame(
