@@ -22,8 +22,9 @@ from assetrecon.llm.words import chunks, split_words
 WIDTH = 5
 BUCKETS = 1 << 20
 FIT_ROWS = 20_000
-FEATURES = 4096
-LEAST_DOCUMENTS = 4
+FEATURES = 2048
+LEAST_EVIDENCE = 10.0
+LATER_WEIGHT = 0.02
 STEPS = 400
 
 
@@ -58,12 +59,15 @@ def fit_thresholds_and_weights(
     """Minimise the summed log loss of the thresholds' yes-or-no questions with Adam.
 
     The gaps between thresholds are kept positive by fitting their logarithms.
+    The first threshold, toxic or not, counts most; the later ones only place
+    the grades above it (``LATER_WEIGHT``).
     """
     grade = np.array([r[0] for r in rows])
     sizes = np.array([len(r[1]) for r in rows])
     column = np.concatenate([r[1] for r in rows]).astype(np.int64)
     value = np.log1p(np.concatenate([r[2] for r in rows]).astype(float))
     row = np.repeat(np.arange(len(rows)), sizes)
+    weight = LATER_WEIGHT ** np.minimum(np.arange(grades - 1), 1)
     wants = (grade[:, None] > np.arange(grades - 1)[None, :]).astype(float)
     p = np.zeros(columns + grades - 1)
     p[columns] = 1.0
@@ -72,7 +76,7 @@ def fit_thresholds_and_weights(
         gaps = np.exp(p[columns + 1 :])
         thresholds = p[columns] + np.concatenate([[0.0], np.cumsum(gaps)])
         score = np.bincount(row, p[column] * value, len(rows))
-        miss = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50))) - wants
+        miss = (1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50))) - wants) * weight
         by_threshold = -miss.mean(axis=0)
         later = np.cumsum(by_threshold[::-1])[::-1]
         g = np.concatenate([
@@ -81,15 +85,16 @@ def fit_thresholds_and_weights(
         ])
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         p -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-9)
+        p[:columns] = np.maximum(p[:columns], 0)
     return p[:columns], p[columns] + np.concatenate([[0.0], np.cumsum(np.exp(p[columns + 1 :]))])
 
 
 def fit_severity(labelled: DataFrame, grades: int) -> SeverityModel:
     """Fit on the columns text and grade (0 to ``grades`` - 1), a bounded sample of labelled rows.
 
-    Only features that ``LEAST_DOCUMENTS`` graded texts hold, and that mark
-    toxic or clean text most clearly, get a weight; so chance features of
-    long texts add nothing to their score.
+    Only features that are more frequent in toxic texts than chance explains
+    (``LEAST_EVIDENCE``) get a weight, and none is negative; so a long harmless
+    part of a text neither hides an insult nor adds up to one.
     """
     labelled = labelled.select("grade", "text")
 
@@ -106,10 +111,13 @@ def fit_severity(labelled: DataFrame, grades: int) -> SeverityModel:
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     size = labelled.agg(F.count(F.when(F.col("grade") > 0, 1)), F.count(F.when(F.col("grade") == 0, 1))).first()
-    odds = F.log((F.col("toxic") + 0.5) / (size[0] + 1)) - F.log((F.col("clean") + 0.5) / (size[1] + 1))
+    # Twice the log likelihood ratio against a feature spread over both kinds of text alike.
+    share, held = (size[0] + 0.5) / (size[0] + size[1] + 1), F.col("toxic") + F.col("clean")
+    parts = [(F.col("toxic"), held * share), (F.col("clean"), held * (1 - share))]
+    evidence = sum((2 * n * F.log(F.greatest(n, F.lit(0.5)) / expected) for n, expected in parts), F.lit(0.0))
     chosen = (
-        counts.where(F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS)
-        .orderBy(F.abs(odds * F.sqrt(F.col("toxic") + F.col("clean"))).desc(), "feature").limit(FEATURES).toPandas()["feature"].to_numpy(np.int64)
+        counts.where((F.col("toxic") > held * share) & (evidence >= LEAST_EVIDENCE))
+        .orderBy(evidence.desc(), "feature").limit(FEATURES).toPandas()["feature"].to_numpy(np.int64)
     )
     place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
