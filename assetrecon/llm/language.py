@@ -105,30 +105,33 @@ def fit_languages(docs: DataFrame, most: int = FIT_ROWS, least_share: float = LE
     )
 
 
-def with_language(docs: DataFrame, known: LanguageFilter) -> DataFrame:
-    """doc_id, ``lang_pred`` and ``score`` for every whole text.
+def judged(known: LanguageFilter, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text.
 
-    A null text, one without any letter, and every text when no language was
-    learned get ``und`` and score 0.  On a tie the language with more text in
-    the sample wins.
+    A text without any letter, and every text when no language was learned,
+    gets ``und`` and score 0.  On a tie the language with more text in the
+    sample wins.
     """
+    words, which, ends = split_words(texts)
+    grams, counts = word_grams(words, WIDTH)
+    per_word = np.column_stack([word_sums(known.containing(grams).astype(np.int32), counts), counts])
+    sums = word_sums(per_word[which].astype(np.int64), np.diff(ends, prepend=0))
+    if known.languages:
+        best, score = known.decide(sums[:, :-1], sums[:, -1])
+    else:
+        best, score = np.full(len(sums), -1), np.zeros(len(sums))
+    best = np.where(sums[:, -1] > 0, best, -1)
+    return np.array([*known.languages, UNKNOWN], object)[best], np.where(best < 0, 0.0, score)
+
+
+def with_language(docs: DataFrame, known: LanguageFilter) -> DataFrame:
+    """doc_id, ``lang_pred`` and ``score`` for every whole text; a null text is ``und``."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*known.languages, UNKNOWN], object)
         for keys, texts in chunks(batches):
-            words, which, ends = split_words(texts)
-            grams, counts = word_grams(words, WIDTH)
-            per_word = np.column_stack([word_sums(known.containing(grams).astype(np.int32), counts), counts])
-            sizes = np.diff(ends, prepend=0)
-            sums = word_sums(per_word[which].astype(np.int64), sizes)
-            if known.languages:
-                best, score = known.decide(sums[:, :-1], sums[:, -1])
-            else:
-                best, score = np.full(len(sums), -1), np.zeros(len(sums))
-            best = np.where(sums[:, -1] > 0, best, -1)
+            names, score = judged(known, texts)
             yield pa.RecordBatch.from_arrays(
-                [keys, pa.array(names[best].tolist(), pa.string()), pa.array(np.where(best < 0, 0.0, score))],
-                names=["doc_id", "lang_pred", "score"],
+                [keys, pa.array(names.tolist(), pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"]
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -136,6 +139,18 @@ def with_language(docs: DataFrame, known: LanguageFilter) -> DataFrame:
     )
 
 
+def in_known_languages(docs: DataFrame, known: LanguageFilter, least_score: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language with at least ``least_score``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_arrays([pa.array(range(len(batch))), batch["text"]], names=["row", "text"])
+            good = [judged(known, texts) for _, texts in chunks(iter([rows]))]
+            yield batch.filter(pa.array([n != UNKNOWN and s >= least_score for names, scores in good for n, s in zip(names, scores)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """A fifth of the documents, by checksum of the id, that fitting never sees."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
