@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CHUNK_BYTES = 16 << 20
-REMEMBERED_WORDS = 2_000_000
+CHUNK_BYTES = 8 << 20
+REMEMBERED_WORDS = 800_000
 
 
 def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -44,16 +44,14 @@ class Runs:
     """A growing list of integer runs kept in flat arrays."""
 
     def __init__(self) -> None:
-        self.values, self.firsts, self.lengths = (np.zeros(1024, np.int64) for _ in range(3))
+        self.values, self.firsts, self.lengths = np.zeros(1024, np.int32), np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self.used = self.count = 0
 
-    def extend(self, runs: list[list[int]]) -> None:
-        lengths = np.fromiter(map(len, runs), np.int64, len(runs))
-        values = np.fromiter(chain.from_iterable(runs), np.int64, int(lengths.sum()))
+    def extend(self, values: np.ndarray, lengths: np.ndarray) -> None:
         self.values = put(self.values, self.used, values)
         self.firsts = put(self.firsts, self.count, self.used + np.cumsum(lengths) - lengths)
         self.lengths = put(self.lengths, self.count, lengths)
-        self.used, self.count = self.used + len(values), self.count + len(runs)
+        self.used, self.count = self.used + len(values), self.count + len(lengths)
 
     def joined(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs ``which`` one after another, and where each ends."""
@@ -92,8 +90,8 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.runs = Runs()
+        self.parts: dict[str, int] = {}
+        self.runs, self.part_runs = Runs(), Runs()
 
     @classmethod
     def shared(cls, spec: str) -> WordTokenizer:
@@ -107,9 +105,13 @@ class WordTokenizer:
         if self.plain:
             cut = [(m[1].lower(), m[2]) if (m := PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
         new = list({x for pair in cut for x in pair if x not in self.parts})
-        self.parts.update(zip(new, self.encode_parts(new)))
+        self.parts.update(zip(new, range(self.part_runs.count, self.part_runs.count + len(new))))
+        ids = self.encode_parts(new)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.part_runs.extend(np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths)
         self.known.update(zip(words, range(self.runs.count, self.runs.count + len(words))))
-        self.runs.extend([self.parts[a] + self.parts[b] for a, b in cut])
+        values, ends = self.part_runs.joined(np.array([self.parts[x] for pair in cut for x in pair], np.int64))
+        self.runs.extend(values, np.diff(ends[1::2], prepend=0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and where each text ends in it."""
