@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CHUNK_BYTES = 8 << 20
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 
 
 def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
