@@ -130,33 +130,81 @@ def pieces_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield rows.iloc[at : at + RUN_ROWS]
 
 
-def candidates(sorted_rows: DataFrame, closest: int | None) -> DataFrame:
-    """Pairs (a, b) that may be linked, from rows with region, place, doc_id, signature and group.
+def in_order(rows: DataFrame) -> DataFrame:
+    order = ["region", "place", "doc_id"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def alike_in(run: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row of a run: its place, the places of other groups' rows that may be linked, and their likeness."""
+    groups = run["group"].to_numpy()
+    values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), VALUES)
+    for i in range(len(run) if len(run) > 1 and (groups != groups[0]).any() else 0):
+        equal = (values == values[i]).sum(axis=1)
+        others = np.flatnonzero((equal >= LEAST_ESTIMATE * VALUES) & (groups != groups[i]))
+        if len(others):
+            yield i, others, equal[others]
 
-    With ``closest``, each document names its most similar neighbours only;
-    without, every possible link between different groups is returned.
-    """
+
+def closest_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document with the ``CLOSEST`` most like it in each of its runs."""
 
     def pair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in runs(frames):
-            if len(run) < 2:
-                continue
-            ids, groups = run["doc_id"].to_numpy(), run["group"].to_numpy()
-            values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), VALUES)
-            found = []
-            for i in range(len(run)):
-                alike = (values == values[i]).sum(axis=1)
-                alike[groups == groups[i]] = 0
-                others = np.flatnonzero(alike >= LEAST_ESTIMATE * VALUES)
-                if closest and len(others) > closest:
-                    others = others[np.argsort(-alike[others], kind="stable")[:closest]]
+            ids, found = run["doc_id"].to_numpy(), []
+            for i, others, equal in alike_in(run):
+                others = others[np.argsort(-equal, kind="stable")[:CLOSEST]]
                 found.append(np.column_stack([np.minimum(ids[i], ids[others]), np.maximum(ids[i], ids[others])]))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            if len(pairs):
-                yield pd.DataFrame(pairs, columns=["a", "b"])
+            if found:
+                yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    return in_order(rows).select("region", "doc_id", "group", "signature").mapInPandas(pair, "a long, b long").distinct()
+
+
+def contested(rows: DataFrame) -> DataFrame:
+    """The documents that may still be linked with one of another group."""
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for run in runs(frames):
+            places = [i for i, _, _ in alike_in(run)]
+            if places:
+                yield pd.DataFrame({"doc_id": run["doc_id"].to_numpy()[places]})
+
+    return in_order(rows).select("region", "doc_id", "group", "signature").mapInPandas(find, "doc_id long").distinct()
+
+
+def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) that join different groups.
+
+    Only contested documents bring their texts, and every possible link among
+    them is checked where they meet, so no pairs are written out.  Two groups
+    that a run has joined are not compared any further there.
+    """
+    left = stored(contested(rows), "contested")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    with_text = stored(rows.join(stored(texts, "texts"), "doc_id"), "contested-rows")
+
+    def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for run in runs(frames):
+            ids, groups, sets, found = run["doc_id"].to_numpy(), run["group"].to_numpy().copy(), {}, []
+
+            def words(i: int) -> set[int]:
+                if i not in sets:
+                    sets[i] = set(next(shingle_sets(pa.array([run["text"].iloc[i]]))).tolist())
+                return sets[i]
+
+            for i, others, _ in alike_in(run):
+                for j in others[others > i].tolist():
+                    if groups[i] != groups[j]:
+                        x, y = words(i), words(j)
+                        shared = len(x & y)
+                        if 100 * shared >= LINK_PERCENT * (len(x) + len(y) - shared):
+                            found.append((ids[i], ids[j]))
+                            groups[groups == groups[j]] = groups[i]
+            if found:
+                yield pd.DataFrame(found, columns=["a", "b"])
 
-    ranged = sorted_rows.repartitionByRange("region", "place", "doc_id").sortWithinPartitions("region", "place", "doc_id")
-    return ranged.select("region", "doc_id", "group", "signature").mapInPandas(pair, "a long, b long").distinct()
+    return in_order(with_text).select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -197,13 +245,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
     found = regions(stored(firsts, "firsts"))
     alone = found.withColumn("group", F.col("doc_id"))
-    links = stored(confirmed(stored(candidates(alone, CLOSEST), "pairs"), docs), "links")
+    links = stored(confirmed(stored(closest_pairs(alone), "pairs"), docs), "links")
     groups = linked_groups(links)
     grouped = stored(
         found.join(groups, F.col("doc_id") == F.col("node"), "left").select("region", "place", "doc_id", "signature", F.coalesce("group", "doc_id").alias("group")),
         "grouped",
     )
-    more = stored(confirmed(stored(candidates(grouped, None), "more-pairs"), docs), "more-links")
+    more = stored(links_between_groups(grouped, docs), "more-links")
     groups = linked_groups(links.union(more)) if more.take(1) else groups
     components = stored(
         classes.join(groups, F.col("first_doc") == F.col("node"), "left").select("set_key", F.coalesce("group", "first_doc").alias("component_id")),
