@@ -34,8 +34,9 @@ def to_long(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Decimal text to double; blanks around it are ignored, junk is null."""
-    return c.try_cast(T.DoubleType())
+    """Decimal text to double; blanks around it are ignored, junk and infinities are null."""
+    value = c.try_cast(T.DoubleType())
+    return F.when(F.abs(value) != float("inf"), value)
 
 
 def _group(c: Column, pattern: str, idx: int) -> Column:

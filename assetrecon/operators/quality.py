@@ -1,18 +1,15 @@
 """Data-quality operators: missing keys, duplicate keys, first row per key.
 
-Duplicate detection is written as an aggregate and a join rather than a window
-count.  The aggregate combines map-side, so a key held by a third of all rows
-costs one partial count per task instead of one huge window partition; the
-join back is a semi or anti join that AQE can broadcast when the duplicate-key
-set is small, or split when one key is skewed.
+Keys are counted by an aggregate rather than a window.  It combines map-side,
+so a key held by a third of all rows costs one partial count per task instead
+of one huge window partition.  Unique rows travel with their count, so removing
+duplicates reads its input once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,56 +57,22 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def shared(df: DataFrame) -> DataFrame:
-    """Persist a frame that a plan reads more than once (memory, spilling to disk).
-
-    Duplicate removal reads its input twice, for the key counts and for the
-    join back; a chain of dependent steps would otherwise recompute the input
-    once per reference, doubling with every step.  Lost cached blocks are
-    recomputed from lineage.  Inside :func:`released_afterwards` the frame is
-    unpersisted when the block ends.
-    """
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if _HOLDERS:
-        _HOLDERS[-1].append(out)
-    return out
-
-
-_HOLDERS: list[list[DataFrame]] = []
-
-
-@contextmanager
-def released_afterwards() -> Iterator[None]:
-    """Unpersist, when the block ends, every frame :func:`shared` persisted inside it.
-
-    For jobs that write their results and read them back: the cached
-    intermediates are dead once the writes finish, and a long-lived session
-    would otherwise keep them in executor memory and disk.
-    """
-    frames: list[DataFrame] = []
-    _HOLDERS.append(frames)
-    try:
-        yield
-    finally:
-        _HOLDERS.pop()
-        for f in frames:
-            f.unpersist()
-
-
-def _against_duplicates(df: DataFrame, key: str, how: str) -> DataFrame:
-    df = shared(df)
-    dups = duplicate_keys(df, key)
-    return df.join(dups, df[key].eqNullSafe(dups["_dup_key"]), how)
-
-
 def duplicates(df: DataFrame, key: str) -> DataFrame:
     """Every row whose ``key`` value occurs more than once, all members of each group."""
-    return _against_duplicates(df, key, "left_semi")
+    dups = duplicate_keys(df, key)
+    return df.join(dups, df[key].eqNullSafe(dups["_dup_key"]), "left_semi")
 
 
 def keep_unique(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` value occurs exactly once; every member of a duplicate group goes."""
-    return _against_duplicates(df, key, "left_anti")
+    """Rows whose ``key`` value occurs exactly once; every member of a duplicate group goes.
+
+    A group keeps its row count and one of its rows; of a group of one row,
+    that is the row itself.
+    """
+    groups = df.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*(F.col(c) for c in df.columns))).alias("_row")
+    )
+    return groups.where(F.col("_rows") == 1).select("_row.*")
 
 
 def duplicate_report(df: DataFrame, keys: Sequence[str], label: str = "duplicate_key") -> DataFrame:
@@ -124,26 +87,6 @@ def duplicate_report(df: DataFrame, keys: Sequence[str], label: str = "duplicate
     return out
 
 
-def unique_in_steps(
-    df: DataFrame, keys: Sequence[str], label: str = "duplicate_key"
-) -> tuple[DataFrame, DataFrame]:
-    """Remove duplicates one key after another; report each key on the step's own input.
-
-    Returns (kept, report).  The report for key k lists the rows whose k occurs
-    more than once in the input of the first step, so a row can be reported
-    for one key and still survive because its twin fell on an earlier key.
-    """
-    kept = df
-    reports = []
-    for k in keys:
-        reports.append(duplicates(df, k).select(F.lit(k).alias(label), *df.columns))
-        kept = keep_unique(kept, k)
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    return kept, report
-
-
 def first_per_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key`` value (null is one value): the first by ``order``, ascending, nulls last.
 

@@ -32,15 +32,19 @@ from assetrecon.operators import apply as apply_ops
 from assetrecon.operators import changes
 from assetrecon.operators import lookup
 from assetrecon.operators.quality import first_per_key
-from assetrecon.plans import extracts, rules
+from assetrecon.plans import clean, extracts, rules
+from assetrecon.plans.clean import Cleaned, public_reports
 from assetrecon.plans.reconcile import Reconciliation, reconcile
 from assetrecon.plans.runs import (
     RunResult,
+    TableStore,
     execute_run,
     load_snapshots,
     replay,
     save_run,
+    save_snapshots,
     snapshot_folder,
+    write_all,
     write_class_reports,
 )
 from assetrecon.session import work_root
@@ -282,14 +286,22 @@ def latest_install_event(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- extracts
 
 
+def saved_extract(spark: SparkSession, name: str, extract: DataFrame) -> DataFrame:
+    """Compute an extract once, save its text snapshot from that, and return the stored rows."""
+    out = work_root(spark, "extracts", new_attempt_id())
+    stored = TableStore(spark, out)(name, extract)
+    save_snapshots({name: stored}, out)
+    return stored
+
+
 def service_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The billing service table in service-id order, nulls last."""
-    return extracts.ordered_by_service_id(billing(spark, folder))
+    """The billing service table in service-id order, nulls last; its snapshot is saved as text."""
+    return extracts.ordered_by_service_id(saved_extract(spark, "billing", billing(spark, folder)))
 
 
 def inventory_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The classified meter inventory."""
-    return inventory(spark, folder)
+    """The classified meter inventory; its snapshot is saved as text."""
+    return saved_extract(spark, "inventory", inventory(spark, folder))
 
 
 def inventory_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,16 +326,29 @@ def classify_inventory(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning and reports
 
 
+def with_reports(spark: SparkSession, name: str, cleaned: Cleaned) -> DataFrame:
+    """Write a cleaning's problem reports as text, empty ones included, and return the rows it kept."""
+    out = work_root(spark, "cleanings", new_attempt_id(), name)
+    write_all({
+        report: (lambda df=df, report=report: write_csv(df, os.path.join(out, report), f"r_{report}"))
+        for report, df in public_reports(cleaned).items()
+    })
+    return cleaned.kept
+
+
 def clean_billing(spark: SparkSession, folder: str) -> DataFrame:
-    return run(spark, folder).clean_billing.kept
+    """Billing rows fit for matching; the rows that are not go to problem reports."""
+    return with_reports(spark, "billing", clean.clean_billing(billing(spark, folder)))
 
 
 def clean_devices(spark: SparkSession, folder: str) -> DataFrame:
-    return run(spark, folder).clean_devices.kept
+    """Devices fit for matching, with grid points; problem rows go to reports."""
+    return with_reports(spark, "devices", clean.clean_devices(devices(spark, folder)))
 
 
 def clean_assets(spark: SparkSession, folder: str) -> DataFrame:
-    return run(spark, folder).clean_assets.kept
+    """Assets fit for matching; problem rows go to reports."""
+    return with_reports(spark, "assets", clean.clean_assets(assets(spark, folder)))
 
 
 def billing_duplicate_service_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,15 +513,17 @@ def run_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def dry_run(spark: SparkSession, folder: str) -> RunResult:
-    return execute_run(spark, run_inputs(spark, folder), runs_root(spark, folder), DEFAULT_RUN_DATE, apply=False)
+def dry_run(spark: SparkSession, folder: str, apply: bool = False) -> RunResult:
+    # Billing keeps every in-service meter, so it is empty exactly when there is none.
+    return execute_run(
+        spark, run_inputs(spark, folder), runs_root(spark, folder), DEFAULT_RUN_DATE, apply=apply, resume=apply,
+        billing_exists=extracts.filter_in_service(tables(spark, folder).meter_master),
+    )
 
 
 def live_run(spark: SparkSession, folder: str) -> RunResult:
-    """Plan and apply; a rerun of the run date reuses its newest complete input snapshot."""
-    return execute_run(
-        spark, run_inputs(spark, folder), runs_root(spark, folder), DEFAULT_RUN_DATE, apply=True, reuse_snapshot=True
-    )
+    """Plan and apply; a run that stopped after saving its inputs is taken up from them."""
+    return dry_run(spark, folder, apply=True)
 
 
 def write_run_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ class Reconciliation:
 
     Tables are lazy DataFrames; asking for one builds only the plan it needs.
     ``materialize`` is applied to the frames that many reports share (the
-    clean sets and the billing-device match): pass a writer that stores them
+    clean sets and the matches): pass a writer that stores them
     in the run folder to compute each of them once and cut the lineage.
     """
 
@@ -121,15 +121,15 @@ class Reconciliation:
     # matching the layer
     @cached_property
     def matched_to_target(self) -> DataFrame:
-        return match.match_target(self.billing_with_devices, self.clean_assets.kept)
+        return self.materialize("matched_to_target", match.match_target(self.billing_with_devices, self.clean_assets.kept))
 
     @cached_property
     def source_only(self) -> DataFrame:
-        return match.only_in(self.matched_meters, self.assets, "service_id", "asset_service_id")
+        return self.materialize("source_only", match.only_in(self.matched_meters, self.assets, "service_id", "asset_service_id"))
 
     @cached_property
     def target_only(self) -> DataFrame:
-        return match.only_in(self.clean_assets.kept, self.billing_with_devices, "asset_service_id", "service_id")
+        return self.materialize("target_only", match.only_in(self.clean_assets.kept, self.billing_with_devices, "asset_service_id", "service_id"))
 
     # planning
     @cached_property

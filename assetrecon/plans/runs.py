@@ -5,8 +5,8 @@ A run writes everything under ``<root>/run_date=<day>/attempt=<id>/``:
 * ``inputs/<name>/`` - header-CSV snapshots of billing, inventory, devices and
   assets; the run plans from these, so a replay of the same snapshots gives
   the same change set;
-* ``tables/<name>/`` - Parquet copies of the frames many reports share (clean
-  sets, the billing-device match), written once to cut the lineage;
+* ``tables/<name>/`` - Parquet copies of the inputs and of the frames many
+  reports share (clean sets, matches), written once to cut the lineage;
 * ``reports/report_group=<group>/report=<name>/`` - the 37 reports, empty ones
   with a header only;
 * ``audit/`` - the 44 row counts; ``plan/`` - the change set;
@@ -14,8 +14,8 @@ A run writes everything under ``<root>/run_date=<day>/attempt=<id>/``:
 
 A rerun of a run date writes a new attempt; readers take the newest complete
 one, so a rerun replaces only that date's outputs without deleting anything.
-A run that applies a plan first reuses the newest complete input snapshot of
-its date, so a rerun after a stop starts from the same input.
+A run that was stopped after saving its inputs is taken up again from them;
+after a finished run, the next one reads its sources afresh.
 """
 
 from __future__ import annotations
@@ -32,12 +32,12 @@ from pyspark.sql import types as T
 
 from assetrecon import schemas
 from assetrecon.operators.apply import apply_change_set
-from assetrecon.operators.quality import released_afterwards
 from assetrecon.plans import rules
 from assetrecon.plans.reconcile import Reconciliation, reconcile, require_rows
 from assetrecon.sources.snapshots import (
     CSV_WRITE_OPTIONS,
     complete_attempts,
+    interrupted_attempt,
     mark_complete,
     new_attempt_id,
     path_exists,
@@ -56,6 +56,7 @@ REQUIRED_SNAPSHOTS = ("billing", "devices", "assets")
 # Independent writes of a run submitted at once (reports, snapshots).
 PARALLEL_WRITES = 8
 CLEAN_SETS = ("clean_billing", "clean_devices", "clean_assets")
+MATCHES = ("matched_to_target", "source_only", "target_only")
 
 
 def report_folder(folder: str, group: str, name: str) -> str:
@@ -236,59 +237,70 @@ def execute_run(
     root: str,
     run_date: dt.date,
     apply: bool = False,
-    reuse_snapshot: bool = False,
+    resume: bool = False,
+    source: str | None = None,
+    billing_exists: DataFrame | None = None,
 ) -> RunResult:
     """Snapshot the inputs, plan from the snapshot, write reports, audit and plan; apply if asked.
 
-    Refuses, before writing anything else, when the billing snapshot is
-    empty.  With ``reuse_snapshot`` the newest complete input snapshot of the
-    run date is used instead of ``inputs`` when there is one.
+    Refuses, before writing anything, when billing is empty.  To find that
+    out cheaply, ``billing_exists`` may name a table that is empty exactly
+    when billing is.  With ``resume`` a run of the date that stopped after
+    saving its inputs is taken up from them; ``source`` names the attempt
+    folder whose saved inputs to use.  Either way ``inputs`` are not read.
     """
     folder = run_folder(root, run_date, new_attempt_id())
-    source = snapshot_folder(spark, root, run_date) if reuse_snapshot else None
+    if source is None and resume:
+        source = interrupted_attempt(spark, root, run_date)
     if source is None:
-        written = save_snapshots(inputs, folder)
+        require_rows(inputs["billing"] if billing_exists is None else billing_exists, "billing")
+        save_snapshots(inputs, folder)
         mark_complete(spark, os.path.join(folder, "inputs"))
         source = folder
-    else:
-        written = None
-    stored = load_snapshots(spark, source)
-    require_rows(stored["billing"], "billing")
-    if "inventory" not in stored:
-        stored["inventory"] = spark.createDataFrame([], schemas.INVENTORY)
-    if written is None:
-        written = write_all({n: stored[n].count for n in stored})
-
-    # Frames persisted while planning are dead once the outputs are written.
-    with released_afterwards():
-        store = TableStore(spark, folder)
-        recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
-        # The clean sets are independent; store them side by side, then the match that needs them.
-        write_all({name: (lambda name=name: len(getattr(recon, name).reports)) for name in CLEAN_SETS})
-        recon.billing_with_devices
-        reports = write_reports(spark, recon, stored["inventory"], folder)
-
-        audit_rows = [(n, written[n]) for n in ("billing", "inventory", "devices", "assets")]
-        audit_rows += [(n, store.rows[n]) for n in CLEAN_SETS]
-        audit_rows += [(r.report, r.rows) for r in reports.collect()]
-        audit = spark.createDataFrame(audit_rows, "name string, rows bigint")
-
-        def parquet(df: DataFrame, name: str) -> int:
-            df.write.mode("errorifexists").parquet(os.path.join(folder, name))
-            return 0
-
-        outputs = {
-            "audit": lambda: parquet(audit.coalesce(1), "audit"),
-            "report_counts": lambda: parquet(reports.coalesce(1), "report_counts"),
-            "plan": lambda: parquet(recon.plan(), "plan"),
-        }
-        write_all(outputs)
-        if apply:
-            # The layer takes the change set just written, so it is not derived a second time.
-            stored_plan = spark.read.parquet(os.path.join(folder, "plan"))
-            parquet(apply_change_set(recon.assets, stored_plan), "asset_layer")
+    saved = load_snapshots(spark, source)
+    require_rows(saved["billing"], "billing")
+    if "inventory" not in saved:
+        saved["inventory"] = spark.createDataFrame([], schemas.INVENTORY)
+
+    # The text snapshots are parsed once; everything below reads typed copies.
+    store = TableStore(spark, folder)
+    stored: dict[str, DataFrame] = {}
+
+    def typed(name: str) -> int:
+        stored[name] = store(f"input_{name}", saved[name])
+        return store.rows[f"input_{name}"]
+
+    written = write_all({name: (lambda name=name: typed(name)) for name in saved})
+    recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
+    # The clean sets are independent; store them side by side, then the matches that need them.
+    write_all({name: (lambda name=name: len(getattr(recon, name).reports)) for name in CLEAN_SETS})
+    recon.billing_with_devices
+    write_all({name: (lambda name=name: len(getattr(recon, name).columns)) for name in MATCHES})
+    reports = write_reports(spark, recon, stored["inventory"], folder)
+
+    audit_rows = [(n, written[n]) for n in ("billing", "inventory", "devices", "assets")]
+    audit_rows += [(n, store.rows[n]) for n in CLEAN_SETS]
+    audit_rows += [(r.report, r.rows) for r in reports.collect()]
+    audit = spark.createDataFrame(audit_rows, "name string, rows bigint")
+
+    def parquet(df: DataFrame, name: str) -> int:
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+        return 0
+
+    outputs = {
+        "audit": lambda: parquet(audit.coalesce(1), "audit"),
+        "report_counts": lambda: parquet(reports.coalesce(1), "report_counts"),
+        "plan": lambda: parquet(recon.plan(), "plan"),
+    }
+    write_all(outputs)
+    if apply:
+        # The layer takes the change set just written, so it is not derived a second time.
+        stored_plan = spark.read.parquet(os.path.join(folder, "plan"))
+        parquet(apply_change_set(recon.assets, stored_plan), "asset_layer")
     layer = spark.read.parquet(os.path.join(folder, "asset_layer")) if apply else None
     mark_complete(spark, folder)
+    if not path_exists(spark, os.path.join(source, "_COMPLETE")):
+        mark_complete(spark, source)
     snapshots = spark.createDataFrame(
         [(n, run_date, r) for n, r in written.items()], "snapshot string, run_date date, rows bigint"
     )
@@ -305,5 +317,7 @@ def execute_run(
 
 def replay(spark: SparkSession, root: str, run_date: dt.date) -> RunResult:
     """Offline replay: plan and report again from a run date's saved inputs; never applies."""
-    inputs = load_run(spark, root, run_date)
-    return execute_run(spark, inputs, os.path.join(root, "replays"), run_date, apply=False)
+    source = snapshot_folder(spark, root, run_date)
+    if source is None:
+        raise FileNotFoundError(f"no complete snapshot for run date {run_date.isoformat()} under {root}")
+    return execute_run(spark, {}, os.path.join(root, "replays"), run_date, source=source)

@@ -118,6 +118,17 @@ def complete_attempts(spark: SparkSession, root: str, run_date: dt.date) -> list
     return out
 
 
+def interrupted_attempt(spark: SparkSession, root: str, run_date: dt.date) -> str | None:
+    """Folder of a run that stopped after saving its inputs, unless a later run of the date finished."""
+    base = os.path.join(root, f"run_date={run_date.isoformat()}")
+    for child in reversed(list_children(spark, base)):
+        if path_exists(spark, os.path.join(base, child, "_COMPLETE")):
+            return None
+        if path_exists(spark, os.path.join(base, child, "inputs", "_COMPLETE")):
+            return os.path.join(base, child)
+    return None
+
+
 def latest_complete(spark: SparkSession, root: str, run_date: dt.date) -> str | None:
     """Folder of the newest complete attempt of a run date, or None."""
     attempts = complete_attempts(spark, root, run_date)

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from assetrecon.session import work_root
 
 
+# Files a micro-batch takes at most; a backlog of many files is read in few batches.
+FILES_PER_BATCH = 1000
+
+
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder per (job, source) under the shared work folder.
 
@@ -20,8 +24,8 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     return work_root(spark, "streams", job, digest)
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over a Parquet table, one file per micro-batch, in arrival order.
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A file stream over a Parquet table, in arrival order, some files to each micro-batch.
 
     The schema is taken from the table as it stands, since a stream source
     needs it up front.

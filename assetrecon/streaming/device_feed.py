@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from assetrecon import schemas
 from assetrecon.sources.devices import type_device_fields
 from assetrecon.sources.tables import table_path
-from assetrecon.streaming.common import parquet_stream, stream_folder
+from assetrecon.streaming.common import FILES_PER_BATCH, parquet_stream, stream_folder
 
 
-def start_device_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = 1):
+def start_device_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = FILES_PER_BATCH):
     """Start (or resume) the typed-devices stream from ``source`` into ``folder/devices``."""
     typed = type_device_fields(parquet_stream(spark, source, max_files_per_trigger))
     return (
@@ -37,7 +37,7 @@ def devices_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.DEVICES).parquet(os.path.join(folder, "devices"))
 
 
-def ingest_devices(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ingest_devices(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Consume everything available in ``source`` and return the devices table."""
     start_device_stream(spark, source, folder, max_files_per_trigger).awaitTermination()
     return devices_table(spark, folder)

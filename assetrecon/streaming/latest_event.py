@@ -34,7 +34,7 @@ from assetrecon.plans.extracts import install_events
 from assetrecon.functions.derive import event_type_name, key_timestamp
 from assetrecon.sources.snapshots import list_children, mark_complete, path_exists
 from assetrecon.sources.tables import table_path
-from assetrecon.streaming.common import parquet_stream, stream_folder
+from assetrecon.streaming.common import FILES_PER_BATCH, parquet_stream, stream_folder
 
 LEADER_SCHEMA = T.StructType(
     [
@@ -78,7 +78,7 @@ def leader_writer(folder: str):
     return write
 
 
-def start_event_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = 1):
+def start_event_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = FILES_PER_BATCH):
     """Start (or resume) the latest-event stream from ``source`` into ``folder``."""
     return (
         parquet_stream(spark, source, max_files_per_trigger)
@@ -150,7 +150,7 @@ def latest_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def follow_latest_events(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def follow_latest_events(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Consume everything available in ``source`` and return the latest-event table."""
     start_event_stream(spark, source, folder, max_files_per_trigger).awaitTermination()
     return latest_events(spark, folder)

@@ -184,13 +184,14 @@ def test_device_cleaning_reports_suspects_without_removing(spark):
     assert cleaned.reports["devices_duplicate_radio"].count() == 2
 
 
-def test_frames_persisted_in_a_block_are_released_after_it(spark):
-    from assetrecon.operators.quality import released_afterwards
-
-    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
-    with released_afterwards():
-        kept = keep_unique(df, "k")
-        assert df.is_cached
-        assert sorted(r.v for r in kept.collect()) == ["c", "d"]
-    assert not df.is_cached
-    assert sorted(r.v for r in kept.collect()) == ["c", "d"]
+def test_unique_rows_follow_a_file_replaced_outside_spark(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = f"{scratch}/rows.parquet"
+    pq.write_table(pa.table({"k": ["a", "b", "b", None], "v": [1, 2, 3, 4]}), path)
+    assert sorted(r.v for r in keep_unique(spark.read.parquet(path), "k").collect()) == [1, 4]
+    pq.write_table(pa.table({"k": ["x", "y"], "v": [8, 9]}), path)
+    after = keep_unique(spark.read.parquet(path), "k")
+    assert sorted(r.v for r in after.collect()) == [8, 9]
+    assert not after.is_cached

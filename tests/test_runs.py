@@ -10,8 +10,9 @@ import pytest
 from assetrecon import schemas
 from assetrecon.plans import jobs, rules
 from assetrecon.plans.reconcile import EmptyBillingError
-from assetrecon.plans.runs import execute_run, load_run, replay, save_run
-from assetrecon.sources.snapshots import read_snapshot, write_csv
+from assetrecon.plans.runs import execute_run, load_run, replay, save_run, save_snapshots
+from assetrecon.sources.snapshots import mark_complete, new_attempt_id, read_snapshot, run_folder, write_csv
+from assetrecon.session import work_root
 from assetrecon.sources.tables import read_table
 from tests.builders import asset_from_billing, assets, billing, billing_row, device_row, devices
 
@@ -49,6 +50,22 @@ def _inputs(spark, bill_rows):
 def test_empty_billing_is_refused(spark, scratch):
     with pytest.raises(EmptyBillingError):
         execute_run(spark, _inputs(spark, []), scratch, DAY, apply=True)
+    assert os.listdir(scratch) == []
+
+
+def test_a_stopped_run_is_resumed_and_a_finished_one_is_not(spark, scratch):
+    old = _inputs(spark, [billing_row("S1", "R1", "G1")])
+    new = _inputs(spark, [billing_row("S2", "R1", "G1")])
+    stopped = run_folder(scratch, DAY, new_attempt_id())
+    save_snapshots(old, stopped)
+    mark_complete(spark, os.path.join(stopped, "inputs"))
+
+    def inserted():
+        plan = execute_run(spark, new, scratch, DAY, apply=True, resume=True).plan
+        return [r.service_id for r in plan.where("action = 'insert'").collect()]
+
+    assert inserted() == ["S1"]
+    assert inserted() == ["S2"]
 
 
 def test_run_writes_every_report_and_replays(spark, scratch):
@@ -97,3 +114,15 @@ def test_runs_are_kept_per_source_folder(spark, sf0001, odd):
 
     assert runs_root(spark, sf0001) == runs_root(spark, sf0001 + "/")
     assert runs_root(spark, sf0001) != runs_root(spark, odd)
+
+
+def test_extracts_and_cleanings_save_their_text(spark, sf0001):
+    root = work_root(spark)
+    extract = jobs.service_extract(spark, sf0001)
+    newest = sorted(os.listdir(os.path.join(root, "extracts")))[-1]
+    saved = read_snapshot(spark, os.path.join(root, "extracts", newest, "inputs", "billing"), schemas.BILLING)
+    assert saved.count() == extract.count() > 0
+    jobs.clean_assets(spark, sf0001)
+    newest = sorted(os.listdir(os.path.join(root, "cleanings")))[-1]
+    reports = os.listdir(os.path.join(root, "cleanings", newest, "assets"))
+    assert sorted(reports) == ["assets_duplicate_service_id", "assets_missing_service_id"]
