@@ -24,6 +24,7 @@ RAW_TABLES = (
     "code_value",
     "device_feed",
     "asset_layer",
+    "saved_change",
 )
 
 
