@@ -126,10 +126,3 @@ def blanks_to_null(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 def all_text(schema: T.StructType) -> T.StructType:
     """The same field names, every one typed as nullable string."""
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-
-
-def rename_map(df: DataFrame, mapping: Mapping[str, str], constants: Mapping[str, Column] | None = None) -> DataFrame:
-    """Map one system's columns onto another's: keep and rename, add constants."""
-    cols = [F.col(src).alias(dst) for src, dst in mapping.items()]
-    cols += [value.alias(name) for name, value in (constants or {}).items()]
-    return df.select(*cols)

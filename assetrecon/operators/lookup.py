@@ -34,24 +34,6 @@ def small_dimension(df: DataFrame) -> DataFrame:
     return df
 
 
-def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[tuple[str, str]]]]) -> DataFrame:
-    """Chain of left joins of ``fact`` with each dimension on (fact column, dim column) pairs.
-
-    Text keys compare right-trimmed.  Fan-out is kept.
-    """
-    out = fact
-    for dim, pairs in dims:
-        cond = None
-        for fc, dc in pairs:
-            left, right = out[fc], dim[dc]
-            if isinstance(fact.schema[fc].dataType, T.StringType):
-                left, right = text_key(left), text_key(right)
-            c = left == right
-            cond = c if cond is None else cond & c
-        out = out.join(dim, cond, "left")
-    return out
-
-
 def effective_on(
     agreements: DataFrame,
     as_of: dt.date,
@@ -114,11 +96,6 @@ def code_lookup(codes: DataFrame, app: str, code_type: str, out: str, code_out:
     )
 
 
-def decode(df: DataFrame, codes: DataFrame, col: str, out: str, code_out: str = "_code") -> DataFrame:
-    """Left-join a code lookup onto ``df`` by the right-trimmed value of ``col``."""
-    return df.join(codes, text_key(df[col]) == codes[code_out], "left").drop(code_out)
-
-
 def latest_per_key(events: DataFrame, key: Column, order: Column) -> DataFrame:
     """Rows whose ``order`` value equals the greatest of their ``key`` group; ties kept.
 

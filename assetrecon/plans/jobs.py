@@ -260,7 +260,11 @@ def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_meters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each meter with its address parts, account, service point and purchases, fan-out kept."""
+    """Each meter with its address parts, account, service point and purchases, fan-out kept.
+
+    Premises and accounts meet first, so meters join by location once and
+    Spark can split the many at location 0, the warehouse.
+    """
     t = tables(spark, folder)
     m = t.meter_master.select("meter_no", "location_id", "service_type", "seq_no")
     premise = t.premise_address.select(F.col("location_id").alias("_pa_loc"), *extracts.ADDRESS_PARTS)
@@ -269,8 +273,8 @@ def enrich_meters(spark: SparkSession, folder: str) -> DataFrame:
     )
     purchases = t.meter_purchase.select(F.rtrim(F.col("meter_no")).alias("_mkey"), "packed_date")
     j = m.withColumn("_mkey", F.rtrim(F.col("meter_no"))).join(purchases, "_mkey", "left")
-    j = j.join(premise, j["location_id"] == premise["_pa_loc"], "left")
-    j = j.join(account, j["location_id"] == account["_ua_loc"], "left")
+    places = premise.join(account, premise["_pa_loc"] == account["_ua_loc"], "full").withColumn("_loc", F.coalesce("_pa_loc", "_ua_loc"))
+    j = j.join(places, j["location_id"] == places["_loc"], "left")
     j = extracts._join_service_point(j, t.service_point)
     return j.select(
         "meter_no", "location_id", "service_type", "seq_no", *extracts.ADDRESS_PARTS,

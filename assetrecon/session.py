@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from assetrecon.sources.tables import table_path
+
 # Settings the jobs are designed for.  AQE re-plans joins from runtime sizes
 # (broadcasting what turns out small, splitting skewed keys) and coalesces
 # shuffle partitions; the session time zone is pinned so no parse depends on
@@ -24,6 +27,10 @@ RECOMMENDED_CONF = {
 # Bytes of input per shuffle partition and per scan split when sizing a job.
 SHUFFLE_BYTES_PER_PARTITION = 256 << 20
 SCAN_BYTES_PER_SPLIT = 256 << 20
+# Every scan task writes a block for every shuffle partition.  Beyond these
+# counts partitions and splits grow instead, so their product stays workable.
+MOST_PARTITIONS = 20_000
+MOST_SPLITS = 100_000
 
 WORK_SUBDIR = "assetrecon"
 
@@ -43,20 +50,19 @@ def input_bytes(spark: SparkSession, folder: str) -> int:
     return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
 
 
-def size_for_input(spark: SparkSession, folder: str) -> int:
-    """Size shuffles and scan splits for the raw tables under ``folder``; returns the partition count.
+def size_for_input(spark: SparkSession, folder: str, tables: Sequence[str]) -> int:
+    """Size shuffles and scan splits for the ``tables`` a job reads; returns the partition count.
 
-    The initial shuffle partition count gives about 256 MiB of input per
-    partition (never fewer than the cluster's cores), so a 100 TB run starts
-    with partitions that fit in executor memory; AQE then coalesces the
-    small ones.  Scans read 256 MiB splits, halving the task count of the
-    default without making tasks that spill.
+    A shuffle starts with a partition per 256 MiB of input (never fewer than
+    the cluster's cores, never more than ``MOST_PARTITIONS``); AQE coalesces
+    the small ones and larger ones sort on disk.
     """
+    size = sum(input_bytes(spark, table_path(folder, name)) for name in tables)
     cores = spark.sparkContext.defaultParallelism
-    partitions = max(cores, -(-input_bytes(spark, folder) // SHUFFLE_BYTES_PER_PARTITION))
+    partitions = max(cores, min(MOST_PARTITIONS, -(-size // SHUFFLE_BYTES_PER_PARTITION)))
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(SCAN_BYTES_PER_SPLIT))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(max(SCAN_BYTES_PER_SPLIT, -(-size // MOST_SPLITS))))
     return partitions
 
 

@@ -25,13 +25,3 @@ def flatten_layer(layer: DataFrame, prefix: str = ASSET_PREFIX, drop: tuple[str,
 def read_asset_layer(spark: SparkSession, path: str) -> DataFrame:
     """Load a layer export and flatten it to the ``asset_`` columns in declared order."""
     return flatten_layer(spark.read.parquet(path)).select(*schemas.ASSET_COLUMNS)
-
-
-def unflatten_layer(assets: DataFrame, prefix: str = ASSET_PREFIX) -> DataFrame:
-    """The inverse of :func:`flatten_layer` (without the global id): names and point restored."""
-    plain = [c for c in assets.columns if c.startswith(prefix) and c not in (prefix + "x", prefix + "y")]
-    return assets.select(
-        *(F.col(c).alias(c[len(prefix):]) for c in plain),
-        F.when(F.col(prefix + "x").isNotNull() | F.col(prefix + "y").isNotNull(),
-               F.struct(F.col(prefix + "x").alias("x"), F.col(prefix + "y").alias("y"))).alias("shape"),
-    )

@@ -129,12 +129,6 @@ def interrupted_attempt(spark: SparkSession, root: str, run_date: dt.date) -> st
     return None
 
 
-def latest_complete(spark: SparkSession, root: str, run_date: dt.date) -> str | None:
-    """Folder of the newest complete attempt of a run date, or None."""
-    attempts = complete_attempts(spark, root, run_date)
-    return run_folder(root, run_date, attempts[-1]) if attempts else None
-
-
 def run_dates(spark: SparkSession, root: str) -> list[dt.date]:
     """Run dates that hold at least one complete attempt, oldest first."""
     dates = []

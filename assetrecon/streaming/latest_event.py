@@ -12,8 +12,9 @@ per-batch leader, so each micro-batch only has to contribute its own leaders:
 * the result table reads every complete batch once and keeps, per meter, the
   rows at the greatest key.  A late row therefore replaces the kept rows only
   when its key is greater and joins them when equal;
-* :func:`compact` folds the batches seen so far into a base table, so the
-  result reads one base and the batches after it, however long the stream runs.
+* :func:`compact` folds the batches seen so far into a stored result table.  The
+  stream does so every ``BATCHES_PER_BASE`` batches and at its end, so a reader
+  opens one table and few batches after it, however long the stream runs.
 
 No state store and no Python per row: ranking is Spark's window with a
 partial WindowGroupLimit, so a meter holding a tenth of all events is
@@ -44,6 +45,8 @@ LEADER_SCHEMA = T.StructType(
     ]
 )
 
+BATCHES_PER_BASE = 20
+
 
 def batch_leaders(events: DataFrame) -> DataFrame:
     """The install and removal events of one batch at their meter's greatest key."""
@@ -74,6 +77,8 @@ def leader_writer(folder: str):
         attempt = os.path.join(target, f"attempt={uuid.uuid4().hex}")
         batch_leaders(batch).write.mode("errorifexists").parquet(attempt)
         mark_complete(spark, attempt)
+        if (batch_id + 1) % BATCHES_PER_BASE == 0:
+            compact(spark, folder)
 
     return write
 
@@ -151,8 +156,9 @@ def latest_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_latest_events(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Consume everything available in ``source`` and return the latest-event table."""
+    """Consume everything available in ``source``, store the latest-event table and return it."""
     start_event_stream(spark, source, folder, max_files_per_trigger).awaitTermination()
+    compact(spark, folder)
     return latest_events(spark, folder)
 
 

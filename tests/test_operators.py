@@ -195,3 +195,28 @@ def test_unique_rows_follow_a_file_replaced_outside_spark(spark, scratch):
     after = keep_unique(spark.read.parquet(path), "k")
     assert sorted(r.v for r in after.collect()) == [8, 9]
     assert not after.is_cached
+
+
+def test_enriched_meters_keep_fan_out_and_unmatched_locations(spark, scratch):
+    from assetrecon.plans.jobs import enrich_meters
+
+    # Made-up rows: location 1 has two premises and an account, location 2 only an account, 0 is stock.
+    tables = {
+        "meter_master": ([("M1 ", 1, "WA", 1), ("M2", 2, "WA", 1), ("M3", 0, "", 0)], "meter_no string, location_id long, service_type string, seq_no long"),
+        "premise_address": ([(1, "10"), (1, "12"), (3, "14")], "location_id long, part1 string"),
+        "utility_account": ([(1, "01"), (2, "02"), (4, "04")], "location_id long, cycle string"),
+        "service_point": ([(1, "WA ", 1, "FY")], "location_id long, service_type string, seq_no long, place_code string"),
+        "meter_purchase": ([("M1", 200101), ("M3", 210101), ("M3", 220101)], "meter_no string, packed_date long"),
+    }
+    for name, (rows, schema) in tables.items():
+        df = spark.createDataFrame(rows, schema)
+        more = {"premise_address": [f"part{i}" for i in range(2, 7)], "utility_account": ["route", "jurisdiction", "rate_class"]}
+        df.selectExpr("*", *[f"cast(null as string) as {c}" for c in more.get(name, [])]).write.parquet(f"{scratch}/{name}.parquet")
+    found = enrich_meters(spark, scratch).select("meter_no", "part1", "cycle", "place_code", "packed_date")
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == [
+        ("M1 ", "10", "01", "FY", 200101),
+        ("M1 ", "12", "01", "FY", 200101),
+        ("M2", None, "02", None, None),
+        ("M3", None, None, None, 210101),
+        ("M3", None, None, None, 220101),
+    ]

@@ -16,7 +16,7 @@ KEYS = (
 def _sized(spark, folder):
     saved = {k: spark.conf.get(k, None) for k in KEYS}
     try:
-        n = session.size_for_input(spark, folder)
+        n = session.size_for_input(spark, folder, ["meter_master", "meter_event"])
         return n, {k: spark.conf.get(k) for k in KEYS}
     finally:
         for k, v in saved.items():
@@ -42,6 +42,15 @@ def test_small_input_gets_one_partition_per_core(spark, sf0001):
 
 
 def test_large_input_gets_a_partition_per_256_mib(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(session, "input_bytes", lambda s, f: 100 * 10**12)
-    n, _ = _sized(spark, sf0001)
-    assert n == -(-100 * 10**12 // (256 << 20))
+    sizes = {"meter_master": 10**12, "meter_event": 2 * 10**12}
+    monkeypatch.setattr(session, "input_bytes", lambda s, path: sizes[os.path.basename(path).split(".")[0]])
+    n, conf = _sized(spark, sf0001)
+    assert n == -(-3 * 10**12 // (256 << 20))
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_huge_input_keeps_the_number_of_shuffle_blocks_workable(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "input_bytes", lambda s, path: 50 * 10**12)
+    n, conf = _sized(spark, sf0001)
+    assert n == session.MOST_PARTITIONS
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(10**9)
