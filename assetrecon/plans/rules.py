@@ -24,7 +24,6 @@ PLACE_CODES, MAKE_CODES, STYLE_CODES = "ML", "MM", "ST"
 MULTIPLIER_ATTR, RADIO_ATTR, REGISTER_ATTR = "TC", "FX", "ER"
 # Warehouses that count as live stock for the inventory scope.
 LIVE_WAREHOUSES = ("OP", "UW")
-# Newest run dates kept by snapshot housekeeping.
 
 # Inventory data-issue classes, in rule order, with their report group.
 INVENTORY_CLASSES = [
