@@ -2,10 +2,11 @@
 
 Each tree of the forest is the list of all signatures in another sorted
 order.  Documents that share the first values of that order form a region,
-where neighbours share the longest prefixes.  A region of any size is worked
-off in runs of bounded length along the order, which is its adaptive depth:
-the more documents share a prefix, the longer the prefix that neighbours in a
-run have in common.  Every link is confirmed on the full word sets.
+where neighbours share the longest prefixes.  Most links are found in runs of
+bounded length along the order; the more documents share a prefix, the longer
+the prefix that neighbours in a run have in common.  Then all documents of a
+region that are still in different groups are compared, however far apart they
+stand.  Every link is confirmed on the full word sets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetrecon.llm.grams import mixed
@@ -34,6 +35,8 @@ LINK_PERCENT = 85
 LEAST_ESTIMATE = 0.70
 CLOSEST = 8
 RUN_ROWS = 1500
+# So many groups of a region longer than a run send their best linked document to all its rows.
+HUBS = 4
 FACTORS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -135,13 +138,60 @@ def in_order(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def alike_in(run: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each row of a run: its place, the places of other groups' rows that may be linked, and their likeness."""
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt into cells of about ``RUN_ROWS`` at most, in which any two rows of a region and different groups meet.
+
+    A cell's number replaces the region.  A longer region's rows are dealt
+    into blocks, and those outside its largest group into blocks of their own;
+    each block of the one kind shares a cell with each of the other.  Regions
+    of one group have nothing left to compare and are left out.
+    """
+    groups = rows.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
+    sizes = groups.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
+    block = RUN_ROWS // 2
+    blocks, outer = F.ceil(F.col("n") / block), F.ceil((F.col("n") - F.col("main.n")) / block)
+    zero = F.lit(0).cast("long")
+    cell = lambda i, j: F.xxhash64("region", i, j)
+    own, own_outer = F.pmod(F.xxhash64("doc_id"), blocks), F.pmod(F.xxhash64("doc_id", F.lit(1)), outer)
+    as_member = F.transform(F.sequence(zero, outer - 1), lambda i: cell(i, own))
+    as_outer = F.when(F.col("group") != F.col("main.group"), F.transform(F.sequence(zero, blocks - 1), lambda j: cell(own_outer, j)))
+    cells = F.when(F.col("n") <= RUN_ROWS, F.array("region")).otherwise(
+        F.array_distinct(F.concat(as_member, F.coalesce(as_outer, F.array().cast("array<bigint>"))))
+    )
+    others = [c for c in rows.columns if c not in ("region", "place")]
+    return rows.join(sizes, "region").select(F.explode(cells).alias("region"), *others).repartition("region").sortWithinPartitions("region")
+
+
+def cells_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one cell each."""
+    rest = None
+    for frame in frames:
+        rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        done = 0
+        for end in np.flatnonzero(np.diff(rest["region"].to_numpy())) + 1:
+            yield rest.iloc[done:end]
+            done = end
+        rest = rest.iloc[done:]
+    if rest is not None:
+        yield rest
+
+
+def alike_in(run: pd.DataFrame, once: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row of a run: its place, the places of other groups' rows that may be linked, and their likeness.
+
+    With ``once`` each pair comes once, and rows of the largest group come only as others.
+    """
     groups = run["group"].to_numpy()
+    if len(run) < 2 or (groups == groups[0]).all():
+        return
     values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), VALUES)
-    for i in range(len(run) if len(run) > 1 and (groups != groups[0]).any() else 0):
+    names, counts = np.unique(groups, return_counts=True)
+    main = (groups == names[counts.argmax()]) & once
+    for i in np.flatnonzero(~main).tolist():
         equal = (values == values[i]).sum(axis=1)
         others = np.flatnonzero((equal >= LEAST_ESTIMATE * VALUES) & (groups != groups[i]))
+        if once:
+            others = others[(others > i) | main[others]]
         if len(others):
             yield i, others, equal[others]
 
@@ -161,16 +211,41 @@ def closest_pairs(rows: DataFrame) -> DataFrame:
     return in_order(rows).select("region", "doc_id", "group", "signature").mapInPandas(pair, "a long, b long").distinct()
 
 
+def hub_pairs(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents in regions longer than a run with the best linked documents of other groups there.
+
+    An original with very many copies is not in a run with each of them; this
+    joins most of them to it at once, which leaves few rows to compare in full.
+    """
+    long = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > RUN_ROWS).select("region")
+    linked = links.select(F.col("a").alias("doc_id")).union(links.select("b")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
+    best = (
+        rows.join(long, "region").join(linked, "doc_id")
+        .groupBy("region", "group").agg(F.max(F.struct("links", "doc_id", "signature")).alias("hub"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(F.desc("hub")))).where(F.col("rank") <= HUBS)
+        .select("region", F.col("group").alias("hub_group"), F.col("hub.doc_id").alias("hub"), F.col("hub.signature").alias("hub_signature"))
+    )
+    met = rows.join(stored(best, "hubs"), "region").where("group != hub_group").select("doc_id", "signature", "hub", "hub_signature")
+
+    def pair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            x, y = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(len(frame), VALUES) for c in ("signature", "hub_signature"))
+            close = frame[(x == y).sum(axis=1) >= LEAST_ESTIMATE * VALUES]
+            yield pd.DataFrame({"a": close[["doc_id", "hub"]].min(axis=1), "b": close[["doc_id", "hub"]].max(axis=1)})
+
+    return met.mapInPandas(pair, "a long, b long").distinct()
+
+
 def contested(rows: DataFrame) -> DataFrame:
     """The documents that may still be linked with one of another group."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for run in runs(frames):
-            places = [i for i, _, _ in alike_in(run)]
+        for run in cells_of(frames):
+            places = [np.append(others, i) for i, others, _ in alike_in(run, once=True)]
             if places:
-                yield pd.DataFrame({"doc_id": run["doc_id"].to_numpy()[places]})
+                yield pd.DataFrame({"doc_id": run["doc_id"].to_numpy()[np.unique(np.concatenate(places))]})
 
-    return in_order(rows).select("region", "doc_id", "group", "signature").mapInPandas(find, "doc_id long").distinct()
+    return dealt(rows).select("region", "doc_id", "group", "signature").mapInPandas(find, "doc_id long").distinct()
 
 
 def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
@@ -178,14 +253,14 @@ def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
     Only contested documents bring their texts, and every possible link among
     them is checked where they meet, so no pairs are written out.  Two groups
-    that a run has joined are not compared any further there.
+    that a cell has joined are not compared any further there.
     """
     left = stored(contested(rows), "contested")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     with_text = stored(rows.join(stored(texts, "texts"), "doc_id"), "contested-rows")
 
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for run in runs(frames):
+        for run in cells_of(frames):
             ids, groups, sets, found = run["doc_id"].to_numpy(), run["group"].to_numpy().copy(), {}, []
 
             def words(i: int) -> set[int]:
@@ -193,8 +268,8 @@ def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
                     sets[i] = set(next(shingle_sets(pa.array([run["text"].iloc[i]]))).tolist())
                 return sets[i]
 
-            for i, others, _ in alike_in(run):
-                for j in others[others > i].tolist():
+            for i, others, _ in alike_in(run, once=True):
+                for j in others.tolist():
                     if groups[i] != groups[j]:
                         x, y = words(i), words(j)
                         shared = len(x & y)
@@ -204,7 +279,7 @@ def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
-    return in_order(with_text).select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
+    return dealt(with_text).select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -227,6 +302,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with each document's group; one without links is its own."""
+    return rows.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "region", "place", "doc_id", "signature", F.coalesce("group", "doc_id").alias("group")
+    )
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -247,10 +329,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     alone = found.withColumn("group", F.col("doc_id"))
     links = stored(confirmed(stored(closest_pairs(alone), "pairs"), docs), "links")
     groups = linked_groups(links)
-    grouped = stored(
-        found.join(groups, F.col("doc_id") == F.col("node"), "left").select("region", "place", "doc_id", "signature", F.coalesce("group", "doc_id").alias("group")),
-        "grouped",
-    )
+    grouped = stored(with_groups(found, groups), "grouped")
+    to_hubs = stored(hub_pairs(grouped, links), "hub-pairs")
+    if to_hubs.take(1):
+        links = stored(links.union(confirmed(to_hubs, docs)), "hub-links")
+        groups = linked_groups(links)
+        grouped = stored(with_groups(found, groups), "regrouped")
     more = stored(links_between_groups(grouped, docs), "more-links")
     groups = linked_groups(links.union(more)) if more.take(1) else groups
     components = stored(

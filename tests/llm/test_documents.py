@@ -10,13 +10,14 @@ import zlib
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from assetrecon.llm.boilerplate import without_repeated_lines
 from assetrecon.llm.fingerprints import fingerprint, likeness, passage_digests
 from assetrecon.llm.language import fit_languages, with_language
-from assetrecon.llm.near_copies import near_copies
+from assetrecon.llm.near_copies import RUN_ROWS, hub_pairs, links_between_groups, near_copies, shingle_sets, signature
 from assetrecon.llm.packing import cut_documents, packed, plan_packs, tokenizer_file
 from assetrecon.llm.secret_scan import masked, scan, with_secrets
 from assetrecon.llm.sharding import sharded
@@ -64,6 +65,31 @@ def test_a_group_whose_members_resemble_only_their_origin_is_found_whole(spark):
     assert {r.component_id for r in near_copies(rows).collect()} == {0}
 
 
+def test_links_are_found_across_a_region_of_many_runs(spark):
+    base = words(4, 300)
+    texts = {0: " ".join(base), 4 * RUN_ROWS: " ".join([*base[:150], "changed", *base[151:]])}
+    other = np.random.default_rng(0).integers(0, 1 << 16, (4 * RUN_ROWS + 1, 125)).astype(np.uint16)
+    rows = []
+    for i, values in enumerate(other):
+        values = signature(next(shingle_sets(pa.array([texts[i]])))) if i in texts else values
+        rows.append((1, i.to_bytes(4, "big"), i, values.tobytes(), i))
+    region = spark.createDataFrame(rows, "region long, place binary, doc_id long, signature binary, group long")
+    docs = spark.createDataFrame([(i, texts.get(i, f"other {i}")) for i in range(len(rows))], "doc_id long, text string")
+    assert [tuple(sorted(r)) for r in links_between_groups(region, docs).collect()] == [(0, 4 * RUN_ROWS)]
+
+
+def test_every_copy_in_a_star_of_many_runs_meets_its_origin(spark):
+    base, rows = words(7, 300), []
+    for i in range(4 * RUN_ROWS + 1):
+        own = list(base)
+        for at in random.Random(i).sample(range(0, 300, 6), 4) if i else ():
+            own[at] = f"w{i}x{at}"
+        rows.append((1, i.to_bytes(4, "big"), i, signature(next(shingle_sets(pa.array([" ".join(own)])))).tobytes(), i))
+    region = spark.createDataFrame(rows, "region long, place binary, doc_id long, signature binary, group long")
+    links = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
+    assert {r.b for r in hub_pairs(region, links).where("a = 0").collect()} == set(range(1, len(rows)))
+
+
 def test_shards_are_even_gapless_and_reproducible(docs, nothing):
     rows = docs.select("doc_id", "text").union(docs.select("doc_id", "text"))
     got = sharded(rows, "doc_id", 3).collect()
