@@ -11,7 +11,9 @@ stand.  Every link is confirmed on the full word sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,17 +29,43 @@ from assetrecon.llm.tables import load, stored
 from assetrecon.llm.words import chunks
 
 WORDS = 5
-TREES = 25
-DEPTH = 5
-VALUES = TREES * DEPTH
-LINK_PERCENT = 85
-# A link's estimated similarity is below this with a chance of about one in a million.
-LEAST_ESTIMATE = 0.70
 CLOSEST = 8
 RUN_ROWS = 1500
 # So many groups of a region longer than a run send their best linked document to all its rows.
 HUBS = 4
-FACTORS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+FACTORS = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The trees that find documents at least ``percent`` percent alike."""
+
+    percent: int
+    trees: int
+    depth: int
+
+    @classmethod
+    def for_links(cls, percent: int, missed: float = 5e-7, most: int = 28) -> Forest:
+        """The deepest of at most ``most`` trees, none of which joins a linked pair with a chance of ``missed``."""
+        for depth in range(8, 0, -1):
+            trees = math.ceil(math.log(missed) / math.log1p(-((percent / 100) ** depth)))
+            if trees <= most:
+                return cls(percent, trees, depth)
+        raise ValueError(f"documents only {percent} percent alike need more than {most} trees")
+
+    @property
+    def values(self) -> int:
+        return self.trees * self.depth
+
+    @property
+    def least_equal(self) -> float:
+        """A link has fewer equal signature values than this with a chance of about one in a million."""
+        p = self.percent / 100
+        return self.values * p - 4.75 * math.sqrt(self.values * p * (1 - p))
+
+    def linked(self, shared: int, x: int, y: int) -> bool:
+        """Whether sets of ``x`` and ``y`` members, ``shared`` of them in both, are alike enough."""
+        return 100 * shared >= self.percent * (x + y - shared)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -63,15 +91,15 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(shingle)
 
 
-def signature(shingles: np.ndarray, part: int = 4096) -> np.ndarray:
-    """16 bits of the smallest hash under each of the ``VALUES`` hash functions."""
-    least = np.full(VALUES, np.iinfo(np.uint64).max, np.uint64)
+def signature(shingles: np.ndarray, values: int, part: int = 4096) -> np.ndarray:
+    """16 bits of the smallest hash under each of the first ``values`` hash functions."""
+    least = np.full(values, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), part):
-        np.minimum(least, (shingles[None, at : at + part] * FACTORS[:, None]).min(axis=1), out=least)
+        np.minimum(least, (shingles[None, at : at + part] * FACTORS[:values, None]).min(axis=1), out=least)
     return mixed(least).astype(np.uint16)
 
 
-def described(docs: DataFrame) -> DataFrame:
+def described(docs: DataFrame, forest: Forest) -> DataFrame:
     """doc_id, n_shingles, a checksum of the shingle set (null without words) and the signature."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +108,7 @@ def described(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [keys, pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                 pa.array([signature(s, forest.values).tobytes() if len(s) else None for s in sets], pa.binary())],
                 names=["doc_id", "n_shingles", "set_key", "signature"],
             )
 
@@ -89,14 +117,14 @@ def described(docs: DataFrame) -> DataFrame:
     )
 
 
-def regions(signatures: DataFrame) -> DataFrame:
+def regions(signatures: DataFrame, forest: Forest) -> DataFrame:
     """Rows (region, place, doc_id, signature) for each tree where a document shares its first values with another.
 
     ``place`` orders a region by the tree's further values.
     """
-    bytes_each = 2 * DEPTH
+    bytes_each = 2 * forest.depth
     trees = signatures.select(
-        "doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature"
+        "doc_id", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree"), "signature"
     ).select(
         "doc_id", "tree",
         F.xxhash64("tree", F.substring("signature", F.col("tree") * bytes_each + 1, F.lit(bytes_each))).alias("region"),
@@ -176,7 +204,7 @@ def cells_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def alike_in(run: pd.DataFrame, once: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def alike_in(run: pd.DataFrame, forest: Forest, once: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each row of a run: its place, the places of other groups' rows that may be linked, and their likeness.
 
     With ``once`` each pair comes once, and rows of the largest group come only as others.
@@ -184,25 +212,25 @@ def alike_in(run: pd.DataFrame, once: bool = False) -> Iterator[tuple[int, np.nd
     groups = run["group"].to_numpy()
     if len(run) < 2 or (groups == groups[0]).all():
         return
-    values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), VALUES)
+    values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), forest.values)
     names, counts = np.unique(groups, return_counts=True)
     main = (groups == names[counts.argmax()]) & once
     for i in np.flatnonzero(~main).tolist():
         equal = (values == values[i]).sum(axis=1)
-        others = np.flatnonzero((equal >= LEAST_ESTIMATE * VALUES) & (groups != groups[i]))
+        others = np.flatnonzero((equal >= forest.least_equal) & (groups != groups[i]))
         if once:
             others = others[(others > i) | main[others]]
         if len(others):
             yield i, others, equal[others]
 
 
-def closest_pairs(rows: DataFrame) -> DataFrame:
+def closest_pairs(rows: DataFrame, forest: Forest) -> DataFrame:
     """Pairs (a, b) of each document with the ``CLOSEST`` most like it in each of its runs."""
 
     def pair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in runs(frames):
             ids, found = run["doc_id"].to_numpy(), []
-            for i, others, equal in alike_in(run):
+            for i, others, equal in alike_in(run, forest):
                 others = others[np.argsort(-equal, kind="stable")[:CLOSEST]]
                 found.append(np.column_stack([np.minimum(ids[i], ids[others]), np.maximum(ids[i], ids[others])]))
             if found:
@@ -211,7 +239,7 @@ def closest_pairs(rows: DataFrame) -> DataFrame:
     return in_order(rows).select("region", "doc_id", "group", "signature").mapInPandas(pair, "a long, b long").distinct()
 
 
-def hub_pairs(rows: DataFrame, links: DataFrame) -> DataFrame:
+def hub_pairs(rows: DataFrame, links: DataFrame, forest: Forest) -> DataFrame:
     """Pairs (a, b) of documents in regions longer than a run with the best linked documents of other groups there.
 
     An original with very many copies is not in a run with each of them; this
@@ -229,33 +257,33 @@ def hub_pairs(rows: DataFrame, links: DataFrame) -> DataFrame:
 
     def pair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            x, y = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(len(frame), VALUES) for c in ("signature", "hub_signature"))
-            close = frame[(x == y).sum(axis=1) >= LEAST_ESTIMATE * VALUES]
+            x, y = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(len(frame), forest.values) for c in ("signature", "hub_signature"))
+            close = frame[(x == y).sum(axis=1) >= forest.least_equal]
             yield pd.DataFrame({"a": close[["doc_id", "hub"]].min(axis=1), "b": close[["doc_id", "hub"]].max(axis=1)})
 
     return met.mapInPandas(pair, "a long, b long").distinct()
 
 
-def contested(rows: DataFrame) -> DataFrame:
+def contested(rows: DataFrame, forest: Forest) -> DataFrame:
     """The documents that may still be linked with one of another group."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in cells_of(frames):
-            places = [np.append(others, i) for i, others, _ in alike_in(run, once=True)]
+            places = [np.append(others, i) for i, others, _ in alike_in(run, forest, once=True)]
             if places:
                 yield pd.DataFrame({"doc_id": run["doc_id"].to_numpy()[np.unique(np.concatenate(places))]})
 
     return dealt(rows).select("region", "doc_id", "group", "signature").mapInPandas(find, "doc_id long").distinct()
 
 
-def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
+def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
     """Confirmed links (a, b) that join different groups.
 
     Only contested documents bring their texts, and every possible link among
     them is checked where they meet, so no pairs are written out.  Two groups
     that a cell has joined are not compared any further there.
     """
-    left = stored(contested(rows), "contested")
+    left = stored(contested(rows, forest), "contested")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     with_text = stored(rows.join(stored(texts, "texts"), "doc_id"), "contested-rows")
 
@@ -268,12 +296,11 @@ def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
                     sets[i] = set(next(shingle_sets(pa.array([run["text"].iloc[i]]))).tolist())
                 return sets[i]
 
-            for i, others, _ in alike_in(run, once=True):
+            for i, others, _ in alike_in(run, forest, once=True):
                 for j in others.tolist():
                     if groups[i] != groups[j]:
                         x, y = words(i), words(j)
-                        shared = len(x & y)
-                        if 100 * shared >= LINK_PERCENT * (len(x) + len(y) - shared):
+                        if forest.linked(len(x & y), len(x), len(y)):
                             found.append((ids[i], ids[j]))
                             groups[groups == groups[j]] = groups[i]
             if found:
@@ -282,8 +309,8 @@ def links_between_groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return dealt(with_text).select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``LINK_PERCENT`` percent alike."""
+def confirmed(pairs: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs whose full shingle sets are alike enough for a link."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(texts.join(stored(needed, "needed"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
@@ -295,8 +322,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 500)
                 ok = []
                 for x, y in zip(shingle_sets(part["text_a"]), shingle_sets(part["text_b"])):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    ok.append(100 * shared >= LINK_PERCENT * (len(x) + len(y) - shared))
+                    ok.append(forest.linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
                 yield part.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
@@ -309,33 +335,34 @@ def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int) -> DataFrame:
     """For each row of ``docs``: doc_id, n_shingles, component_id and kept.
 
-    Documents are linked when their sets of five-word shingles are 85 percent
-    alike; component_id is the smallest doc_id that links lead to.  Equal sets
+    Documents are linked when their sets of five-word shingles are at least
+    ``percent`` percent alike; component_id is the smallest doc_id that links lead to.  Equal sets
     are linked through one of them.  Of the others, each document is first
     compared with the ones most like it; then every possible link that would
     still join two groups is checked, so the groups are complete.  Null, empty
     and wordless texts have no shingles and stand alone.
     """
-    rows = stored(described(docs), "signatures")
+    forest = Forest.for_links(percent)
+    rows = stored(described(docs, forest), "signatures")
     classes = stored(rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_doc")), "classes")
     firsts = (
         rows.join(classes.select(F.col("first_doc").alias("doc_id"), F.col("set_key").alias("own_key")), "doc_id")
         .where(F.col("set_key") == F.col("own_key")).select("doc_id", "signature").dropDuplicates(["doc_id"])
     )
-    found = regions(stored(firsts, "firsts"))
+    found = regions(stored(firsts, "firsts"), forest)
     alone = found.withColumn("group", F.col("doc_id"))
-    links = stored(confirmed(stored(closest_pairs(alone), "pairs"), docs), "links")
+    links = stored(confirmed(stored(closest_pairs(alone, forest), "pairs"), docs, forest), "links")
     groups = linked_groups(links)
     grouped = stored(with_groups(found, groups), "grouped")
-    to_hubs = stored(hub_pairs(grouped, links), "hub-pairs")
+    to_hubs = stored(hub_pairs(grouped, links, forest), "hub-pairs")
     if to_hubs.take(1):
-        links = stored(links.union(confirmed(to_hubs, docs)), "hub-links")
+        links = stored(links.union(confirmed(to_hubs, docs, forest)), "hub-links")
         groups = linked_groups(links)
         grouped = stored(with_groups(found, groups), "regrouped")
-    more = stored(links_between_groups(grouped, docs), "more-links")
+    more = stored(links_between_groups(grouped, docs, forest), "more-links")
     groups = linked_groups(links.union(more)) if more.take(1) else groups
     components = stored(
         classes.join(groups, F.col("first_doc") == F.col("node"), "left").select("set_key", F.coalesce("group", "first_doc").alias("component_id")),
@@ -349,5 +376,5 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate group of every document; see ``near_copies``."""
-    return near_copies(load(spark, folder, "documents").select("doc_id", "text"))
+    """The near-duplicate group of every document, linked at 85 percent; see ``near_copies``."""
+    return near_copies(load(spark, folder, "documents").select("doc_id", "text"), 85)

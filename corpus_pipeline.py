@@ -36,8 +36,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    kept = near_copies(docs).where("kept").select("doc_id").distinct()
+    """Of each group of documents 80 percent alike or more, keep the one with the smallest id."""
+    kept = near_copies(docs, 80).where("kept").select("doc_id").distinct()
     return docs.join(stored(kept, "kept"), "doc_id", "left_semi").select(*docs.columns)
 
 

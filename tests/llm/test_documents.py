@@ -14,10 +14,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from assetrecon.llm.boilerplate import without_repeated_lines
 from assetrecon.llm.fingerprints import fingerprint, likeness, passage_digests
 from assetrecon.llm.language import fit_languages, with_language
-from assetrecon.llm.near_copies import RUN_ROWS, hub_pairs, links_between_groups, near_copies, shingle_sets, signature
+from assetrecon.llm.near_copies import RUN_ROWS, Forest, hub_pairs, links_between_groups, near_copies, shingle_sets, signature
 from assetrecon.llm.packing import cut_documents, packed, plan_packs, tokenizer_file
 from assetrecon.llm.secret_scan import masked, scan, with_secrets
 from assetrecon.llm.sharding import sharded
@@ -25,6 +26,7 @@ from assetrecon.llm.subwords import encoded
 from assetrecon.llm.toxicity import fit_severity, with_severity
 
 DOCS = "doc_id long, text string, source string, shard string"
+FOREST = Forest.for_links(85)
 
 
 def words(seed: int, n: int, letters: str = "abcdefgh") -> list[str]:
@@ -47,10 +49,10 @@ def nothing(spark):
 
 
 def test_near_copies_join_equal_and_similar_texts_only(docs, nothing):
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(docs, 85).collect()}
     assert [got[i][1] for i in range(10)] == [0, 0, 0, 3, 4, 4, 6, 7, 8, 9]
     assert got[0][0] == 196 and got[4][0] == 1 and got[6][0] == got[7][0] == 0
-    assert near_copies(nothing).count() == 0
+    assert near_copies(nothing, 85).count() == 0
 
 
 def test_a_group_whose_members_resemble_only_their_origin_is_found_whole(spark):
@@ -62,20 +64,28 @@ def test_a_group_whose_members_resemble_only_their_origin_is_found_whole(spark):
             own[at] = f"w{i}x{at}"
         texts.append(" ".join(own))
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r.component_id for r in near_copies(rows).collect()} == {0}
+    assert {r.component_id for r in near_copies(rows, 85).collect()} == {0}
+
+
+def test_copies_between_80_and_85_percent_alike_are_dropped_from_the_corpus(spark):
+    base = words(8, 204)
+    changed = [f"new{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(base)]  # 180 of 220 shingles are shared
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_copies(rows, 85).where("kept").count() == 2
+    assert [r.doc_id for r in keep_one_of_each_group(spark, rows, "").collect()] == [1]
 
 
 def test_links_are_found_across_a_region_of_many_runs(spark):
     base = words(4, 300)
     texts = {0: " ".join(base), 4 * RUN_ROWS: " ".join([*base[:150], "changed", *base[151:]])}
-    other = np.random.default_rng(0).integers(0, 1 << 16, (4 * RUN_ROWS + 1, 125)).astype(np.uint16)
+    other = np.random.default_rng(0).integers(0, 1 << 16, (4 * RUN_ROWS + 1, FOREST.values)).astype(np.uint16)
     rows = []
     for i, values in enumerate(other):
-        values = signature(next(shingle_sets(pa.array([texts[i]])))) if i in texts else values
+        values = signature(next(shingle_sets(pa.array([texts[i]]))), FOREST.values) if i in texts else values
         rows.append((1, i.to_bytes(4, "big"), i, values.tobytes(), i))
     region = spark.createDataFrame(rows, "region long, place binary, doc_id long, signature binary, group long")
     docs = spark.createDataFrame([(i, texts.get(i, f"other {i}")) for i in range(len(rows))], "doc_id long, text string")
-    assert [tuple(sorted(r)) for r in links_between_groups(region, docs).collect()] == [(0, 4 * RUN_ROWS)]
+    assert [tuple(sorted(r)) for r in links_between_groups(region, docs, FOREST).collect()] == [(0, 4 * RUN_ROWS)]
 
 
 def test_every_copy_in_a_star_of_many_runs_meets_its_origin(spark):
@@ -84,10 +94,10 @@ def test_every_copy_in_a_star_of_many_runs_meets_its_origin(spark):
         own = list(base)
         for at in random.Random(i).sample(range(0, 300, 6), 4) if i else ():
             own[at] = f"w{i}x{at}"
-        rows.append((1, i.to_bytes(4, "big"), i, signature(next(shingle_sets(pa.array([" ".join(own)])))).tobytes(), i))
+        rows.append((1, i.to_bytes(4, "big"), i, signature(next(shingle_sets(pa.array([" ".join(own)]))), FOREST.values).tobytes(), i))
     region = spark.createDataFrame(rows, "region long, place binary, doc_id long, signature binary, group long")
     links = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
-    assert {r.b for r in hub_pairs(region, links).where("a = 0").collect()} == set(range(1, len(rows)))
+    assert {r.b for r in hub_pairs(region, links, FOREST).where("a = 0").collect()} == set(range(1, len(rows)))
 
 
 def test_shards_are_even_gapless_and_reproducible(docs, nothing):
