@@ -16,7 +16,8 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -47,8 +48,8 @@ class Layer:
     """A text and, for each character, its first and end position in the document (None: the document itself)."""
 
     text: str
-    starts: list[int] | None = None
-    ends: list[int] | None = None
+    starts: Sequence[int] | None = None
+    ends: Sequence[int] | None = None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
@@ -68,40 +69,36 @@ def found_in(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def unescaped(layer: Layer) -> Iterator[Layer]:
-    """A layer for each run without white space that holds URL or Unicode escapes."""
-    done = 0
-    for first in ESCAPE.finditer(layer.text):
-        if first.start() < done:
-            continue
-        start, end = first.start(), first.end()
-        while start > done and not layer.text[start - 1].isspace():
-            start -= 1
-        while end < len(layer.text) and not layer.text[end].isspace():
-            end += 1
-        done = end
-        out, starts, ends = [], [], []
-
-        def put(text: str, spans: list[tuple[int, int]]) -> None:
-            out.append(text)
-            starts.extend(s for s, _ in spans)
-            ends.extend(e for _, e in spans)
-
-        at = start
-        for m in ESCAPE.finditer(layer.text, start, end):
-            put(layer.text[at : m.start()], [layer.span(i, i + 1) for i in range(at, m.start())])
-            if m[0][0] == "%":
-                text, i = bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace"), m.start()
-                spans = []
-                for c in text:
-                    width = 3 * len(c.encode()) if c != "�" else 3
-                    spans.append(layer.span(min(i, m.end() - 3), min(i + width, m.end())))
-                    i += width
-                put(text, spans)
-            else:
-                put(chr(int(m[0][2:], 16)), [layer.span(*m.span())])
-            at = m.end()
-        put(layer.text[at:end], [layer.span(i, i + 1) for i in range(at, end)])
-        yield Layer("".join(out), starts, ends)
+    """The whole layer with its URL and Unicode escapes decoded in place, if it holds any."""
+    if not ESCAPE.search(layer.text):
+        return
+    out, starts, ends, at = [], array("q"), array("q"), 0
+
+    def copy(start: int, end: int) -> None:
+        out.append(layer.text[start:end])
+        starts.extend(range(start, end) if layer.starts is None else layer.starts[start:end])
+        ends.extend(range(start + 1, end + 1) if layer.ends is None else layer.ends[start:end])
+
+    def put(text: str, spans: list[tuple[int, int]]) -> None:
+        out.append(text)
+        starts.extend(s for s, _ in spans)
+        ends.extend(e for _, e in spans)
+
+    for m in ESCAPE.finditer(layer.text):
+        copy(at, m.start())
+        if m[0][0] == "%":
+            text, i = bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace"), m.start()
+            spans = []
+            for c in text:
+                width = 3 * len(c.encode()) if c != "�" else 3
+                spans.append(layer.span(min(i, m.end() - 3), min(i + width, m.end())))
+                i += width
+            put(text, spans)
+        else:
+            put(chr(int(m[0][2:], 16)), [layer.span(*m.span())])
+        at = m.end()
+    copy(at, len(layer.text))
+    yield Layer("".join(out), starts, ends)
 
 
 def unpacked(data: bytes) -> bytes | None:

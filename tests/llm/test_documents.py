@@ -156,6 +156,14 @@ def test_secrets_are_found_through_layers_and_masked(docs):
     assert {r.spans for r in with_secrets(docs).collect()} == {""}
 
 
+def test_a_key_and_its_escaped_value_are_read_together():
+    # The credentials are made up for the test.
+    for hidden in ("token: abc%2Bdefgh1234", '"password": "ab\\u002Fcdefgh12', "secret = abcdefgh%2Bijklmnop"):
+        text = f"é before {hidden} after"
+        assert ("assign", text.index(hidden) + (hidden[0] == '"'), text.index(" after")) in scan(text)[1]
+        assert masked(text).endswith("[secret] after")
+
+
 def test_repeated_lines_stay_in_their_first_document(spark, nothing):
     rows = [(i, f"own {i}\nAll rights reserved.", f"s{i % 12}") for i in range(24)] + [(99, None, None), (100, "", "s1")]
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
