@@ -19,6 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ LEAST_VALUE = 8
 
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+")
 # One compressed layer may unpack to this many bytes; a larger one is counted as unopened.
 MOST_UNPACKED = 64 << 20
 
@@ -126,10 +129,34 @@ def readable(data: bytes) -> str | None:
     return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
+def encoded_runs(text: str) -> Iterator[tuple[str, Sequence[int]]]:
+    """What may be base64, and where each of its characters stands: every run alone, and wrapped lines joined.
+
+    Wrapped lines are equally long.  A shorter line after them may be their
+    end, and a line before them their beginning behind other text, or neither,
+    so they are joined with and without.
+    """
+    for m in BASE64.finditer(text):
+        yield m[0], range(*m.span())
+    for m in WRAPPED.finditer(text):
+        lines = [line.span() for line in BASE64_LINE.finditer(text, *m.span())]
+        width = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            end = first + 1
+            while end < len(lines) and width[end] == width[first]:
+                end += 1
+            if width[first] >= 16:
+                for a in range(max(first - 1, 0), first + 1):
+                    for b in range(end, end + 1 + (end < len(lines) and width[end] < width[first])):
+                        if b - a > 1:
+                            yield "".join(text[x:y] for x, y in lines[a:b]), array("q", chain.from_iterable(range(x, y) for x, y in lines[a:b]))
+            first = end
+
+
 def decoded(layer: Layer) -> Iterator[Layer | None]:
     """A layer for each base64 run that holds text or compressed text; None for one too large to open."""
-    for m in BASE64.finditer(layer.text):
-        run = m[0]
+    for run, places in encoded_runs(layer.text):
         if run[1:].islower() and run.isalpha():
             continue  # a long word: base64 text of this length without capitals and digits is next to impossible
         try:
@@ -143,14 +170,14 @@ def decoded(layer: Layer) -> Iterator[Layer | None]:
         if not (text := readable(plain)):
             continue
         if plain is not data:
-            start, end = layer.span(*m.span())
+            start, end = layer.span(places[0], places[-1] + 1)
             yield Layer(text, [start] * len(text), [end] * len(text))
             continue
         starts, ends, at = [], [], 0
         for c in text:
             width = len(c.encode())
             first, last = at * 4 // 3, -(-(at + width) * 4 // 3)
-            start, end = layer.span(m.start() + first, m.start() + min(last, len(run)))
+            start, end = layer.span(places[first], places[min(last, len(run)) - 1] + 1)
             starts.append(start)
             ends.append(end)
             at += width

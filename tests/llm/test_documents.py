@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import os
 import random
@@ -164,6 +165,17 @@ def test_a_key_and_its_escaped_value_are_read_together():
         assert masked(text).endswith("[secret] after")
 
 
+def test_secrets_in_wrapped_base64_are_found():
+    secret = "password=abc123456789"  # made up for the test
+    content = " ".join(words(9, 50)).encode() + b" " + secret.encode() + b" " + " ".join(words(10, 50)).encode()
+    across = b"x" * 50 + b" " + secret.encode() + b" end"  # a line of 76 holds 57 bytes
+    for data in (gzip.compress(content), bz2.compress(content), across):
+        for after in ("\nafter all", "after"):
+            text = "before\n" + base64.encodebytes(data).decode() + after
+            assert {kind for kind, _, _ in scan(text)[1]} == {"assign"}
+            assert masked(text).startswith("before\n") and masked(text).endswith(after)
+
+
 def test_repeated_lines_stay_in_their_first_document(spark, nothing):
     rows = [(i, f"own {i}\nAll rights reserved.", f"s{i % 12}") for i in range(24)] + [(99, None, None), (100, "", "s1")]
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
