@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
@@ -42,8 +43,13 @@ ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+")
-# One compressed layer may unpack to this many bytes; a larger one is counted as unopened.
-MOST_UNPACKED = 64 << 20
+# Compressed content is scanned in parts of this many bytes, each of which repeats the end of the one before.
+PART_BYTES = 64 << 20
+OVERLAP_BYTES = 16 << 20
+OPENERS = (
+    (b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x5e", zlib.decompressobj),
+    (b"x\x9c", zlib.decompressobj), (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor),
+)
 
 
 @dataclass
@@ -104,29 +110,42 @@ def unescaped(layer: Layer) -> Iterator[Layer]:
     yield Layer("".join(out), starts, ends)
 
 
-def unpacked(data: bytes) -> bytes | None:
-    """Compressed data opened, other data as it is, None if it unpacks to more than the limit."""
-    for magic, opener in (
-        (b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x5e", zlib.decompressobj),
-        (b"x\x9c", zlib.decompressobj), (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
-        (b"\xfd7zXZ", lzma.LZMADecompressor),
-    ):
-        if data.startswith(magic):
-            try:
-                out = opener().decompress(data, MOST_UNPACKED + 1)
-            except (zlib.error, OSError, ValueError, lzma.LZMAError):
-                return data
-            return out if len(out) <= MOST_UNPACKED else None
-    return data
+def unpacked(data: bytes) -> Iterator[bytes | None]:
+    """The content of compressed data in overlapping parts, through all its members; None where it is damaged.
+
+    Data that is not compressed gives nothing.
+    """
+    part, fresh = bytearray(), False
+    while opener := next((o for magic, o in OPENERS if data.startswith(magic)), None):
+        stream = opener()
+        try:
+            while not stream.eof and (out := stream.decompress(data, PART_BYTES - len(part))):
+                data = getattr(stream, "unconsumed_tail", b"")
+                part += out
+                fresh = True
+                if len(part) >= PART_BYTES:
+                    yield bytes(part)
+                    start = len(part) - OVERLAP_BYTES
+                    while part[start] & 0xC0 == 0x80 and start < len(part) - 1:
+                        start += 1  # not within a character
+                    del part[:start]
+                    fresh = False
+        except (zlib.error, OSError, ValueError, lzma.LZMAError):
+            if part:
+                yield None
+            break
+        data = stream.unused_data.lstrip(b"\0") if stream.eof else b""
+    if fresh:
+        yield bytes(part)
 
 
 def readable(data: bytes) -> str | None:
-    """The text in ``data``, if it is UTF-8 without control characters."""
+    """The text in ``data``, if it is UTF-8 without control characters; a full part may end within a character."""
     try:
-        text = data.decode()
+        text = codecs.utf_8_decode(data, "strict", len(data) < PART_BYTES)[0]
     except UnicodeDecodeError:
         return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
+    return text if "".join(text.split()).isprintable() else None
 
 
 def encoded_runs(text: str) -> Iterator[tuple[str, Sequence[int]]]:
@@ -155,7 +174,7 @@ def encoded_runs(text: str) -> Iterator[tuple[str, Sequence[int]]]:
 
 
 def decoded(layer: Layer) -> Iterator[Layer | None]:
-    """A layer for each base64 run that holds text or compressed text; None for one too large to open."""
+    """A layer for each base64 run that holds text or compressed text, or for each part of it; None for a damaged one."""
     for run, places in encoded_runs(layer.text):
         if run[1:].islower() and run.isalpha():
             continue  # a long word: base64 text of this length without capitals and digits is next to impossible
@@ -163,15 +182,13 @@ def decoded(layer: Layer) -> Iterator[Layer | None]:
             data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "==", altchars=b"-_" if "-" in run or "_" in run else None)
         except (binascii.Error, ValueError):
             continue
-        plain = unpacked(data)
-        if plain is None:
-            yield None
-            continue
-        if not (text := readable(plain)):
-            continue
-        if plain is not data:
-            start, end = layer.span(places[0], places[-1] + 1)
-            yield Layer(text, [start] * len(text), [end] * len(text))
+        start, end = layer.span(places[0], places[-1] + 1)
+        for part in unpacked(data):
+            if part is None:
+                yield None
+            elif text := readable(part):
+                yield Layer(text, [start] * len(text), [end] * len(text))
+        if not (text := readable(data)):
             continue
         starts, ends, at = [], [], 0
         for c in text:
@@ -185,15 +202,22 @@ def decoded(layer: Layer) -> Iterator[Layer | None]:
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], int]:
-    """(plain finds, all finds, layers left unopened) of a document; finds are (kind, start, end) in order."""
+    """(plain finds, all finds, damaged compressed layers) of a document; finds are (kind, start, end) in order."""
     order = lambda find: (find[1], KINDS.index(find[0]), find[2])
     plain = sorted(found_in(text), key=order)
     if not (ESCAPE.search(text) or BASE64.search(text)):
         return plain, plain, 0
     every, seen, unopened = set(plain), set(), 0
-    work = [Layer(text)]
+    # Layers are made one at a time, so that only one part of each compressed layer is in memory.
+    work = [iter([Layer(text)])]
     while work:
-        layer = work.pop()
+        layer = next(work[-1], work)
+        if layer is work:
+            work.pop()
+            continue
+        if layer is None:
+            unopened += 1
+            continue
         # A layer that unwraps to itself, or is reached twice in one place, is done.
         key = (layer.span(0, len(layer.text)) if layer.text else None, hashlib.sha256(layer.text.encode("utf-8", "replace")).digest())
         if not layer.text or key in seen:
@@ -201,12 +225,7 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
         seen.add(key)
         if layer.starts is not None:
             every.update((kind, *layer.span(start, end)) for kind, start, end in found_in(layer.text))
-        work.extend(unescaped(layer))
-        for inner in decoded(layer):
-            if inner is None:
-                unopened += 1
-            else:
-                work.append(inner)
+        work.append(chain(unescaped(layer), decoded(layer)))
     return plain, sorted(every, key=order), unopened
 
 
@@ -218,8 +237,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of every whole text: counts and checksum of the plain ones, and the spans of all.
 
     Spans are kind:start:end in code points, end exclusive, by start.  A null
-    or empty text has none.  ``unopened`` counts compressed layers that were
-    too large to scan.
+    or empty text has none.  ``unopened`` counts compressed layers that are
+    damaged and could be read only in part.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from assetrecon.llm.fingerprints import fingerprint, likeness, passage_digests
 from assetrecon.llm.language import fit_languages, with_language
 from assetrecon.llm.near_copies import RUN_ROWS, Forest, hub_pairs, links_between_groups, near_copies, shingle_sets, signature
 from assetrecon.llm.packing import cut_documents, packed, plan_packs, tokenizer_file
-from assetrecon.llm.secret_scan import masked, scan, with_secrets
+from assetrecon.llm.secret_scan import PART_BYTES, masked, scan, unpacked, with_secrets
 from assetrecon.llm.sharding import sharded
 from assetrecon.llm.subwords import encoded
 from assetrecon.llm.toxicity import fit_severity, with_severity
@@ -176,6 +176,14 @@ def test_secrets_in_wrapped_base64_are_found():
             assert masked(text).startswith("before\n") and masked(text).endswith(after)
 
 
+def test_compressed_content_of_any_size_and_all_its_members_are_scanned():
+    secret = b" password=abc123456789 "  # made up for the test
+    large = zlib.compress(b" " * (PART_BYTES - 10) + secret + b" " * 1000, 9)
+    assert [secret in part for part in unpacked(large)] == [False, True]
+    text = f"before {base64.b64encode(gzip.compress(b'first') + gzip.compress(secret)).decode().rstrip('=')} after"
+    assert [kind for kind, _, _ in scan(text)[1]] == ["assign"] and masked(text) == "before [secret] after"
+
+
 def test_repeated_lines_stay_in_their_first_document(spark, nothing):
     rows = [(i, f"own {i}\nAll rights reserved.", f"s{i % 12}") for i in range(24)] + [(99, None, None), (100, "", "s1")]
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
