@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS)
         spec = f.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer.shared(spec)
+        words = WordTokenizer(spec)
         for keys, texts in chunks(batches):
             ids, ends = words.encode(texts)
             rows, begin = [], 0

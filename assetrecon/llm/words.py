@@ -6,9 +6,7 @@ results are spread over its occurrences with array operations.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +14,6 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CHUNK_BYTES = 8 << 20
-REMEMBERED_WORDS = 600_000
 
 
 def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -30,28 +27,29 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterat
             end = max(at + 1, int(np.searchsorted(sizes, begun + most, side="right")))
             yield batch.column(0).slice(at, end - at), texts.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()  # the worker may idle while other stages need the memory
 
 
-def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words between blanks and line ends, each word's number in order, and the texts' ends there."""
     parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
     coded = parts.flatten().dictionary_encode()
     ends = np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64))
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False), ends
+    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), ends
 
 
-class Runs:
-    """A growing list of integer runs kept in flat arrays."""
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """As ``word_codes``, with the distinct words as strings."""
+    words, which, ends = word_codes(texts)
+    return words.to_pylist(), which, ends
 
-    def __init__(self) -> None:
-        self.values, self.firsts, self.lengths = np.zeros(1024, np.int32), np.zeros(1024, np.int64), np.zeros(1024, np.int64)
-        self.used = self.count = 0
 
-    def extend(self, values: np.ndarray, lengths: np.ndarray) -> None:
-        self.values = put(self.values, self.used, values)
-        self.firsts = put(self.firsts, self.count, self.used + np.cumsum(lengths) - lengths)
-        self.lengths = put(self.lengths, self.count, lengths)
-        self.used, self.count = self.used + len(values), self.count + len(lengths)
+class Runs:
+    """Runs of integers in flat arrays: all values, and each run's first place and length."""
+
+    def __init__(self, values: np.ndarray, lengths: np.ndarray):
+        self.values, self.lengths = values, lengths
+        self.firsts = np.cumsum(lengths) - lengths
 
     def joined(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs ``which`` one after another, and where each ends."""
@@ -62,91 +60,60 @@ class Runs:
         return self.values[at], ends
 
 
-def put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
-    """``array`` with ``values`` written at ``at``, doubled in size when full."""
-    if at + len(values) > len(array):
-        array = np.concatenate([array, np.zeros(at + len(values), array.dtype)])
-    array[at : at + len(values)] = values
-    return array
-
-
-# One word of letters that have a single lower-case form, with end marks: two parts that are encoded apart.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Letters that have a single lower-case form, and the marks that may end a word: two parts that are encoded apart.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a tokenizer that never joins across white space.
+    """Encodes texts word by word with a tokenizer whose words end in a piece marked ``</w>``.
 
-    ``encode_parts`` returns the ids of each string of a list.  With ``plain``
-    set, words are lower-cased and cut into letters and end marks first, which
-    suits tokenizers that do the same, and leaves fewer strings to encode.
+    Such a tokenizer lower-cases, never joins across white space and parts a
+    word from its end marks.  So the distinct words of a chunk are cut into
+    letters and marks, each distinct part is encoded once, and the ids are
+    spread over all places with array operations.  Nothing is kept from one
+    chunk to the next, so a worker's memory depends on the chunk size alone.
     """
 
-    _shared: dict[int, WordTokenizer] = {}
-
-    def __init__(self, encode_parts: Callable[[list[str]], list[list[int]]], plain: bool = False):
-        self.encode_parts, self.plain = encode_parts, plain
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.parts: dict[str, int] = {}
-        self.runs, self.part_runs = Runs(), Runs()
-
-    @classmethod
-    def shared(cls, spec: str) -> WordTokenizer:
-        """One per Python worker, so later tasks profit from words met before."""
-        if (own := cls._shared.get(hash(spec))) is None:
-            cls._shared = {hash(spec): (own := cls(word_end_encoder(spec), plain=True))}
-        return own
-
-    def learn(self, words: list[str]) -> None:
-        cut = [(w, "") for w in words]
-        if self.plain:
-            cut = [(m[1].lower(), m[2]) if (m := PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
-        new = list({x for pair in cut for x in pair if x not in self.parts})
-        self.parts.update(zip(new, range(self.part_runs.count, self.part_runs.count + len(new))))
-        ids = self.encode_parts(new)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.part_runs.extend(np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths)
-        self.known.update(zip(words, range(self.runs.count, self.runs.count + len(words))))
-        values, ends = self.part_runs.joined(np.array([self.parts[x] for pair in cut for x in pair], np.int64))
-        self.runs.extend(values, np.diff(ends[1::2], prepend=0))
+    together = 256
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids in one array, and where each text ends in it."""
-        words, which, ends = split_words(texts)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        if new := [w for w in words if w not in self.known]:
-            self.learn(new)
-        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        ids, word_ends = self.runs.joined(numbers[which])
-        return ids, np.concatenate([[0], word_ends])[ends]
+    def __init__(self, spec: str):
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-def word_end_encoder(spec: str, together: int = 256) -> Callable[[list[str]], list[list[int]]]:
-    """Encoder of strings for a tokenizer whose words end in a piece marked ``</w>``.
+    def letters(self, words: list[str]) -> Runs:
+        """Ids of words made of letters alone: many in one call, cut apart after the marked pieces."""
+        found = self.ids([" ".join(words[i : i + self.together]) for i in range(0, len(words), self.together)])
+        values = np.concatenate([*found, np.zeros(0, np.int32)])
+        return Runs(values, np.diff(np.flatnonzero(self.ends_word[values]) + 1, prepend=0))
 
-    Strings of letters alone are one word each, so many are encoded in one
-    call and cut apart after the marked pieces; the others go one by one.
-    """
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.encode_special_tokens = True
-    last = {i for piece, i in tokenizer.get_vocab().items() if piece.endswith("</w>")}
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_parts(parts: list[str]) -> list[list[int]]:
-        found = {}
-        simple = [p for p in parts if PLAIN_WORD.fullmatch(p) and p.isalpha()]
-        groups = [simple[i : i + together] for i in range(0, len(simple), together)]
-        for group, ids in zip(groups, encode([" ".join(g) for g in groups])):
-            cuts = [0, *(i + 1 for i, x in enumerate(ids) if x in last)]
-            found.update((p, ids[a:b]) for p, a, b in zip(group, cuts, cuts[1:]))
-        rest = [p for p in parts if p not in found]
-        found.update(zip(rest, encode(rest)))
-        return [found[p] for p in parts]
-
-    return encode_parts
+    def others(self, words: list[str]) -> Runs:
+        found = self.ids(words)
+        return Runs(np.concatenate([*found, np.zeros(0, np.int32)]), np.fromiter(map(len, found), np.int64, len(found)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in one array, and where each text ends in it."""
+        words, which, ends = word_codes(texts)
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]*$").to_numpy(zero_copy_only=False)
+        simple, other = words.filter(pa.array(plain)), words.filter(pa.array(~plain))
+        stems = pc.utf8_lower(pc.utf8_rtrim(simple, MARKS)).dictionary_encode()
+        marks = pc.replace_substring_regex(simple, f"^[{LETTERS}]+", "").dictionary_encode()
+        runs = [self.letters(stems.dictionary.to_pylist()), self.others(marks.dictionary.to_pylist()), self.others(other.to_pylist())]
+        parts = Runs(np.concatenate([r.values for r in runs]), np.concatenate([r.lengths for r in runs]))
+        after_stems = len(stems.dictionary)
+        after_marks = after_stems + len(marks.dictionary)
+        # Two parts for each plain word and one for each other.
+        sizes = np.where(plain, 2, 1)
+        order, first = np.empty(int(sizes.sum()), np.int64), np.cumsum(sizes) - sizes
+        order[first[plain]] = stems.indices.to_numpy(zero_copy_only=False)
+        order[first[plain] + 1] = after_stems + marks.indices.to_numpy(zero_copy_only=False)
+        order[first[~plain]] = after_marks + np.arange(len(other))
+        values, part_ends = parts.joined(order)
+        word_ends = np.concatenate([[0], part_ends])[first + sizes]
+        ids, at = Runs(values, np.diff(word_ends, prepend=0)).joined(which)
+        return ids, np.concatenate([[0], at])[ends]
