@@ -87,8 +87,9 @@ def without_repeated_lines(docs: DataFrame, site: str = "source", least_sites: i
         .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines"))
     )
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_lines", line_key(x)), F.lit(False)))
+    # Sorted by key at every size: the cut lines of a corpus have no bound that would allow a broadcast.
     return (
-        docs.join(stored(hits, "hits"), F.col("doc_id") == F.col("_doc"), "left")
+        docs.join(stored(hits, "hits").hint("merge"), F.col("doc_id") == F.col("_doc"), "left")
         .withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
         .withColumn("lines_removed", F.when(F.col("_kept").isNotNull(), F.size(F.split("text", "\n")) - F.size("_kept")).otherwise(0))
         .withColumn("text", F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text")))
