@@ -1,6 +1,6 @@
 """Exact nearest points without a cross join or a search radius.
 
-The points are laid out in nested square cells, each split eight by eight.
+The points are laid out in nested cells, each split eight by eight.
 Every query point starts at the outermost cell and follows, level by level,
 only the cells that can still hold its nearest point: those no farther than
 the farthest corner of its best cell.  A level is one equi-join on the parent
@@ -9,6 +9,8 @@ cell, so a query far away from everything costs as little as a near one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +27,22 @@ def distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
 
 
 def in_cells(points: DataFrame) -> DataFrame:
-    """``points`` (px, py) with their innermost cell in ``cx`` and ``cy``."""
-    west, south, east, north = points.agg(F.min("px"), F.min("py"), F.max("px"), F.max("py")).first()
-    side = max(east - west, north - south) if west is not None else 0.0
+    """``points`` (px, py) with their innermost cell in ``cx`` and ``cy``.
+
+    Cells are narrow around the median point and ever wider outwards, so a few
+    points far away don't push all others into a handful of cells.
+    """
+    quarters = [0.25, 0.5, 0.75]
+    found = points.agg(F.percentile_approx("px", quarters), F.percentile_approx("py", quarters)).first()
+    x, y = (q or [0.0] * 3 for q in found)
+    width = max(x[2] - x[0], y[2] - y[0]) or 1.0
     last = (1 << LEVELS * SPLIT_BITS) - 1
 
-    def cell(value: str, origin: float | None) -> Column:
-        if not side:
-            return F.lit(0).cast("long")
-        return F.least(F.floor((F.col(value) - origin) / side * (last + 1)), F.lit(last)).cast("long")
+    def cell(value: str, middle: float) -> Column:
+        place = F.atan((F.col(value) - middle) / width) / math.pi + 0.5
+        return F.least(F.floor(place * (last + 1)), F.lit(last)).cast("long")
 
-    return points.withColumns({"cx": cell("px", west), "cy": cell("py", south)})
+    return points.withColumns({"cx": cell("px", x[1]), "cy": cell("py", y[1])})
 
 
 def nearest_points(queries: DataFrame, points: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetrecon import schemas
-from assetrecon.functions.conform import parse_install_time
+from assetrecon.functions.conform import parse_install_time, to_double
 from assetrecon.functions.derive import (
     century_timestamp,
     event_timestamp_from_parts,
@@ -240,7 +240,7 @@ def pivot_attributes(spark: SparkSession, folder: str) -> DataFrame:
     j = m.join(attrs, F.rtrim(m["meter_no"]) == attrs["_mkey"], "left")
     return j.select(
         F.trim(F.col("meter_no")).alias("meter_no"),
-        F.col("multiplier_text").try_cast(T.DoubleType()).alias("multiplier"),
+        to_double(F.col("multiplier_text")).alias("multiplier"),
         "radio",
         "register",
     )
@@ -342,7 +342,9 @@ def with_reports(spark: SparkSession, name: str, cleaned: Cleaned) -> DataFrame:
 
 def clean_billing(spark: SparkSession, folder: str) -> DataFrame:
     """Billing rows fit for matching; the rows that are not go to problem reports."""
-    return with_reports(spark, "billing", clean.clean_billing(billing(spark, folder)))
+    # The rows kept and all reports read the extract, so it is computed once.
+    extract = TableStore(spark, work_root(spark, "cleanings", new_attempt_id()))("billing", billing(spark, folder))
+    return with_reports(spark, "billing", clean.clean_billing(extract))
 
 
 def clean_devices(spark: SparkSession, folder: str) -> DataFrame:

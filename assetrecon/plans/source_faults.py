@@ -35,13 +35,25 @@ def resent_records(feed: DataFrame) -> DataFrame:
         )
         .select("record_id", "r.*", "copies")
     )
-    # Undated records are neither earlier nor later than others.
-    device = Window.partitionBy("radio", "register", F.col("record_ts").isNull())
-    earlier = (F.rank().over(device.orderBy("record_ts")) - 1).cast("long")
-    compared = records.where("radio is not null").withColumns(
-        {"earlier_records": earlier, "_first": F.min(F.struct("record_ts", "record_id")).over(device)["record_id"]}
+    # Within a month records are ranked; earlier months come in as a count and a first record each.
+    device = ["radio", "register", "month"]
+    dated = records.where("radio is not null and record_ts is not null").withColumns(
+        {"register": F.coalesce("register", F.lit("")), "month": F.substring("record_ts", 1, 6)}
+    )
+    months = dated.groupBy(*device).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("record_ts", "record_id")).alias("first"))
+    so_far = Window.partitionBy("radio", "register").orderBy("month")
+    before = months.select(
+        *device, F.coalesce(F.sum("n").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.min("first").over(so_far)["record_id"].alias("_first"),
     )
-    alone = records.where("radio is null").withColumns(
+    within = F.rank().over(Window.partitionBy(*device).orderBy("record_ts")) - 1
+    compared = (
+        dated.withColumn("within", within).join(before, device)
+        .withColumns({"register": blank_to_null(F.col("register")), "earlier_records": F.col("before") + F.col("within")})
+        .drop("month", "within", "before")
+    )
+    # Undated records are neither earlier nor later than others.
+    alone = records.where("radio is null or record_ts is null").withColumns(
         {"earlier_records": F.lit(0).cast("long"), "_first": F.lit(None).cast("string")}
     )
     return (

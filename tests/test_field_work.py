@@ -6,7 +6,7 @@ import math
 import random
 
 import builders as b
-from assetrecon.operators.nearest import nearest_points
+from assetrecon.operators.nearest import in_cells, nearest_points
 from assetrecon.plans.field_work import coverage, nearest_candidate, swapped_pairs
 from assetrecon.plans.reconcile import reconcile
 
@@ -23,6 +23,13 @@ def test_nearest_points_equal_brute_force(spark):
     assert sorted(tuple(r)[:4] for r in found.collect()) == sorted(expected)
 
 
+def test_one_far_off_point_does_not_fill_cells(spark):
+    draw = random.Random(6)
+    points = [(draw.uniform(0, 1000), draw.uniform(0, 1000)) for _ in range(3000)] + [(1e12, -1e12)]
+    cells = in_cells(spark.createDataFrame(points, "px double, py double")).groupBy("cx", "cy").count()
+    assert max(r["count"] for r in cells.collect()) <= 3
+
+
 def test_nearest_candidate_ties_and_none(spark):
     devices = spark.createDataFrame([("A", "1", 0.0, 1.0), ("B", "2", 5000.0, 1.0)], "radio string, register string, x double, y double")
     schema = "service_id string, asset_object_id long, asset_x double, asset_y double"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from assetrecon.plans.source_faults import agreement_overlaps, change_history, event_sequence_faults, resent_records
 
@@ -26,6 +27,15 @@ def test_resent_records(spark):
     ]
 
 
+def test_records_of_one_radio_are_ranked_month_by_month(spark):
+    draw = random.Random(2)
+    stamps = [f"2026{draw.randrange(1, 5):02}{draw.randrange(1, 4):02}000000" for _ in range(60)]
+    feed = spark.createDataFrame([(f"r{i:02}", "A", None, t) for i, t in enumerate(stamps)], "record_id string, radio_id string, meter_number string, record_ts string")
+    first = min((t, f"r{i:02}") for i, t in enumerate(stamps))
+    want = [(f"r{i:02}", "A", None, t, 0, sum(s < t for s in stamps), first[1]) for i, t in enumerate(stamps) if t > first[0]]
+    assert rows(resent_records(feed)) == sorted(want, key=repr)
+
+
 def test_event_sequence_faults(spark):
     def event(meter, kind, month, day, time=80000):
         return (meter, kind, 1, 20, month, day, time)
