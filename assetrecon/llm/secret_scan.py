@@ -22,6 +22,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,11 @@ LEAST_VALUE = 8
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
-WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+")
+# Only where a run begins; from within one, every place would be tried up to its end.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+")
+# The shortest text that can hold a secret is a key, a sign and a value.
+TEXT = re.compile(r"[^\n]{14}")
+CONTROLS = dict.fromkeys([*range(9), 11, 12, *range(14, 32), 127], "\n")
 # Compressed content is scanned in parts of this many bytes, each of which repeats the end of the one before.
 PART_BYTES = 64 << 20
 OVERLAP_BYTES = 16 << 20
@@ -57,8 +62,8 @@ class Layer:
     """A text and, for each character, its first and end position in the document (None: the document itself)."""
 
     text: str
-    starts: Sequence[int] | None = None
-    ends: Sequence[int] | None = None
+    starts: array | None = None
+    ends: array | None = None
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
@@ -139,13 +144,21 @@ def unpacked(data: bytes) -> Iterator[bytes | None]:
         yield bytes(part)
 
 
+def unreadable(error: UnicodeError) -> tuple[str, int]:
+    return "\n" * (error.end - error.start), error.end
+
+
+codecs.register_error("unreadable", unreadable)
+
+
 def readable(data: bytes) -> str | None:
-    """The text in ``data``, if it is UTF-8 without control characters; a full part may end within a character."""
-    try:
-        text = codecs.utf_8_decode(data, "strict", len(data) < PART_BYTES)[0]
-    except UnicodeDecodeError:
-        return None
-    return text if "".join(text.split()).isprintable() else None
+    """The text in ``data``, with a line end for each control character and each byte that is no UTF-8.
+
+    So secrets are found between binary content, and every character keeps its
+    place.  None if no stretch of text is long enough for a secret.
+    """
+    text = data.decode("utf-8", "unreadable").translate(CONTROLS)
+    return text if TEXT.search(text) else None
 
 
 def encoded_runs(text: str) -> Iterator[tuple[str, Sequence[int]]]:
@@ -187,18 +200,18 @@ def decoded(layer: Layer) -> Iterator[Layer | None]:
             if part is None:
                 yield None
             elif text := readable(part):
-                yield Layer(text, [start] * len(text), [end] * len(text))
-        if not (text := readable(data)):
-            continue
-        starts, ends, at = [], [], 0
-        for c in text:
-            width = len(c.encode())
-            first, last = at * 4 // 3, -(-(at + width) * 4 // 3)
-            start, end = layer.span(places[first], places[min(last, len(run)) - 1] + 1)
-            starts.append(start)
-            ends.append(end)
-            at += width
-        yield Layer(text, starts, ends)
+                yield Layer(text, array("q", [start]) * len(text), array("q", [end]) * len(text))
+        if text := readable(data):
+            points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            after = np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))
+            before = np.concatenate([[0], after[:-1]])
+            at = np.asarray(places)
+            first, last = at[before * 4 // 3], at[np.minimum(-(-after * 4 // 3), len(run)) - 1]
+            if layer.starts is None:
+                starts, ends = first, last + 1
+            else:
+                starts, ends = np.frombuffer(layer.starts, np.int64)[first], np.frombuffer(layer.ends, np.int64)[last]
+            yield Layer(text, *(array("q", x.astype(np.int64).tobytes()) for x in (starts, ends)))
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], int]:

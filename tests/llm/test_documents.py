@@ -5,8 +5,12 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import io
 import os
 import random
+import string
+import tarfile
+import time
 import zlib
 from urllib.parse import quote
 
@@ -184,6 +188,71 @@ def test_compressed_content_of_any_size_and_all_its_members_are_scanned():
     assert [kind for kind, _, _ in scan(text)[1]] == ["assign"] and masked(text) == "before [secret] after"
 
 
+def test_secrets_between_binary_content_are_found():
+    secret = b"password=abc123456789"  # made up for the test
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w:gz") as tar:
+        entry = tarfile.TarInfo("settings")
+        entry.size = len(secret)
+        tar.addfile(entry, io.BytesIO(secret))
+    noise = bytes(random.Random(1).randrange(256) for _ in range(300))
+    for data in (packed.getvalue(), b"HOME=/\0" + secret + b"\0LANG=C\0", b"\x1b[31m" + secret + b"\x1b[0m", "né à ".encode("latin-1") + secret, noise + b"\n" + secret + b"\n" + noise):
+        text = f"é before {base64.b64encode(data).decode().rstrip('=')} after"
+        at = data.find(secret)
+        span = (9 + at * 4 // 3, 9 - (-(at + len(secret)) * 4 // 3)) if at >= 0 else (9, len(text) - 6)
+        assert scan(text)[1] == [("assign", *span)]
+
+
+def test_a_long_unbroken_run_takes_time_in_proportion():
+    data = np.random.default_rng(1).integers(0, 256, 1_500_000, np.uint8).tobytes()
+    text = base64.b64encode(data).decode()
+    begun = time.process_time()
+    scan(text)
+    assert time.process_time() - begun < 20  # two million characters; quadratic time would take over half an hour
+
+
+def test_plain_secrets_equal_a_plain_search():
+    rng = random.Random(12)
+    parts = ["password", "Secret", "api_key", "apikey", "TOKEN", '"', "'", " ", ":", "=", "AKIA", "ABCD1234", "0123456789abcdef", "xy", "é", "\n", "."]
+
+    def runs(text: str, letters: str, start: str, least: int) -> list[tuple[int, int]]:
+        found, at = [], 0
+        while at < len(text):
+            end = at + len(start) if text.startswith(start, at) else at
+            while end < len(text) and (end > at or not start) and text[end] in letters:
+                end += 1
+            if end - at >= max(least, 1):
+                found.append((at, end))
+            at = end if end > at else at + 1
+        return found
+
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 12)))  # made up for the test
+        want = {("access", *r) for r in runs(text, string.ascii_uppercase + string.digits, "AKIA", 16)}
+        want |= {("hex", *r) for r in runs(text, "0123456789abcdef", "", 32)}
+        at = 0
+        while at < len(text):
+            key = next((k for k in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at:].lower().startswith(k)), None)
+            end = at + len(key or "")
+            if key:
+                end += text[end : end + 1] in ("'", '"') and text[end : end + 1] != ""
+                end += len(text[end:]) - len(text[end:].lstrip(" "))
+                if text[end : end + 1] in (":", "=") and end < len(text):
+                    end += 1
+                    end += len(text[end:]) - len(text[end:].lstrip(" "))
+                    end += text[end : end + 1] in ("'", '"') and end < len(text)
+                    stop = end
+                    while stop < len(text) and text[stop] in string.ascii_letters + string.digits + "+/_.=-":
+                        stop += 1
+                    if stop - end >= 8:
+                        want.add(("assign", at, stop))
+                    if stop > end:
+                        at = stop
+                        continue
+            at += 1
+        assert set(scan(text)[0]) == want, text
+
+
 def test_repeated_lines_stay_in_their_first_document(spark, nothing):
     rows = [(i, f"own {i}\nAll rights reserved.", f"s{i % 12}") for i in range(24)] + [(99, None, None), (100, "", "s1")]
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
