@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
 from assetrecon.llm.boilerplate import without_repeated_lines
-from assetrecon.llm.fingerprints import fingerprint, likeness, passage_digests
+from assetrecon.llm.fingerprints import described, fingerprint, likeness, passages
 from assetrecon.llm.language import fit_languages, with_language
 from assetrecon.llm.near_copies import RUN_ROWS, Forest, hub_pairs, links_between_groups, near_copies, shingle_sets, signature
 from assetrecon.llm.packing import cut_documents, packed, plan_packs, tokenizer_file
@@ -262,15 +262,24 @@ def test_repeated_lines_stay_in_their_first_document(spark, nothing):
 
 
 def test_fingerprints_recover_the_likeness_of_versions(spark):
-    a, b = "\n".join(words(5, 90)), "\n".join(words(5, 90)[:60] + words(6, 50))
-    pairs = [(a, b), (a, a), (a, None), (None, ""), ("x", "y"), ("x\ny\nx", "y")]
-    rows = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)], "i int, a string, b string")
-    rows = rows.withColumn("x", passage_digests(F.col("a"))).withColumn("y", passage_digests(F.col("b")))
-    got = rows.select("i", likeness(F.col("x"), F.col("y")).alias("like"), (fingerprint(F.col("x")) == fingerprint(F.col("y"))).alias("same"))
-    for r in got.collect():
-        x, y = ({p for p in (t or "").split("\n") if p} for t in pairs[r.i])
-        assert r.like == pytest.approx(len(x & y) / len(x | y) if x | y else 1.0)
-        assert r.same == (x == y)
+    base = words(5, 120)
+    pairs = [(base, base[:60] + ["new"] + base[60:]), (base, base), (base, None), (None, []), (base, words(6, 150)), (["x"], ["y"]), (base[:9], base[:7] + ["new"]), (["y" * 5000], ["y" * 4000])]
+    rows = [(i, *(" ".join(t) if t is not None else None for t in pair)) for i, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "i int, a string, b string").select("i", *[described(F.col(c)).alias(c) for c in "ab"], *[passages(F.coalesce(c, F.lit(""))).alias(f"{c}_passages") for c in "ab"])
+    got = {r.i: r for r in table.select("*", likeness(F.col("a"), F.col("b")).alias("like"), (fingerprint(F.col("a")) == fingerprint(F.col("b"))).alias("same")).collect()}
+    for i, r in got.items():
+        a, b = set(r.a_passages), set(r.b_passages)
+        assert r.like == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+        assert r.same == (a == b)
+    assert got[0].like > 0.85 and got[6].like > 0.3 and got[7].like > 0.3
+
+
+def test_long_texts_are_compared_by_a_sample_in_proportion_to_their_length(spark):
+    base = words(11, 40_000)
+    texts = [(i, " ".join(base[:n]), " ".join(base[: 3 * n // 4] + words(i, n // 4))) for i, n in enumerate([20_000, 40_000, 3000, 900])]
+    table = spark.createDataFrame(texts, "i int, a string, b string").select(described(F.col("a")).alias("a"), described(F.col("b")).alias("b"))
+    for r in table.select("a", likeness(F.col("a"), F.col("b")).alias("like")).collect():
+        assert len(r.a.digests) < 100 and r.like == pytest.approx(0.6, abs=0.25)
 
 
 def test_languages_and_grades_are_learned(spark, docs):
