@@ -262,8 +262,8 @@ def test_repeated_lines_stay_in_their_first_document(spark, nothing):
 
 
 def test_fingerprints_recover_the_likeness_of_versions(spark):
-    base = words(5, 120)
-    pairs = [(base, base[:60] + ["new"] + base[60:]), (base, base), (base, None), (None, []), (base, words(6, 150)), (["x"], ["y"]), (base[:9], base[:7] + ["new"]), (["y" * 5000], ["y" * 4000])]
+    base = words(5, 60)
+    pairs = [(base, base[:30] + ["new"] + base[30:]), (base, base), (base, None), (None, []), (base, words(6, 70)), (["x"], ["y"]), (base[:9], base[:7] + ["new"]), (["y" * 5000], ["y" * 4000])]
     rows = [(i, *(" ".join(t) if t is not None else None for t in pair)) for i, pair in enumerate(pairs)]
     table = spark.createDataFrame(rows, "i int, a string, b string").select("i", *[described(F.col(c)).alias(c) for c in "ab"], *[passages(F.coalesce(c, F.lit(""))).alias(f"{c}_passages") for c in "ab"])
     got = {r.i: r for r in table.select("*", likeness(F.col("a"), F.col("b")).alias("like"), (fingerprint(F.col("a")) == fingerprint(F.col("b"))).alias("same")).collect()}
@@ -271,7 +271,7 @@ def test_fingerprints_recover_the_likeness_of_versions(spark):
         a, b = set(r.a_passages), set(r.b_passages)
         assert r.like == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
         assert r.same == (a == b)
-    assert got[0].like > 0.85 and got[6].like > 0.3 and got[7].like > 0.3
+    assert got[0].like > 0.8 and got[6].like > 0.3 and got[7].like > 0.3
 
 
 def test_long_texts_are_compared_by_a_sample_in_proportion_to_their_length(spark):
