@@ -22,6 +22,8 @@ from assetrecon.llm.words import WordTokenizer, chunks
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+# Text tokenized at once; ids and places of its tokens take some twenty times as much memory.
+CHUNK_BYTES = 4 << 20
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACES = "length long, first_row long, rows long, first_sequence long, offset long"
@@ -44,7 +46,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(spec)
-        for keys, texts in chunks(batches):
+        for keys, texts in chunks(batches, CHUNK_BYTES):
             ids, ends = words.encode(texts)
             rows, begin = [], 0
             for key, end in zip(keys.to_pylist(), ends.tolist()):

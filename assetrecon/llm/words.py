@@ -6,6 +6,7 @@ results are spread over its occurrences with array operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,16 @@ from tokenizers import Tokenizer
 CHUNK_BYTES = 8 << 20
 
 
+def release_memory() -> None:
+    """Give back what this worker no longer needs: it lives on while other stages run beside it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
     """(first column, text column) in runs of about ``most`` bytes of text; a null text is empty."""
+    release_memory()
     for batch in batches:
         texts = pc.fill_null(batch.column(1), "")
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -27,7 +36,7 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterat
             end = max(at + 1, int(np.searchsorted(sizes, begun + most, side="right")))
             yield batch.column(0).slice(at, end - at), texts.slice(at, end - at)
             at = end
-    pa.default_memory_pool().release_unused()  # the worker may idle while other stages need the memory
+    release_memory()
 
 
 def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
