@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CHUNK_BYTES = 8 << 20
+# Text worked on at once: what its words need in memory is some twenty times as much.
+CHUNK_BYTES = 4 << 20
 
 
 def release_memory() -> None:
