@@ -26,11 +26,15 @@ from pyspark.sql import functions as F
 from assetrecon.llm.grams import mixed
 from assetrecon.llm.groups import linked_groups
 from assetrecon.llm.tables import load, stored
-from assetrecon.llm.words import chunks
+from assetrecon.llm.words import chunks, release_memory, stretches, text_bytes
 
 WORDS = 5
 CLOSEST = 8
 RUN_ROWS = 1500
+# A row that brings its text counts as one more for each so many bytes, which bounds what a cell holds.
+BYTES_PER_ROW = 32 << 10
+# Text of pairs that is compared at once.
+PAIR_BYTES = 2 << 20
 # So many groups of a region longer than a run send their best linked document to all its rows.
 HUBS = 4
 FACTORS = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -91,6 +95,10 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(shingle)
 
 
+def shared_members(x: np.ndarray, y: np.ndarray) -> int:
+    return len(np.intersect1d(x, y, assume_unique=True))
+
+
 def signature(shingles: np.ndarray, values: int, part: int = 4096) -> np.ndarray:
     """16 bits of the smallest hash under each of the first ``values`` hash functions."""
     least = np.full(values, np.iinfo(np.uint64).max, np.uint64)
@@ -166,16 +174,18 @@ def in_order(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def dealt(rows: DataFrame) -> DataFrame:
+def dealt(rows: DataFrame, weight: str = "1") -> DataFrame:
     """``rows`` dealt into cells of about ``RUN_ROWS`` at most, in which any two rows of a region and different groups meet.
 
-    A cell's number replaces the region.  A longer region's rows are dealt
-    into blocks, and those outside its largest group into blocks of their own;
-    each block of the one kind shares a cell with each of the other.  Regions
-    of one group have nothing left to compare and are left out.
+    ``weight`` says how many rows each one counts for.  A cell's number
+    replaces the region.  A longer region's rows are dealt into blocks, and
+    those outside its largest group into blocks of their own; each block of the
+    one kind shares a cell with each of the other.  Regions of one group have
+    nothing left to compare and are left out.
     """
-    groups = rows.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
+    groups = rows.groupBy("region", "group").agg(F.sum(F.expr(weight)).alias("n"))
     sizes = groups.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
+    sizes = stored(sizes, "region-sizes")  # so that the join below meets plain shuffles, which Spark splits where a region is large
     block = RUN_ROWS // 2
     blocks, outer = F.ceil(F.col("n") / block), F.ceil((F.col("n") - F.col("main.n")) / block)
     zero = F.lit(0).cast("long")
@@ -224,6 +234,12 @@ def alike_in(run: pd.DataFrame, forest: Forest, once: bool = False) -> Iterator[
             yield i, others, equal[others]
 
 
+def first_shared_tree(values: np.ndarray, others: np.ndarray, forest: Forest) -> np.ndarray:
+    """The first tree in which each of ``others`` has the same leading values as ``values``; the tree count if none."""
+    same = (others == values).reshape(len(others), forest.trees, forest.depth).all(axis=2)
+    return np.where(same.any(axis=1), same.argmax(axis=1), forest.trees)
+
+
 def closest_pairs(rows: DataFrame, forest: Forest) -> DataFrame:
     """Pairs (a, b) of each document with the ``CLOSEST`` most like it in each of its runs."""
 
@@ -235,6 +251,7 @@ def closest_pairs(rows: DataFrame, forest: Forest) -> DataFrame:
                 found.append(np.column_stack([np.minimum(ids[i], ids[others]), np.maximum(ids[i], ids[others])]))
             if found:
                 yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+        release_memory()
 
     return in_order(rows).select("region", "doc_id", "group", "signature").mapInPandas(pair, "a long, b long").distinct()
 
@@ -245,7 +262,7 @@ def hub_pairs(rows: DataFrame, links: DataFrame, forest: Forest) -> DataFrame:
     An original with very many copies is not in a run with each of them; this
     joins most of them to it at once, which leaves few rows to compare in full.
     """
-    long = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > RUN_ROWS).select("region")
+    long = stored(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > RUN_ROWS).select("region"), "long-regions")
     linked = links.select(F.col("a").alias("doc_id")).union(links.select("b")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
     best = (
         rows.join(long, "region").join(linked, "doc_id")
@@ -260,6 +277,7 @@ def hub_pairs(rows: DataFrame, links: DataFrame, forest: Forest) -> DataFrame:
             x, y = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(len(frame), forest.values) for c in ("signature", "hub_signature"))
             close = frame[(x == y).sum(axis=1) >= forest.least_equal]
             yield pd.DataFrame({"a": close[["doc_id", "hub"]].min(axis=1), "b": close[["doc_id", "hub"]].max(axis=1)})
+        release_memory()
 
     return met.mapInPandas(pair, "a long, b long").distinct()
 
@@ -272,6 +290,7 @@ def contested(rows: DataFrame, forest: Forest) -> DataFrame:
             places = [np.append(others, i) for i, others, _ in alike_in(run, forest, once=True)]
             if places:
                 yield pd.DataFrame({"doc_id": run["doc_id"].to_numpy()[np.unique(np.concatenate(places))]})
+        release_memory()
 
     return dealt(rows).select("region", "doc_id", "group", "signature").mapInPandas(find, "doc_id long").distinct()
 
@@ -281,7 +300,8 @@ def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> Da
 
     Only contested documents bring their texts, and every possible link among
     them is checked where they meet, so no pairs are written out.  Two groups
-    that a cell has joined are not compared any further there.
+    that a cell has joined are not compared any further there, and two
+    documents that share several regions are compared in the first tree's only.
     """
     left = stored(contested(rows, forest), "contested")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -290,23 +310,29 @@ def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> Da
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in cells_of(frames):
             ids, groups, sets, found = run["doc_id"].to_numpy(), run["group"].to_numpy().copy(), {}, []
+            values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), forest.values)
+            common = (values == values[0]).all(axis=0).reshape(forest.trees, forest.depth).all(axis=1)
 
-            def words(i: int) -> set[int]:
+            def words(i: int) -> np.ndarray:
                 if i not in sets:
-                    sets[i] = set(next(shingle_sets(pa.array([run["text"].iloc[i]]))).tolist())
+                    sets[i] = next(shingle_sets(pa.array([run["text"].iloc[i]])))
                 return sets[i]
 
             for i, others, _ in alike_in(run, forest, once=True):
+                if common.any():  # else two regions' numbers are equal by chance
+                    others = others[first_shared_tree(values[i], values[others], forest) == common.argmax()]
                 for j in others.tolist():
                     if groups[i] != groups[j]:
                         x, y = words(i), words(j)
-                        if forest.linked(len(x & y), len(x), len(y)):
+                        if forest.linked(shared_members(x, y), len(x), len(y)):
                             found.append((ids[i], ids[j]))
                             groups[groups == groups[j]] = groups[i]
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
+        release_memory()
 
-    return dealt(with_text).select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
+    weight = f"1 + octet_length(text) div {BYTES_PER_ROW}"
+    return dealt(with_text, weight).select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
@@ -318,12 +344,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at, length in stretches(text_bytes(batch["text_a"]) + text_bytes(batch["text_b"]), PAIR_BYTES):
+                part = batch.slice(at, length)
                 ok = []
                 for x, y in zip(shingle_sets(part["text_a"]), shingle_sets(part["text_b"])):
-                    ok.append(forest.linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
+                    ok.append(forest.linked(shared_members(x, y), len(x), len(y)))
                 yield part.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+        release_memory()
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 

@@ -25,18 +25,26 @@ def release_memory() -> None:
         trim(0)
 
 
+def text_bytes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def stretches(sizes: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """(begin, length) of consecutive rows whose ``sizes`` add up to ``most`` at most; a larger row stands alone."""
+    sums, at = np.cumsum(sizes), 0
+    while at < len(sums):
+        end = max(at + 1, int(np.searchsorted(sums, (sums[at - 1] if at else 0) + most, side="right")))
+        yield at, end - at
+        at = end
+
+
 def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
     """(first column, text column) in runs of about ``most`` bytes of text; a null text is empty."""
     release_memory()
     for batch in batches:
         texts = pc.fill_null(batch.column(1), "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-        at = 0
-        while at < len(texts):
-            begun = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, begun + most, side="right")))
-            yield batch.column(0).slice(at, end - at), texts.slice(at, end - at)
-            at = end
+        for at, length in stretches(text_bytes(texts), most):
+            yield batch.column(0).slice(at, length), texts.slice(at, length)
     release_memory()
 
 
