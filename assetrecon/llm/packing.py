@@ -44,7 +44,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(spec)
-        for keys, texts in chunks(batches):
+        for keys, texts in chunks(batches, words.chunk_bytes):
             ids, ends = words.encode(texts)
             rows, begin = [], 0
             for key, end in zip(keys.to_pylist(), ends.tolist()):

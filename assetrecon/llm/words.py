@@ -7,6 +7,7 @@ results are spread over its occurrences with array operations.
 from __future__ import annotations
 
 import ctypes
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,8 +94,12 @@ class WordTokenizer:
     """
 
     together = 256
+    # Text encoded at once: larger chunks need more memory and save no time.
+    chunk_bytes = 2 << 20
 
     def __init__(self, spec: str):
+        # Spark runs a task per core; the library's own threads would only hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
