@@ -37,6 +37,7 @@ BYTES_PER_ROW = 32 << 10
 PAIR_BYTES = 2 << 20
 # So many groups of a region longer than a run send their best linked document to all its rows.
 HUBS = 4
+CELL_ROWS = "region long, doc_id long, group long, signature binary"
 FACTORS = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -67,6 +68,12 @@ class Forest:
         p = self.percent / 100
         return self.values * p - 4.75 * math.sqrt(self.values * p * (1 - p))
 
+    @property
+    def likely_equal(self) -> float:
+        """Five of six links have at least so many equal signature values."""
+        p = self.percent / 100
+        return self.values * p - math.sqrt(self.values * p * (1 - p))
+
     def linked(self, shared: int, x: int, y: int) -> bool:
         """Whether sets of ``x`` and ``y`` members, ``shared`` of them in both, are alike enough."""
         return 100 * shared >= self.percent * (x + y - shared)
@@ -197,7 +204,11 @@ def dealt(rows: DataFrame, weight: str = "1") -> DataFrame:
         F.array_distinct(F.concat(as_member, F.coalesce(as_outer, F.array().cast("array<bigint>"))))
     )
     others = [c for c in rows.columns if c not in ("region", "place")]
-    return rows.join(sizes, "region").select(F.explode(cells).alias("region"), *others).repartition("region").sortWithinPartitions("region")
+    return rows.join(sizes, "region").select(F.explode(cells).alias("region"), *others)
+
+
+def by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("region").sortWithinPartitions("region")
 
 
 def cells_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,17 +251,33 @@ def first_shared_tree(values: np.ndarray, others: np.ndarray, forest: Forest) ->
     return np.where(same.any(axis=1), same.argmax(axis=1), forest.trees)
 
 
+def own_tree(values: np.ndarray, forest: Forest) -> int | None:
+    """The first tree whose leading values all rows share; None where two regions' numbers are equal by chance."""
+    common = (values == values[0]).all(axis=0).reshape(forest.trees, forest.depth).all(axis=1)
+    return int(common.argmax()) if common.any() else None
+
+
 def closest_pairs(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Pairs (a, b) of each document with the ``CLOSEST`` most like it in each of its runs."""
+    """Pairs (a, b) that probably link documents: in each run as few as join those most like each other.
+
+    Documents that share several regions are paired in the first tree's only.
+    """
 
     def pair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in runs(frames):
-            ids, found = run["doc_id"].to_numpy(), []
+            run = run.sort_values("doc_id")  # the same choice in every tree
+            ids, joined, found = run["doc_id"].to_numpy(), np.arange(len(run)), []
+            values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), forest.values)
+            tree = own_tree(values, forest)
             for i, others, equal in alike_in(run, forest):
-                others = others[np.argsort(-equal, kind="stable")[:CLOSEST]]
-                found.append(np.column_stack([np.minimum(ids[i], ids[others]), np.maximum(ids[i], ids[others])]))
+                others = others[np.argsort(-equal, kind="stable")[: min(CLOSEST, int((equal >= forest.likely_equal).sum()))]]
+                for j in others.tolist():
+                    if joined[i] != joined[j]:
+                        joined[joined == joined[j]] = joined[i]
+                        if tree is None or first_shared_tree(values[i], values[j : j + 1], forest)[0] == tree:
+                            found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
             if found:
-                yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                yield pd.DataFrame(found, columns=["a", "b"])
         release_memory()
 
     return in_order(rows).select("region", "doc_id", "group", "signature").mapInPandas(pair, "a long, b long").distinct()
@@ -283,35 +310,47 @@ def hub_pairs(rows: DataFrame, links: DataFrame, forest: Forest) -> DataFrame:
 
 
 def contested(rows: DataFrame, forest: Forest) -> DataFrame:
-    """The documents that may still be linked with one of another group."""
+    """The rows of each cell that may still be linked with one of another group there.
+
+    Documents that share several regions are compared in the first tree's only.
+    """
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in cells_of(frames):
-            places = [np.append(others, i) for i, others, _ in alike_in(run, forest, once=True)]
+            values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), forest.values)
+            tree, places = own_tree(values, forest), []
+            for i, others, _ in alike_in(run, forest, once=True):
+                if tree is not None:
+                    others = others[first_shared_tree(values[i], values[others], forest) == tree]
+                if len(others):
+                    places.append(np.append(others, i))
             if places:
-                yield pd.DataFrame({"doc_id": run["doc_id"].to_numpy()[np.unique(np.concatenate(places))]})
+                yield run.iloc[np.unique(np.concatenate(places))]
         release_memory()
 
-    return dealt(rows).select("region", "doc_id", "group", "signature").mapInPandas(find, "doc_id long").distinct()
+    return by_cell(dealt(rows).select("region", "doc_id", "group", "signature")).mapInPandas(find, CELL_ROWS)
 
 
 def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
     """Confirmed links (a, b) that join different groups.
 
-    Only contested documents bring their texts, and every possible link among
-    them is checked where they meet, so no pairs are written out.  Two groups
-    that a cell has joined are not compared any further there, and two
-    documents that share several regions are compared in the first tree's only.
+    Only contested documents bring their texts, and only to the cells where
+    they are contested; every possible link is checked there, so no pairs are
+    written out.  Two groups that a cell has joined are not compared any
+    further there.
     """
     left = stored(contested(rows, forest), "contested")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    with_text = stored(rows.join(stored(texts, "texts"), "doc_id"), "contested-rows")
+    texts = stored(texts.withColumn("octets", F.octet_length("text")), "texts")
+    # Cells with long texts are dealt out once more.
+    cells = dealt(left.join(texts.select("doc_id", "octets"), "doc_id"), f"1 + octets div {BYTES_PER_ROW}").drop("octets")
+    with_text = by_cell(stored(cells, "text-cells").join(texts.drop("octets"), "doc_id"))
 
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in cells_of(frames):
             ids, groups, sets, found = run["doc_id"].to_numpy(), run["group"].to_numpy().copy(), {}, []
             values = np.frombuffer(b"".join(run["signature"]), np.uint16).reshape(len(run), forest.values)
-            common = (values == values[0]).all(axis=0).reshape(forest.trees, forest.depth).all(axis=1)
+            tree = own_tree(values, forest)
 
             def words(i: int) -> np.ndarray:
                 if i not in sets:
@@ -319,8 +358,8 @@ def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> Da
                 return sets[i]
 
             for i, others, _ in alike_in(run, forest, once=True):
-                if common.any():  # else two regions' numbers are equal by chance
-                    others = others[first_shared_tree(values[i], values[others], forest) == common.argmax()]
+                if tree is not None:
+                    others = others[first_shared_tree(values[i], values[others], forest) == tree]
                 for j in others.tolist():
                     if groups[i] != groups[j]:
                         x, y = words(i), words(j)
@@ -331,8 +370,7 @@ def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> Da
                 yield pd.DataFrame(found, columns=["a", "b"])
         release_memory()
 
-    weight = f"1 + octet_length(text) div {BYTES_PER_ROW}"
-    return dealt(with_text, weight).select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
+    return with_text.select("region", "doc_id", "group", "signature", "text").mapInPandas(link, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
