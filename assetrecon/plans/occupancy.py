@@ -45,8 +45,10 @@ def events_with_holder(meters: DataFrame, events: DataFrame, agreements: DataFra
         .join(present, "meter_no").where("event_at >= installed_at").withColumn("day", F.to_date("event_at"))
     )
     named = holders.select("customer_id", trimmed_text(F.col("name")).alias("customer_name"))
+    # Agreements get their names first: events that nobody held have no customer, and would all meet in one task.
+    held = held_periods(agreements).join(named, "customer_id", "left")
     return (
-        join_periods(since, held_periods(agreements), SERVICE, "day").join(named, "customer_id", "left")
+        join_periods(since, held, SERVICE, "day")
         .select("meter_no", *SERVICE, "event_type", "event_at", "reading", "customer_id", "customer_name").distinct()
     )
 

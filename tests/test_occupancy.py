@@ -88,3 +88,21 @@ def test_readings_go_to_the_holder_of_their_day(spark):
     assert {tuple(r) for r in periods} == {
         (7, "WA", None, day(2022, 1, 1), 1), (7, "WA", day(2022, 1, 1), None, 2), (8, "WA", None, None, 0),
     }
+
+
+def test_events_that_nobody_held_do_not_meet_by_their_missing_customer(spark):
+    meters = spark.createDataFrame([("M1", 7, "WA", "A")], METERS)
+    events = spark.createDataFrame([("M1", "S", 1, 20, 1, 1, 80000, None)], EVENTS)
+    agreements = spark.createDataFrame([agreement(1, "A", dt.date(2021, 1, 1), None)], AGREEMENTS)
+    holders = spark.createDataFrame([(1, "Ann")], "customer_id long, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = events_with_holder(meters, events, agreements, holders)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # A plan names the last join first: customers are looked up for agreements, before events come in.
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert "_stretch" in joins[0] and any("customer_id" in line.split("], [")[0] for line in joins[1:])
+    assert [(r.customer_id, r.customer_name) for r in found.collect()] == [(None, None)]
