@@ -277,9 +277,16 @@ def test_fingerprints_recover_the_likeness_of_versions(spark):
 def test_long_texts_are_compared_by_a_sample_in_proportion_to_their_length(spark):
     base = words(11, 40_000)
     texts = [(i, " ".join(base[:n]), " ".join(base[: 3 * n // 4] + words(i, n // 4))) for i, n in enumerate([20_000, 40_000, 3000, 900])]
-    table = spark.createDataFrame(texts, "i int, a string, b string").select(described(F.col("a")).alias("a"), described(F.col("b")).alias("b"))
-    for r in table.select("a", likeness(F.col("a"), F.col("b")).alias("like")).collect():
-        assert len(r.a.digests) < 100 and r.like == pytest.approx(0.6, abs=0.25)
+    # One word differs in the middle of a long text.
+    texts.append((9, " ".join(base[:20_000]), " ".join(base[:10_000] + ["new"] + base[10_001:20_000])))
+    table = spark.createDataFrame(texts, "i int, a string, b string").select(
+        "i", *[described(F.col(c)).alias(c) for c in "ab"], *[F.array_distinct(passages(F.col(c))).alias(f"{c}_passages") for c in "ab"]
+    )
+    same = (fingerprint(F.col("a")) == fingerprint(F.col("b"))).alias("same")
+    for r in table.select("*", likeness(F.col("a"), F.col("b")).alias("like"), same).collect():
+        a, b = set(r.a_passages), set(r.b_passages)
+        assert len(r.a.digests) == len(a) and r.like == pytest.approx(len(a & b) / len(a | b)) and not r.same
+        assert r.like == pytest.approx(0.6, abs=0.25) if r.i < 9 else 0.99 < r.like < 1
 
 
 def test_languages_and_grades_are_learned(spark, docs):
