@@ -34,16 +34,18 @@ def _same(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -
     return cond
 
 
-def match_on_both_keys(billing: DataFrame, devices: DataFrame, how: str = "inner") -> DataFrame:
+def match_on_both_keys(billing: DataFrame, devices: DataFrame, how: str = "inner", found: str | None = None) -> DataFrame:
     """Billing rows paired with devices agreeing on register and radio (null-safe).
 
     Returns billing's columns followed by the device's install time,
     coordinates and grid point.  With ``how='left'`` unmatched billing rows
-    keep null device columns.
+    keep null device columns, and ``found`` names a column that tells whether
+    there is a device.
     """
-    d = _devices(devices)
+    d = _devices(devices).withColumn(_DEVICE_PREFIX + "found", F.lit(True))
     cond = _same(billing, d, [("register", _DEVICE_PREFIX + "register"), ("radio", _DEVICE_PREFIX + "radio")])
-    return billing.join(d, cond, how).select(*billing.columns, *schemas.DEVICE_CARRIED)
+    told = [F.col(_DEVICE_PREFIX + "found").isNotNull().alias(found)] if found else []
+    return billing.join(d, cond, how).select(*billing.columns, *schemas.DEVICE_CARRIED, *told)
 
 
 def conflicts(billing: DataFrame, devices: DataFrame, on: str, differs: str) -> DataFrame:

@@ -57,12 +57,24 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def duplicates(df: DataFrame, key: str) -> DataFrame:
-    """Every row whose ``key`` value occurs more than once, all members of each group."""
-    dups = duplicate_keys(df, key)
+def duplicates(df: DataFrame, key: str, repeated: DataFrame | None = None) -> DataFrame:
+    """Every row whose ``key`` value occurs more than once, all members of each group.
+
+    ``repeated`` may hold the stored :func:`duplicate_keys`, so that they are not counted again.
+    """
+    dups = duplicate_keys(df, key) if repeated is None else repeated
     return df.join(dups, df[key].eqNullSafe(dups["_dup_key"]), "left_semi")
 
 
+def without_duplicates(df: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """Rows whose ``key`` value is none of the stored :func:`duplicate_keys`.
+
+    These are few as a rule, and Spark then sends them to the rows instead of
+    moving every row to its key.
+    """
+    return df.join(repeated, df[key].eqNullSafe(repeated["_dup_key"]), "left_anti")
+
+
 def keep_unique(df: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` value occurs exactly once; every member of a duplicate group goes.
 

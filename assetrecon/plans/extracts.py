@@ -136,8 +136,16 @@ def service_extract(
     account, service point, radio and register attributes, decoded place and
     make, and every customer whose agreement for the service is in force on
     ``as_of``.  Text is trimmed, '' becomes null and identical rows collapse.
+
+    Meters meet their attributes first.  Then everything is dealt out by
+    location, so that no join moves the meters again and the long addresses
+    never move after they are attached, not even to collapse identical rows.
     """
-    meters = filter_in_service(meter_master).withColumn("_mkey", text_key(F.col("meter_no")))
+    meters = filter_in_service(meter_master).select(
+        "meter_no", "location_id", "service_type", "meter_size", "seq_no", "make_code",
+        century_timestamp(F.col("install_cc"), F.col("install_yy"), F.col("install_mm"), F.col("install_dd")).alias("install_date"),
+        text_key(F.col("meter_no")).alias("_mkey"),
+    )
     premise = premise_address.select(F.col("location_id").alias("_pa_loc"), *ADDRESS_PARTS)
     account = utility_account.select(
         F.col("location_id").alias("_ua_loc"), "cycle", "route", "jurisdiction", "rate_class"
@@ -147,15 +155,15 @@ def service_extract(
     makes = _codes(code_value, rules.MAKE_CODES, "meter_make", "_mk_code")
     in_force = agreements_in_force(service_agreement, as_of, statuses)
     holders = account_holder.select(F.col("customer_id").alias("_h_cid"), F.col("name"))
+    customers = in_force.join(holders, in_force["customer_id"] == holders["_h_cid"], "left").select("_ag_loc", "_ag_svc", "name")
 
-    j = meters.join(premise, meters["location_id"] == premise["_pa_loc"], "left")
+    j = meters.join(attrs, "_mkey", "left").drop("_mkey").repartition("location_id")
+    j = _join_service_point(j, service_point.repartition("location_id"))
+    j = _join_agreements(j, customers.repartition("_ag_loc"))
     j = j.join(account, j["location_id"] == account["_ua_loc"], "left")
-    j = _join_service_point(j, service_point)
-    j = j.join(attrs, "_mkey", "left")
+    j = j.join(premise, j["location_id"] == premise["_pa_loc"], "left")
     j = j.join(places, text_key(j["place_code"]) == places["_pl_code"], "left")
     j = j.join(makes, text_key(j["make_code"]) == makes["_mk_code"], "left")
-    j = _join_agreements(j, in_force)
-    j = j.join(holders, j["customer_id"] == holders["_h_cid"], "left")
 
     out = j.select(
         service_id(F.col("location_id"), F.col("service_type"), F.col("seq_no")).alias("service_id"),
@@ -167,9 +175,7 @@ def service_extract(
         F.col("seq_no"),
         joined_address([F.col(p) for p in ADDRESS_PARTS]).alias("address"),
         to_long(F.trim(F.col("cycle"))).alias("cycle"),
-        century_timestamp(F.col("install_cc"), F.col("install_yy"), F.col("install_mm"), F.col("install_dd")).alias(
-            "install_date"
-        ),
+        F.col("install_date"),
         F.concat(F.trim(F.col("cycle")), F.lit("-"), F.trim(F.col("route"))).alias("cycle_route"),
         F.col("meter_make"),
         F.col("radio"),
@@ -247,10 +253,11 @@ def _inventory_rows(
     styles = _codes(code_value, rules.STYLE_CODES, "meter_style", "_st_code")
     in_force = agreements_in_force(service_agreement, as_of, statuses)
 
-    j = meters.join(purchases, "_mkey", "left").join(attrs, "_mkey", "left").join(events, "_mkey", "left")
+    # Agreements come first, while the rows are narrow.
+    j = _join_agreements(meters, in_force)
+    j = j.join(purchases, "_mkey", "left").join(attrs, "_mkey", "left").join(events, "_mkey", "left")
     j = j.join(makes, text_key(j["make_code"]) == makes["_mk_code"], "left")
     j = j.join(styles, text_key(j["style_code"]) == styles["_st_code"], "left")
-    j = _join_agreements(j, in_force)
     return j.select(
         F.trim(F.col("meter_no")).alias("meter_no"),
         F.col("customer_id"),

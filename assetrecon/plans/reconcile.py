@@ -19,25 +19,24 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assetrecon import schemas
 from assetrecon.functions.geo import STATE_PLANE_FEET, LambertZone
 from assetrecon.operators import changes, match
 from assetrecon.operators.apply import apply_plan
-from assetrecon.operators.quality import first_per_key
+from assetrecon.operators.quality import duplicates, first_per_key
 from assetrecon.plans.clean import Cleaned, clean_assets, clean_billing, clean_devices, public_reports
 
 Materialize = Callable[[str, DataFrame], DataFrame]
+SERVICE_COLUMNS = schemas.BILLING_COLUMNS + schemas.DEVICE_CARRIED
+METER_COLUMNS = schemas.BILLING_MATCH_COLUMNS + schemas.DEVICE_CARRIED
 
 
 class EmptyBillingError(RuntimeError):
     """Raised instead of applying a plan made from an empty billing extract."""
 
 
-def _as_is(name: str, df: DataFrame) -> DataFrame:
-    return df
-
-
 def require_rows(df: DataFrame, what: str = "billing") -> None:
     """Fail unless ``df`` has at least one row (reads at most one row)."""
     if df.limit(1).count() == 0:
@@ -48,9 +47,11 @@ class Reconciliation:
     """Every intermediate table, report and change set of one run, built on first use.
 
     Tables are lazy DataFrames; asking for one builds only the plan it needs.
-    ``materialize`` is applied to the frames that many reports share (the
-    clean sets and the matches): pass a writer that stores them
-    in the run folder to compute each of them once and cut the lineage.
+    ``materialize`` is applied to the frames that many reports share: pass a
+    writer that stores them in the run folder to compute each of them once and
+    cut the lineage.  It stores the repeated keys, the clean devices and one
+    table of all services with their device and asset; everything else is then
+    a selection from these.  ``billing`` should be a stored table as well.
     """
 
     def __init__(
@@ -60,7 +61,7 @@ class Reconciliation:
         assets: DataFrame,
         zone: LambertZone = STATE_PLANE_FEET,
         missing: str = "zero",
-        materialize: Materialize = _as_is,
+        materialize: Materialize | None = None,
     ) -> None:
         self.billing = billing
         self.devices = devices
@@ -69,67 +70,119 @@ class Reconciliation:
         self.missing = missing
         self.materialize = materialize
 
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        return self.materialize(name, df) if self.materialize else df
+
     # cleaning
     @cached_property
     def clean_billing(self) -> Cleaned:
-        cleaned = clean_billing(self.billing)
-        cleaned.kept = self.materialize("clean_billing", cleaned.kept)
-        return cleaned
+        return clean_billing(self.billing, store=self.materialize)
 
     @cached_property
     def clean_devices(self) -> Cleaned:
-        cleaned = clean_devices(self.devices, zone=self.zone, missing=self.missing)
-        cleaned.kept = self.materialize("clean_devices", cleaned.kept)
+        cleaned = clean_devices(self.devices, zone=self.zone, missing=self.missing, store=self.materialize)
+        cleaned.kept = self._stored("clean_devices", cleaned.kept)
         return cleaned
 
     @cached_property
     def clean_assets(self) -> Cleaned:
-        cleaned = clean_assets(self.assets)
-        cleaned.kept = self.materialize("clean_assets", cleaned.kept)
-        return cleaned
+        return clean_assets(self.assets, store=self.materialize)
 
     # matching billing and devices
     @cached_property
     def first_per_service(self) -> DataFrame:
-        return first_per_key(self.billing.select(*schemas.BILLING_COLUMNS), "service_id")
+        billing = self.billing.select(*schemas.BILLING_COLUMNS)
+        if not self.materialize:
+            return first_per_key(billing, "service_id")
+        # Only services on several rows need a choice.
+        service = self.clean_billing.service
+        several = duplicates(billing, "service_id", service.repeated)
+        return service.among(billing).unionByName(first_per_key(several, "service_id"))
+
+    @cached_property
+    def _with_devices(self) -> DataFrame:
+        return match.match_on_both_keys(self.first_per_service, self.clean_devices.kept, how="left", found="has_device")
+
+    @cached_property
+    def _services_and_assets(self) -> DataFrame:
+        """Every service with its device next to the clean asset of the same id; either side may be missing."""
+        services, assets = self._with_devices.withColumn("in_billing", F.lit(True)), self.clean_assets.kept
+        same = services["service_id"].eqNullSafe(assets["asset_service_id"])
+        return self._stored("services_and_assets", services.join(assets, same, "full"))
+
+    @cached_property
+    def _clean_services(self) -> DataFrame:
+        """The stored services whose billing row is clean."""
+        return self.clean_billing.among(self._services_and_assets.where("in_billing"))
+
+    @cached_property
+    def _without_device(self) -> DataFrame:
+        """Clean billing rows that can conflict with a device or match none.
+
+        Radios and registers are unique among clean billing rows and among
+        clean devices, so a row and a device that match share no key with others.
+        """
+        if not self.materialize:
+            return self.clean_billing.kept
+        return self._clean_services.where("not has_device").select(*schemas.BILLING_MATCH_COLUMNS)
+
+    @cached_property
+    def _without_meter(self) -> DataFrame:
+        """Clean devices that can conflict with a billing row or match none; see above."""
+        devices, meters = self.clean_devices.kept, self.clean_billing.kept
+        if not self.materialize:
+            return devices
+        meters = meters.select(F.col("radio").alias("_radio"), F.col("register").alias("_register"))
+        same = devices["radio"].eqNullSafe(meters["_radio"]) & devices["register"].eqNullSafe(meters["_register"])
+        return self._stored("devices_without_meter", devices.join(meters, same, "left_anti"))
 
     @cached_property
     def matched_meters(self) -> DataFrame:
-        return match.match_on_both_keys(self.clean_billing.kept, self.clean_devices.kept)
+        if not self.materialize:
+            return match.match_on_both_keys(self.clean_billing.kept, self.clean_devices.kept)
+        return self._clean_services.where("has_device").select(*METER_COLUMNS)
 
     @cached_property
     def billing_with_devices(self) -> DataFrame:
-        joined = match.match_on_both_keys(self.first_per_service, self.clean_devices.kept, how="left")
-        return self.materialize("billing_with_devices", joined)
+        services = self._services_and_assets.where("in_billing") if self.materialize else self._with_devices
+        return services.select(*SERVICE_COLUMNS)
 
     @cached_property
     def radio_conflicts(self) -> DataFrame:
-        return match.conflicts(self.clean_billing.kept, self.clean_devices.kept, on="register", differs="radio")
+        return match.conflicts(self._without_device, self._without_meter, on="register", differs="radio")
 
     @cached_property
     def register_conflicts(self) -> DataFrame:
-        return match.conflicts(self.clean_billing.kept, self.clean_devices.kept, on="radio", differs="register")
+        return match.conflicts(self._without_device, self._without_meter, on="radio", differs="register")
 
     @cached_property
     def unmatched_billing(self) -> DataFrame:
-        return match.unmatched_on_any(self.clean_billing.kept, self.clean_devices.kept, ["radio", "register"])
+        return match.unmatched_on_any(self._without_device, self._without_meter, ["radio", "register"])
 
     @cached_property
     def unmatched_devices(self) -> DataFrame:
-        return match.unmatched_on_any(self.clean_devices.kept, self.clean_billing.kept, ["radio", "register"])
+        return match.unmatched_on_any(self._without_meter, self.clean_billing.kept, ["radio", "register"])
 
     # matching the layer
     @cached_property
     def matched_to_target(self) -> DataFrame:
-        return self.materialize("matched_to_target", match.match_target(self.billing_with_devices, self.clean_assets.kept))
+        if not self.materialize:
+            return match.match_target(self.billing_with_devices, self.clean_assets.kept)
+        both = self._services_and_assets.where("in_billing and asset_service_id is not null")
+        return both.select(*SERVICE_COLUMNS, *schemas.ASSET_COLUMNS)
 
     @cached_property
     def source_only(self) -> DataFrame:
-        return self.materialize("source_only", match.only_in(self.matched_meters, self.assets, "service_id", "asset_service_id"))
+        meters = self.matched_meters
+        if self.materialize:
+            meters = self._clean_services.where("has_device and asset_service_id is null").select(*METER_COLUMNS)
+        return self._stored("source_only", match.only_in(meters, self.assets, "service_id", "asset_service_id"))
 
     @cached_property
     def target_only(self) -> DataFrame:
-        return self.materialize("target_only", match.only_in(self.clean_assets.kept, self.billing_with_devices, "asset_service_id", "service_id"))
+        if not self.materialize:
+            return match.only_in(self.clean_assets.kept, self.billing_with_devices, "asset_service_id", "service_id")
+        return self._services_and_assets.where("in_billing is null").select(*schemas.ASSET_COLUMNS)
 
     # planning
     @cached_property
@@ -182,7 +235,7 @@ def reconcile(
     assets: DataFrame,
     zone: LambertZone = STATE_PLANE_FEET,
     missing: str = "zero",
-    materialize: Materialize = _as_is,
+    materialize: Materialize | None = None,
 ) -> Reconciliation:
     """Clean, match and plan.  Returns every table of the run, lazily."""
     return Reconciliation(billing, devices, assets, zone=zone, missing=missing, materialize=materialize)

@@ -56,7 +56,6 @@ REQUIRED_SNAPSHOTS = ("billing", "devices", "assets")
 # Independent writes of a run submitted at once (reports, snapshots).
 PARALLEL_WRITES = 8
 CLEAN_SETS = ("clean_billing", "clean_devices", "clean_assets")
-MATCHES = ("matched_to_target", "source_only", "target_only")
 
 
 def report_folder(folder: str, group: str, name: str) -> str:
@@ -75,7 +74,7 @@ class TableStore:
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(self.folder, "tables", name)
         obs = Observation(f"table_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path, compression="zstd")
         self.rows[name] = int(obs.get.get("rows", 0))
         return self.spark.read.parquet(path)
 
@@ -95,12 +94,16 @@ def write_all(tasks: dict[str, Callable[[], int]], workers: int = PARALLEL_WRITE
 
 
 def save_snapshots(inputs: dict[str, DataFrame], folder: str) -> dict[str, int]:
-    """Write each input as header CSV under ``folder/inputs``; returns rows per snapshot."""
+    """Write each input as gzipped header CSV under ``folder/inputs``; returns rows per snapshot.
+
+    A text file with line breaks in its values is read as a whole either way,
+    so compressing it costs readers nothing.
+    """
     tasks = {}
     for name, df in inputs.items():
         cols = [f.name for f in SNAPSHOT_SCHEMAS[name].fields]
         path = os.path.join(folder, "inputs", name)
-        tasks[name] = lambda df=df, cols=cols, path=path, name=name: write_csv(df.select(*cols), path, f"snap_{name}")
+        tasks[name] = lambda df=df, cols=cols, path=path, name=name: write_csv(df.select(*cols), path, f"snap_{name}", "gzip")
     return write_all(tasks)
 
 
@@ -272,14 +275,12 @@ def execute_run(
 
     written = write_all({name: (lambda name=name: typed(name)) for name in saved})
     recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
-    # The clean sets are independent; store them side by side, then the matches that need them.
-    write_all({name: (lambda name=name: len(getattr(recon, name).reports)) for name in CLEAN_SETS})
-    recon.billing_with_devices
-    write_all({name: (lambda name=name: len(getattr(recon, name).columns)) for name in MATCHES})
+    # The clean sets are independent; what they need is stored side by side, then the match that they share.
+    clean = write_all({name: (lambda name=name: getattr(recon, name).kept.count()) for name in CLEAN_SETS})
     reports = write_reports(spark, recon, stored["inventory"], folder)
 
     audit_rows = [(n, written[n]) for n in ("billing", "inventory", "devices", "assets")]
-    audit_rows += [(n, store.rows[n]) for n in CLEAN_SETS]
+    audit_rows += [(n, clean[n]) for n in CLEAN_SETS]
     audit_rows += [(r.report, r.rows) for r in reports.collect()]
     audit = spark.createDataFrame(audit_rows, "name string, rows bigint")
 

@@ -43,7 +43,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, name: str | None = None) -> int:
+def write_csv(df: DataFrame, path: str, name: str | None = None, compression: str = "none") -> int:
     """Write ``df`` as header CSV to a new folder and return the rows written.
 
     The count is observed during the write, so the data is computed once.
@@ -51,7 +51,7 @@ def write_csv(df: DataFrame, path: str, name: str | None = None) -> int:
     """
     obs = Observation(name or f"rows_{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    observed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path, compression=compression)
     return int(obs.get.get("rows", 0))
 
 
