@@ -3,8 +3,8 @@
 The points are laid out in nested cells, each split eight by eight.
 Every query point starts at the outermost cell and follows, level by level,
 only the cells that can still hold its nearest point: those no farther than
-the farthest corner of its best cell.  A level is one equi-join on the parent
-cell, so a query far away from everything costs as little as a near one.
+the farthest corner of its best cell so far.  A level is one equi-join on the
+parent cell, so a query far away from everything costs as little as a near one.
 """
 
 from __future__ import annotations
@@ -45,16 +45,22 @@ def in_cells(points: DataFrame) -> DataFrame:
     return points.withColumns({"cx": cell("px", x[1]), "cy": cell("py", y[1])})
 
 
-def nearest_points(queries: DataFrame, points: DataFrame) -> DataFrame:
+def nearest_points(queries: DataFrame, points: DataFrame, known: str | None = None) -> DataFrame:
     """For each distinct (x, y) of ``queries``: the (px, py) of ``points`` at the least distance, ties kept.
 
+    ``known`` names a column of ``queries`` with the distance to one of the
+    points, whichever; nothing farther away is then looked at.
     Returns x, y, px, py and ``distance``; all coordinates must be finite.
     ``points`` is read once per level, so pass a stored table.  Without any
     point the result is empty.
     """
     placed = in_cells(points.select("px", "py").distinct())
     each = Window.partitionBy("x", "y")
-    open_cells = queries.select("x", "y").distinct().withColumns({"in_x": F.lit(0).cast("long"), "in_y": F.lit(0).cast("long")})
+    reach = F.min(known) if known else F.min(F.lit(float("inf")))
+    open_cells = queries.groupBy("x", "y").agg(reach.alias("bound")).withColumns(
+        {"in_x": F.lit(0).cast("long"), "in_y": F.lit(0).cast("long")}
+    )
+    near = F.col("closest") <= F.col("bound") + ROUNDING
     for level in range(1, LEVELS + 1):
         inner = SPLIT_BITS * (LEVELS - level)
         cells = (
@@ -74,13 +80,20 @@ def nearest_points(queries: DataFrame, points: DataFrame) -> DataFrame:
         )
         open_cells = (
             open_cells.join(cells, ["in_x", "in_y"])
-            .select("x", "y", "cx", "cy", closest.alias("closest"), F.min(farthest).over(each).alias("bound"))
-            .where(F.col("closest") <= F.col("bound") + ROUNDING)
-            .select("x", "y", F.col("cx").alias("in_x"), F.col("cy").alias("in_y"))
+            .select("x", "y", "cx", "cy", "bound", closest.alias("closest"), farthest.alias("farthest"))
+            # What the outer cells rule out is dropped before cells of one query meet.
+            .where(near)
+            .withColumn("bound", F.least("bound", F.min("farthest").over(each)))
+            .where(near)
+            .select("x", "y", F.col("cx").alias("in_x"), F.col("cy").alias("in_y"), "bound")
         )
     found = open_cells.join(placed.withColumnsRenamed({"cx": "in_x", "cy": "in_y"}), ["in_x", "in_y"])
     return (
-        found.select("x", "y", "px", "py", distance(F.col("x"), F.col("y"), F.col("px"), F.col("py")).alias("distance"))
+        found.select(
+            "x", "y", "px", "py", "bound", distance(F.col("x"), F.col("y"), F.col("px"), F.col("py")).alias("distance")
+        )
+        .where(F.col("distance") <= F.col("bound") + ROUNDING)
+        .drop("bound")
         .withColumn("_least", F.min("distance").over(each))
         .where(F.col("distance") == F.col("_least"))
         .drop("_least")

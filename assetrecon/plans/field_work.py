@@ -17,10 +17,19 @@ from assetrecon.session import work_root
 from assetrecon.sources.snapshots import new_attempt_id
 
 
-def stored_run(spark: SparkSession, folder: str) -> tuple[Reconciliation, TableStore]:
-    """The reconciliation of a folder whose shared tables are stored once, and their store."""
+def stored_run(spark: SparkSession, folder: str, services: bool = False) -> tuple[Reconciliation, TableStore]:
+    """The reconciliation of a folder whose shared tables are stored once, and their store.
+
+    The table of all ``services`` is stored for reports that read it several
+    times.  Others read it once, and then only the columns that they need move.
+    """
     store = TableStore(spark, work_root(spark, "field_work", new_attempt_id()))
-    return reconcile(jobs.billing(spark, folder), jobs.devices(spark, folder), jobs.assets(spark, folder), materialize=store), store
+    billing = store("billing", jobs.billing(spark, folder))
+
+    def shared(name: str, df: DataFrame) -> DataFrame:
+        return store(name, df) if services or name != "services_and_assets" else df
+
+    return reconcile(billing, jobs.devices(spark, folder), jobs.assets(spark, folder), materialize=shared), store
 
 
 def placed(*columns: str) -> Column:
@@ -80,8 +89,9 @@ def swapped_pairs(services: DataFrame) -> DataFrame:
     and asset_y.  Services that share one asset point are never a pair.
     """
     own = distance(F.col("x"), F.col("y"), F.col("asset_x"), F.col("asset_y"))
-    nearest = nearest_points(services, services.select(F.col("asset_x").alias("px"), F.col("asset_y").alias("py")))
-    astray = services.withColumn("own_ft", own).join(nearest, ["x", "y"]).where("own_ft > distance")
+    services = services.withColumn("own_ft", own)
+    points = services.select(F.col("asset_x").alias("px"), F.col("asset_y").alias("py"))
+    astray = services.join(nearest_points(services, points, known="own_ft"), ["x", "y"]).where("own_ft > distance")
     columns = ["service_id", "asset_x", "asset_y", "px", "py", "own_ft", "distance"]
     a = astray.select(*columns).toDF("service_a", "ax", "ay", "bx", "by", "a_own_ft", "a_other_ft")
     b = astray.select(*columns).toDF("service_b", "bx", "by", "ax", "ay", "b_own_ft", "b_other_ft")
@@ -92,7 +102,7 @@ def swapped_pairs(services: DataFrame) -> DataFrame:
 
 def coverage_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """How far billing, devices and the asset layer agree on each reading route."""
-    return coverage(stored_run(spark, folder)[0])
+    return coverage(stored_run(spark, folder, services=True)[0])
 
 
 def locate_unmatched_devices(spark: SparkSession, folder: str) -> DataFrame:

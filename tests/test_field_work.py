@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 import math
 import random
 
@@ -53,3 +54,10 @@ def test_coverage(spark):
     layer = b.assets(spark, [b.asset_from_billing(bills[0], 1, customer_name="ROE, RICHARD"), b.asset_from_billing(bills[2], 3)])
     found = coverage(reconcile(b.billing(spark, bills), devices, layer))
     assert sorted((tuple(r) for r in found.collect()), key=repr) == [("07-0001", 2, 2, 1, 1, 1, 1), (None, 1, 0, 0, 1, 0, 0)]
+
+
+def test_a_known_distance_changes_no_nearest_point(spark):
+    points = [(float(i * 37 % 101), float(i * 53 % 97)) for i in range(60)]
+    queries = [(x + 3.0, y - 2.0, 13.0**0.5) for x, y in points]
+    near = spark.createDataFrame(queries, "x double, y double, own double"), spark.createDataFrame(points, "px double, py double")
+    assert Counter(nearest_points(*near, known="own").collect()) == Counter(nearest_points(*near).collect())
