@@ -550,8 +550,9 @@ def sync_asset_layer(spark: SparkSession, folder: str) -> DataFrame:
 def replan_after_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Planning again against the applied layer with the same billing and devices: expected empty."""
     result = live_run(spark, folder)
-    stored = load_snapshots(spark, result.source)
-    return reconcile(stored["billing"], stored["devices"], result.layer).plan()
+    saved = load_snapshots(spark, result.source)
+    store = TableStore(spark, work_root(spark, "replans", new_attempt_id()))
+    return reconcile(store("billing", saved["billing"]), store("devices", saved["devices"]), result.layer, materialize=store).plan()
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:

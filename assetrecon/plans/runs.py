@@ -2,11 +2,12 @@
 
 A run writes everything under ``<root>/run_date=<day>/attempt=<id>/``:
 
-* ``inputs/<name>/`` - header-CSV snapshots of billing, inventory, devices and
+* ``inputs/<name>/`` - gzipped header-CSV snapshots of billing, inventory, devices and
   assets; the run plans from these, so a replay of the same snapshots gives
   the same change set;
 * ``tables/<name>/`` - Parquet copies of the inputs and of the frames many
-  reports share (clean sets, matches), written once to cut the lineage;
+  reports share (repeated keys, clean devices, services with their device and
+  asset), written once to cut the lineage;
 * ``reports/report_group=<group>/report=<name>/`` - the 37 reports, empty ones
   with a header only;
 * ``audit/`` - the 44 row counts; ``plan/`` - the change set;
@@ -275,7 +276,7 @@ def execute_run(
 
     written = write_all({name: (lambda name=name: typed(name)) for name in saved})
     recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
-    # The clean sets are independent; what they need is stored side by side, then the match that they share.
+    # The clean sets are independent; what they need is stored side by side.
     clean = write_all({name: (lambda name=name: getattr(recon, name).kept.count()) for name in CLEAN_SETS})
     reports = write_reports(spark, recon, stored["inventory"], folder)
 
