@@ -3,8 +3,8 @@
 Rows are dealt into buckets by key, and each bucket gets a checksum of its
 rows.  Buckets stand in two levels: the second is computed only below first
 level buckets that differ, and whole rows are compared only below differing
-second level ones.  So two nearly equal snapshots are scanned, but hardly
-anything of them is shuffled.
+second level ones.  Bitmaps tell every task which these are, so two nearly equal
+snapshots are scanned, but hardly anything of them is shuffled.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buckets of the first level, and below each of its buckets.
-TOP, BELOW = 4096, 4096
+from assetrecon.operators.bitmaps import placed_bits, with_marks
 
 
 def _hashed(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    spread = F.pmod(F.xxhash64(key), F.lit(TOP * BELOW))
     # Hashing passes over nulls, so their places are hashed as well.
     row = F.xxhash64(*(F.col(c).isNull() for c in columns), *columns)
-    return df.select("*", F.floor(spread / BELOW).alias("_top"), (spread % BELOW).alias("_low"), row.alias("_row"))
+    return placed_bits(df.withColumn("_row", row), key)
 
 
 def _differing(older: DataFrame, newer: DataFrame, buckets: Sequence[str]) -> DataFrame:
@@ -47,12 +45,12 @@ def snapshot_diff(older: DataFrame, newer: DataFrame, key: str, columns: Sequenc
     with equal rows only, so they are added or removed, never changed.
     """
     keyed = [_hashed(df.select(*columns).where(F.col(key).isNotNull()), key, columns) for df in (older, newer)]
-    # At most as many rows as there are first level buckets.
-    top = F.broadcast(_differing(*keyed, ["_top"]))
-    keyed = [df.join(top, "_top", "left_semi") for df in keyed]
-    low = _differing(*keyed, ["_top", "_low"])
+    # A first level bucket is a bitmap, and its bits are those of the second level.
+    top = F.broadcast(_differing(*keyed, ["_bitmap"]))
+    keyed = [df.join(top, "_bitmap", "left_semi") for df in keyed]
+    low = _differing(*keyed, ["_bitmap", "_bit"])
     old, new = (
-        df.join(low, ["_top", "_low"], "left_semi").select(F.col(key).alias("_key"), F.struct(*columns).alias(name))
+        with_marks(df, low, "_differs").where("_differs").select(F.col(key).alias("_key"), F.struct(*columns).alias(name))
         for df, name in zip(keyed, ("older", "newer"))
     )
     changed = F.array_compact(F.array(*[F.when(~F.col(f"older.{c}").eqNullSafe(F.col(f"newer.{c}")), F.lit(c)) for c in columns]))

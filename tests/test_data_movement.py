@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from assetrecon.operators.snapshot_diff import snapshot_diff
 from assetrecon.plans import jobs
 from assetrecon.plans.clean import clean_billing
 from assetrecon.plans.reconcile import reconcile
@@ -31,6 +32,27 @@ def _inputs(spark):
     return billing(spark, bills), devices(spark, feed), assets(spark, layer)
 
 
+def bytes_moved(df):
+    """Runs ``df`` with no table small enough to be sent around, and returns the bytes that its shuffles wrote."""
+    spark, settings = df.sparkSession, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        query = df.select("*")._jdf.queryExecution()
+        query.toRdd().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+    def written(node):
+        metric = node.metrics().get("shuffleBytesWritten")
+        children = node.children()
+        return (metric.get().value() if metric.isDefined() else 0) + sum(written(children.apply(i)) for i in range(children.size()))
+
+    return written(query.executedPlan())
+
+
 def test_a_stored_run_reports_the_rows_of_a_lazy_one(spark, scratch):
     lazy = reconcile(*_inputs(spark))
     stored = reconcile(*_inputs(spark), materialize=TableStore(spark, scratch))
@@ -60,3 +82,12 @@ def test_input_snapshots_are_compressed(spark, scratch):
     save_snapshots({"billing": _inputs(spark)[0]}, scratch)
     parts = [f for f in os.listdir(os.path.join(scratch, "inputs", "billing")) if f.startswith("part-")]
     assert parts and all(f.endswith(".csv.gz") for f in parts)
+
+
+def test_only_differing_rows_of_snapshots_move(spark, scratch):
+    store = TableStore(spark, scratch)
+    old = store("old", spark.range(20_000).selectExpr("id", "repeat(sha2(cast(id as string), 512), 2) as name"))
+    new = store("new", old.selectExpr("id", "if(id % 10 = 0, 'changed', name) as name"))
+    diff = snapshot_diff(old, new, "id", ["id", "name"])
+    assert diff.count() == 2000
+    assert bytes_moved(diff.where("change = 'changed'")) < 2_500_000
