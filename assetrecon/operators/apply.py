@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetrecon import schemas
+from assetrecon.operators.bitmaps import placed_bits, with_marks
 from assetrecon.operators.changes import RETIRED, usable
 
 _U = "_chg_"
@@ -121,9 +122,13 @@ def apply_change_set(assets: DataFrame, plan: DataFrame) -> DataFrame:
 
     Applying what was written, rather than re-deriving the change set, keeps
     the apply step a single join of the layer with the (much smaller) plan.
+    Only assets that the plan may change move to that join.
     """
     action = F.col("action")
     inserts = plan.where(action == "insert").select(*schemas.INSERT_COLUMNS)
     updates = plan.where(action == "update").select(*schemas.UPDATE_COLUMNS)
     retirements = plan.where(action == "retire").select(*schemas.RETIREMENT_COLUMNS)
-    return apply_plan(assets, inserts, updates, retirements)
+    changed = placed_bits(plan.where(action != "insert"), "service_id")
+    told = with_marks(placed_bits(assets.select(*schemas.ASSET_COLUMNS), "asset_service_id"), changed, "_planned")
+    unchanged = told.where(~F.col("_planned")).select(*schemas.ASSET_COLUMNS)
+    return apply_plan(told.where("_planned"), inserts, updates, retirements).unionByName(unchanged)

@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from assetrecon import schemas
+from assetrecon.operators.apply import apply_change_set
 from assetrecon.operators.snapshot_diff import snapshot_diff
 from assetrecon.plans import jobs
 from assetrecon.plans.clean import clean_billing
@@ -84,6 +88,20 @@ def test_input_snapshots_are_compressed(spark, scratch):
     assert parts and all(f.endswith(".csv.gz") for f in parts)
 
 
+def test_only_assets_with_a_planned_change_move(spark, scratch):
+    bills = [billing_row(f"S{i}", f"R{i}", f"G{i}") for i in range(3000)]
+    layer = assets(spark, [asset_from_billing(b, i) for i, b in enumerate(bills)] + [asset_from_billing(billing_row(None, "R", "G"), 9000)])
+    retired = spark.createDataFrame([("retire", f"S{i}", i, 2) for i in range(0, 3000, 100)], "action string, service_id string, object_id long, status long")
+    known = {f.name for f in retired.schema}
+    columns = [f for f in schemas.INSERT_COLUMNS + schemas.UPDATE_COLUMNS if f not in known]
+    types = {name[len("asset_"):]: kind for name, kind in schemas.ASSET_FIELDS}
+    plan = retired.select("*", *(F.lit(None).cast(types.get(c, "string")).alias(c) for c in dict.fromkeys(columns)))
+    applied = apply_change_set(TableStore(spark, scratch)("layer", layer), TableStore(spark, scratch)("plan", plan))
+    assert {r.asset_object_id for r in applied.where("asset_status = 2").collect()} == set(range(0, 3000, 100))
+    assert applied.count() == 3001
+    assert bytes_moved(applied) < 30_000
+
+
 def test_only_differing_rows_of_snapshots_move(spark, scratch):
     store = TableStore(spark, scratch)
     old = store("old", spark.range(20_000).selectExpr("id", "repeat(sha2(cast(id as string), 512), 2) as name"))
