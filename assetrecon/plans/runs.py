@@ -286,7 +286,7 @@ def execute_run(
     audit = spark.createDataFrame(audit_rows, "name string, rows bigint")
 
     def parquet(df: DataFrame, name: str) -> int:
-        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name), compression="zstd")
         return 0
 
     outputs = {
