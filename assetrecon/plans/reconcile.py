@@ -101,7 +101,14 @@ class Reconciliation:
 
     @cached_property
     def _with_devices(self) -> DataFrame:
-        return match.match_on_both_keys(self.first_per_service, self.clean_devices.kept, how="left", found="has_device")
+        services, devices = self.first_per_service, self.clean_devices.kept
+        if not self.materialize:
+            return match.match_on_both_keys(services, devices, how="left", found="has_device")
+        # Only the keys move to the devices; each service has one row, which its device then joins.
+        keys = services.select(F.col("service_id").alias("_service"), "radio", "register")
+        found = match.match_on_both_keys(keys, devices, found="has_device").drop("radio", "register")
+        rows = services.join(found, services["service_id"].eqNullSafe(found["_service"]), "left")
+        return rows.select(*SERVICE_COLUMNS, F.coalesce("has_device", F.lit(False)).alias("has_device"))
 
     @cached_property
     def _services_and_assets(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
 
@@ -109,3 +110,16 @@ def test_only_differing_rows_of_snapshots_move(spark, scratch):
     diff = snapshot_diff(old, new, "id", ["id", "name"])
     assert diff.count() == 2000
     assert bytes_moved(diff.where("change = 'changed'")) < 2_500_000
+
+
+def test_only_keys_of_services_move_to_the_devices(spark, scratch):
+    bills = [billing_row(f"S{i}", f"R{i}", f"G{i}", address=hashlib.sha512(b"%d" % i).hexdigest() * 4) for i in range(3000)]
+    feed = [device_row(f"R{i}", f"G{i}") for i in range(3000)]
+    store = TableStore(spark, scratch)
+
+    def shared(name, df):
+        return df if name == "services_and_assets" else store(name, df)
+
+    run = reconcile(store("bills", billing(spark, bills)), devices(spark, feed), assets(spark, []), materialize=shared)
+    assert run.billing_with_devices.where("x is not null").count() == 3000
+    assert bytes_moved(run._services_and_assets) < 1_350_000
