@@ -5,7 +5,7 @@ A run writes everything under ``<root>/run_date=<day>/attempt=<id>/``:
 * ``inputs/<name>/`` - gzipped header-CSV snapshots of billing, inventory, devices and
   assets; the run plans from these, so a replay of the same snapshots gives
   the same change set;
-* ``tables/<name>/`` - Parquet copies of the inputs and of the frames many
+* ``tables/<name>/`` - Parquet copies of the matched inputs and of the frames many
   reports share (repeated keys, clean devices, services with their device and
   asset), written once to cut the lineage;
 * ``reports/report_group=<group>/report=<name>/`` - the 37 reports, empty ones
@@ -267,6 +267,7 @@ def execute_run(
         saved["inventory"] = spark.createDataFrame([], schemas.INVENTORY)
 
     # The text snapshots are parsed once; everything below reads typed copies.
+    # Only the class reports read the inventory, so it is counted there and not copied.
     store = TableStore(spark, folder)
     stored: dict[str, DataFrame] = {}
 
@@ -274,11 +275,14 @@ def execute_run(
         stored[name] = store(f"input_{name}", saved[name])
         return store.rows[f"input_{name}"]
 
-    written = write_all({name: (lambda name=name: typed(name)) for name in saved})
+    written = write_all({name: (lambda name=name: typed(name)) for name in REQUIRED_SNAPSHOTS})
+    counted = Observation("inventory")
+    inventory = saved["inventory"].observe(counted, F.count(F.lit(1)).alias("rows"))
     recon = reconcile(stored["billing"], stored["devices"], stored["assets"], materialize=store)
     # The clean sets are independent; what they need is stored side by side.
     clean = write_all({name: (lambda name=name: getattr(recon, name).kept.count()) for name in CLEAN_SETS})
-    reports = write_reports(spark, recon, stored["inventory"], folder)
+    reports = write_reports(spark, recon, inventory, folder)
+    written["inventory"] = int(counted.get.get("rows", 0))
 
     audit_rows = [(n, written[n]) for n in ("billing", "inventory", "devices", "assets")]
     audit_rows += [(n, clean[n]) for n in CLEAN_SETS]
