@@ -27,6 +27,7 @@ from assetrecon.llm.grams import mixed
 from assetrecon.llm.groups import linked_groups
 from assetrecon.llm.tables import load, stored
 from assetrecon.llm.words import chunks, release_memory, stretches, text_bytes
+from assetrecon.operators.bitmaps import rows_among
 
 WORDS = 5
 CLOSEST = 8
@@ -145,7 +146,7 @@ def regions(signatures: DataFrame, forest: Forest) -> DataFrame:
         F.xxhash64("tree", F.substring("signature", F.col("tree") * bytes_each + 1, F.lit(bytes_each))).alias("region"),
     )
     shared = trees.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
-    found = stored(trees.join(stored(shared, "shared"), "region"), "shared-rows")
+    found = stored(rows_among(trees, stored(shared, "shared"), "region"), "shared-rows")
     further = F.concat(
         F.expr(f"substring(signature, (tree + 1) * {bytes_each} + 1)"), F.expr(f"substring(signature, 1, tree * {bytes_each})")
     )
@@ -331,6 +332,11 @@ def contested(rows: DataFrame, forest: Forest) -> DataFrame:
     return by_cell(dealt(rows).select("region", "doc_id", "group", "signature")).mapInPandas(find, CELL_ROWS)
 
 
+def texts_of(needed: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in the stored table ``needed``; the other texts stay where they are."""
+    return rows_among(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), needed, "doc_id").dropDuplicates(["doc_id"])
+
+
 def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
     """Confirmed links (a, b) that join different groups.
 
@@ -340,8 +346,7 @@ def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> Da
     further there.
     """
     left = stored(contested(rows, forest), "contested")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    texts = stored(texts.withColumn("octets", F.octet_length("text")), "texts")
+    texts = stored(texts_of(left, docs).withColumn("octets", F.octet_length("text")), "texts")
     # Cells with long texts are dealt out once more.
     cells = dealt(left.join(texts.select("doc_id", "octets"), "doc_id"), f"1 + octets div {BYTES_PER_ROW}").drop("octets")
     with_text = by_cell(stored(cells, "text-cells").join(texts.drop("octets"), "doc_id"))
@@ -375,9 +380,8 @@ def links_between_groups(rows: DataFrame, docs: DataFrame, forest: Forest) -> Da
 
 def confirmed(pairs: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
     """The pairs whose full shingle sets are alike enough for a link."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(texts.join(stored(needed, "needed"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    texts = stored(texts_of(stored(needed, "needed"), docs), "texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -412,12 +416,12 @@ def near_copies(docs: DataFrame, percent: int) -> DataFrame:
     """
     forest = Forest.for_links(percent)
     rows = stored(described(docs, forest), "signatures")
-    classes = stored(rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_doc")), "classes")
-    firsts = (
-        rows.join(classes.select(F.col("first_doc").alias("doc_id"), F.col("set_key").alias("own_key")), "doc_id")
-        .where(F.col("set_key") == F.col("own_key")).select("doc_id", "signature").dropDuplicates(["doc_id"])
+    # Equal sets have equal signatures.
+    classes = stored(
+        rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_doc"), F.first("signature").alias("signature")),
+        "classes",
     )
-    found = regions(stored(firsts, "firsts"), forest)
+    found = regions(classes.where("first_doc is not null").select(F.col("first_doc").alias("doc_id"), "signature"), forest)
     alone = found.withColumn("group", F.col("doc_id"))
     links = stored(confirmed(stored(closest_pairs(alone, forest), "pairs"), docs, forest), "links")
     groups = linked_groups(links)

@@ -35,3 +35,16 @@ def with_marks(placed: DataFrame, places: DataFrame, name: str) -> DataFrame:
     """``placed`` rows with a column ``name``: whether their bit is one of ``places``."""
     marked = placed.join(F.broadcast(set_bits(places)), "_bitmap", "left").withColumn(name, is_set())
     return marked.drop("_bitmap", "_bit", "_bits")
+
+
+def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is one of the stored table ``wanted``; hardly any others move to find that out."""
+    told = with_marks(placed_bits(rows, key), placed_bits(wanted, key), "_may_be")
+    return told.where("_may_be").drop("_may_be").join(wanted.select(key), key, "left_semi")
+
+
+def rows_not_among(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is none of the stored table ``unwanted``; most of them stay where they are."""
+    told = with_marks(placed_bits(rows, key), placed_bits(unwanted, key), "_may_be")
+    moved = told.where("_may_be").join(unwanted.select(key), key, "left_anti").select(*rows.columns)
+    return told.where("not _may_be").select(*rows.columns).union(moved)

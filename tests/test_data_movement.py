@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assetrecon import schemas
 from assetrecon.operators.apply import apply_change_set
+from assetrecon.operators.bitmaps import rows_among, rows_not_among
 from assetrecon.operators.snapshot_diff import snapshot_diff
 from assetrecon.plans import jobs
 from assetrecon.plans.clean import clean_billing
@@ -112,6 +113,17 @@ def test_only_differing_rows_of_snapshots_move(spark, scratch):
     assert bytes_moved(diff.where("change = 'changed'")) < 2_500_000
 
 
+def test_rows_that_a_selection_does_not_concern_stay(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = store("rows", spark.range(20_000).selectExpr("if(id = 1, null, id) as id", "repeat(sha2(cast(id as string), 512), 2) as name"))
+    few = store("few", rows.where("id % 100 = 0").select("id"))
+    among, others = rows_among(rows, few, "id"), rows_not_among(rows, few, "id")
+    assert {r.id for r in among.collect()} == set(range(0, 20_000, 100))
+    assert Counter(r.id for r in others.collect()) == Counter(None if i == 1 else i for i in range(20_000) if i % 100)
+    assert among.columns == others.columns == rows.columns
+    assert bytes_moved(among) < 300_000 and bytes_moved(others) < 300_000
+
+
 def test_only_keys_of_services_move_to_the_devices(spark, scratch):
     bills = [billing_row(f"S{i}", f"R{i}", f"G{i}", address=hashlib.sha512(b"%d" % i).hexdigest() * 4) for i in range(3000)]
     feed = [device_row(f"R{i}", f"G{i}") for i in range(3000)]
