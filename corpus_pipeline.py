@@ -17,6 +17,7 @@ from assetrecon.llm.near_copies import near_copies
 from assetrecon.llm.packing import pack_table
 from assetrecon.llm.secret_scan import without_secrets
 from assetrecon.llm.tables import load, stored
+from assetrecon.operators.bitmaps import rows_not_among
 
 
 def counted(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -37,8 +38,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of documents 80 percent alike or more, keep the one with the smallest id."""
-    kept = near_copies(docs, 80).where("kept").select("doc_id").distinct()
-    return docs.join(stored(kept, "kept"), "doc_id", "left_semi").select(*docs.columns)
+    copies = near_copies(docs, 80).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
+    return rows_not_among(docs.where("doc_id is not null"), stored(copies, "copies"), "doc_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
