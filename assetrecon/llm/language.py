@@ -115,7 +115,9 @@ def judged(known: LanguageFilter, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     words, which, ends = split_words(texts)
     grams, counts = word_grams(words, WIDTH)
     per_word = np.column_stack([word_sums(known.containing(grams).astype(np.int32), counts), counts])
-    sums = word_sums(per_word[which].astype(np.int64), np.diff(ends, prepend=0))
+    # One column at a time: spread over all words of the texts, the whole table would take most of the memory.
+    lengths = np.diff(ends, prepend=0)
+    sums = np.column_stack([word_sums(column[which].astype(np.int64), lengths) for column in per_word.T])
     if known.languages:
         best, score = known.decide(sums[:, :-1], sums[:, -1])
     else:

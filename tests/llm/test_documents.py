@@ -11,6 +11,7 @@ import random
 import string
 import tarfile
 import time
+import tracemalloc
 import zlib
 from urllib.parse import quote
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_one_of_each_group
 from assetrecon.llm.boilerplate import without_repeated_lines
 from assetrecon.llm.fingerprints import described, fingerprint, likeness, passages
-from assetrecon.llm.language import fit_languages, with_language
+from assetrecon.llm.language import LanguageFilter, fit_languages, judged, with_language
 from assetrecon.llm.near_copies import RUN_ROWS, Forest, hub_pairs, links_between_groups, near_copies, shingle_sets, signature
 from assetrecon.llm.packing import cut_documents, packed, plan_packs, tokenizer_file
 from assetrecon.llm.secret_scan import PART_BYTES, masked, scan, unpacked, with_secrets
@@ -289,6 +290,17 @@ def test_long_texts_are_compared_by_a_sample_in_proportion_to_their_length(spark
         assert r.like == pytest.approx(0.6, abs=0.25) if r.i < 9 else 0.99 < r.like < 1
 
 
+def test_judging_a_language_takes_little_more_memory_than_the_words():
+    known = LanguageFilter.build(["a", "b", "c", "d"], np.arange(1000, dtype=np.uint64), np.arange(1000) % 4)
+    texts = pa.array(["river stone alpha kept den und " * 100_000])
+    tracemalloc.start()
+    try:
+        judged(known, texts)
+        assert tracemalloc.get_traced_memory()[1] < 10 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_and_grades_are_learned(spark, docs):
     rows = [(i, " ".join(words(i, 60, "abcde" if i % 2 else "vwxyz")), "aa" if i % 2 else "zz") for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
